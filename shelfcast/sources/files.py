@@ -1,5 +1,7 @@
 """File names and first lines, on any file system that the session can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern."""
+    escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{escaped}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 

@@ -1,16 +1,14 @@
 """Parquet tables that take appends and upserts without rewriting or deleting a file."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
-from shelfcast.sources.tables import read_parquet
 
 MAX_CHANGE_SETS = 16
 
@@ -20,7 +18,6 @@ _CHANGES = "changes"
 
 class _Version(NamedTuple):
     number: int
-    kind: str
     folder: str
 
 
@@ -29,8 +26,8 @@ class VersionedTable:
 
     A write counts once Spark has marked it with ``_SUCCESS``, so a stopped one leaves the table as
     it was. Writing a version number again does nothing, which lets a stream replay a batch. With a
-    ``key``, changed rows replace earlier ones; without one they are appended. There must be one
-    writer at a time.
+    ``key``, which must not be null, changed rows replace earlier ones; without one they are
+    appended. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -44,8 +41,7 @@ class VersionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table exists."""
-        if not self.exists():
-            self._commit(rows, 0, _SNAPSHOT)
+        self.write(rows, version=0)
 
     def write(self, changes: DataFrame, version: int | None = None) -> None:
         """Add rows, at most one for each key, as ``version`` or else as the next version.
@@ -63,58 +59,51 @@ class VersionedTable:
         else:
             self._commit(changes, version, _CHANGES if versions else _SNAPSHOT)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned frame.
-
-        ``among`` holds values of some key columns. Rows that match none are left out before the
-        versions are reconciled, so they are not shuffled for it.
-        """
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned frame."""
         versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        if not self.key or len(versions) <= 1:
+            return self._scan(versions).drop("_version")
+        snapshot, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        changes = self._latest(changes) if len(versions) > 2 else changes.drop("_version")
+        return self._overlay(snapshot.drop("_version"), changes)
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            return rows.join(among, among.columns, "left_semi").select(rows.columns)
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        return self._latest(self._scan(self._versions()).join(keys, self.key, "left_semi"))
 
-        if not self.key or len(versions) == 1:
-            return wanted(self._scan(*versions))
-        snapshot, *change_sets = versions
-        if len(change_sets) == 1:
-            changes = wanted(self._scan(*change_sets))
-        else:
-            changes = self._latest(wanted(self._numbered(change_sets)))
-        return self._overlay(wanted(self._scan(snapshot)), changes)
+    def where(self, key_condition: Column) -> DataFrame:
+        """The current rows that meet a condition on key columns, which reaches the file scan."""
+        return self._latest(self._scan(self._versions()).where(key_condition))
 
     def _versions(self) -> list[_Version]:
         """The latest snapshot and the change sets after it."""
         versions = []
-        for marker in files.matching_paths(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
+        for marker in files.matching_paths(self.spark, self.path, "_version=*/_write=*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if kind == _SNAPSHOT:
+            number, write = (name.partition("=")[2] for name in folder.split("/")[-2:])
+            if write.startswith(_SNAPSHOT):
                 versions.clear()
-            versions.append(_Version(int(number), kind, folder))
+            versions.append(_Version(int(number), folder))
         return versions
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{version:010d}-{kind}-{uuid4().hex}")
-        self._schema = self._schema or rows.schema
-
-    def _scan(self, *versions: _Version) -> DataFrame:
-        folders = (version.folder for version in versions)
-        rows = read_parquet(self.spark, *folders, schema=self._schema)
-        self._schema = rows.schema
-        return rows
+        rows.write.parquet(f"{self.path}/_version={version:010d}/_write={kind}-{uuid4().hex}")
+        if kind == _SNAPSHOT:
+            self._schema = rows.schema
 
-    def _numbered(self, versions: list[_Version]) -> DataFrame:
-        scans = (self._scan(one).withColumn("_version", F.lit(one.number)) for one in versions)
-        return reduce(DataFrame.union, scans)
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        """All rows of ``versions``, each with its ``_version``."""
+        if not versions:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(versions[0].folder).schema
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*(version.folder for version in versions)).drop("_write")
 
-    def _latest(self, numbered: DataFrame) -> DataFrame:
+    def _latest(self, rows: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self._schema.names), "_version")
-        return numbered.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
+        return rows.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = rows.join(changes, self.key, "left_anti").select(rows.columns)

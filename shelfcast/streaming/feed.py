@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.sources.workspace import Workspace, checkpoint
+from shelfcast.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
@@ -54,7 +54,7 @@ def accumulate(
     """Fold ``rows`` into the table's rows of the same keys. ``combine`` reduces rows of the
     table's layout to one for each key."""
     if table.exists():
-        rows = table.read(among=rows.select(table.key).distinct()).unionByName(rows)
+        rows = table.lookup(rows).unionByName(rows)
     table.write(combine(rows), version)
 
 
@@ -86,5 +86,13 @@ class Follower:
         return self.table.read()
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch commits the stream's state once, however often ``apply`` reads it.
-        self.apply(checkpoint(batch), batch_id + 1)
+        # A batch can claim a sort order by columns of the stream's own plan, and Spark 4.1 then
+        # fails to cache it. Coalescing to as many partitions as it has drops the claim.
+        batch = batch.coalesce(batch.rdd.getNumPartitions()).persist()
+        try:
+            # Reading the whole batch commits the stream's state, also where a replay finds all of
+            # its writes done.
+            batch.count()
+            self.apply(batch, batch_id + 1)
+        finally:
+            batch.unpersist()

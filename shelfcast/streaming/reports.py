@@ -107,13 +107,13 @@ def _restate(
     summary: VersionedTable,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """A batch step that replaces rows of ``details`` and summarises their groups anew, so that a
-    recount takes the place of its earlier figure and is never added to it."""
+    """A batch step that replaces rows of ``details`` and summarises their sale dates anew, so
+    that a recount takes the place of its earlier figure and is never added to it."""
 
     def apply(changes: DataFrame, version: int) -> None:
         details.write(changes, version)
-        touched = changes.select(summary.key).distinct()
-        summary.write(summarise(details.read(among=touched)), version)
+        dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
+        summary.write(summarise(details.where(F.col("sale_date").isin(dates))), version)
 
     return apply
 

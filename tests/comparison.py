@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.plans import sql
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the folder."""
@@ -16,6 +18,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_rows(job: str, data_dir: str) -> pa.Table:
+    """What the job's SQL statement gives on the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql.statement(job)).to_arrow_table()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return table.sort_by([(name, "ascending") for name in exact])
