@@ -10,7 +10,7 @@ from shelfcast.models.settings import FULL_MODEL, NO_CEILING, Ceiling
 from shelfcast.plans.catalogue import jobs
 from shelfcast.plans.end_to_end import run_forecast
 from shelfcast.session import build_session
-from shelfcast.sources.csv_files import InputFiles
+from shelfcast.sources.csv_files import InputFiles, write_csv
 from shelfcast.sources.workspace import Workspace
 
 _FULL_SIZE = {"settings": FULL_MODEL, "search": FULL_SEARCH, "ceiling": NO_CEILING}
@@ -26,10 +26,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
     offered = {"output_dir": arguments.output, **(_FULL_SIZE if arguments.full_size else {})}
     taken = offered.keys() & inspect.signature(job).parameters.keys()
     result = job(spark, arguments.data, **{name: offered[name] for name in taken})
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
+    if not arguments.result:
         result.show(truncate=40)
+    elif arguments.format == "csv":
+        write_csv(result, arguments.result)
+    else:
+        result.write.parquet(arguments.result)
 
 
 def _run_forecast(arguments: argparse.Namespace) -> None:
@@ -55,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with <table>.parquet")
     run.add_argument("--output", help="folder for the tables that the job stores")
     run.add_argument("--result", help="write the job's rows here instead of showing the first ones")
+    run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of --result")
     run.add_argument("--full-size", action="store_true", help="fit models of production size")
 
     forecast = commands.add_parser("forecast", help="CSV files in, tuned model and submission out")

@@ -22,6 +22,12 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def evaluated_once(costly: Column | str) -> Column:
+    """A column that the optimizer cannot copy into the lambdas and filters that read it, because
+    it is the one row of a generator."""
+    return F.explode_outer(F.array(costly))
+
+
 def array_total(values: Column | str) -> Column:
     """The sum of an integer array as a bigint. Nulls add nothing."""
     zero = F.lit(0).cast("bigint")

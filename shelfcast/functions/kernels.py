@@ -4,7 +4,7 @@ These are dense products and recurrences, for which Spark has no compiled expres
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,20 @@ from pyspark import cloudpickle
 # The functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SERIES_AT_ONCE = 256
+
+
+def in_slices(kernel: Callable[..., pa.Array], *arguments) -> Callable[[pa.Array], pa.Array]:
+    """A kernel of series as a function of a batch. A batch is cut by rows, which are long here, so
+    it is worked in slices that keep the kernel's arrays small."""
+
+    def apply(demand: pa.Array) -> pa.Array:
+        starts = range(0, len(demand), SERIES_AT_ONCE)
+        slices = (demand.slice(start, SERIES_AT_ONCE) for start in starts)
+        return pa.concat_arrays([kernel(some, *arguments) for some in slices])
+
+    return apply
+
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Lists of equal length as the rows of a matrix, with NaN for null."""
@@ -67,8 +81,8 @@ def exponential_smoothing(demand: pa.Array, weights: Sequence[float]) -> pa.Arra
         error = (series[:, day, None] - level) * observed[:, day, None]
         squared_error += error * error
         level += alpha * error
-    observations = observed.sum(axis=1).repeat(len(weights))
-    fits = _structs(squared_error=squared_error, alpha=alpha, level=level, observations=observations)
+    counts = observed.sum(axis=1).repeat(len(weights))
+    fits = _structs(squared_error=squared_error, alpha=alpha, level=level, observations=counts)
     return _lists(fits, len(weights))
 
 
@@ -90,7 +104,9 @@ def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def ridge_coefficients(products: pa.Array, low: pa.Array, high: pa.Array, penalty: float) -> pa.Array:
+def ridge_coefficients(
+    products: pa.Array, low: pa.Array, high: pa.Array, penalty: float
+) -> pa.Array:
     """Solve for the intercept and slopes from the :func:`cross_products` of the columns
     ``1, features..., label``. The penalty is on standardised slopes; a constant gets none."""
     solutions = []

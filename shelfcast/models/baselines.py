@@ -6,17 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import kernels
-from shelfcast.operators.reshape import pack_history
+from shelfcast.functions.statistics import rmse
+from shelfcast.operators.features import DEMAND_MEANS, days_needed, with_window_features
+from shelfcast.operators.reshape import daily_demand, pack_history, unpack_days
+from shelfcast.timeline import Timeline
 
+BASELINE_FEATURES = ("lag_t28", *DEMAND_MEANS)
 SMOOTHING_WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.5)
 INTERMITTENT_WEIGHT = 0.1
 
 
+def holdout_errors(sales: DataFrame) -> DataFrame:
+    """Each store's validation error when a lag, a rolling mean or the chain's mean training
+    demand is the forecast."""
+    timeline = Timeline.of(sales)
+    (train_mean,) = daily_demand(sales, [], timeline.training).agg(F.avg("demand")).first()
+    days = days_needed(timeline.validation, BASELINE_FEATURES)
+    history = unpack_days(pack_history(sales, ["id", "store_id"], days))
+    return (
+        with_window_features(history, BASELINE_FEATURES)
+        .where(F.col("day_no") >= timeline.validation.first)
+        .withColumn("train_mean", F.lit(train_mean).cast("double"))
+        .unpivot(["store_id", "demand"], [*BASELINE_FEATURES, "train_mean"], "method", "prediction")
+        .groupBy("store_id", "method")
+        .agg(
+            F.regr_count("prediction", "demand").alias("pairs"),
+            rmse("prediction", "demand").alias("rmse"),
+        )
+    )
+
+
 def smoothing_forecast(sales: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
     """Simple exponential smoothing from each series' first sale on, with the weight ``alpha``
     that has the least squared error. Ties go to the smallest weight."""
     smooth = F.arrow_udf(
-        lambda demand: kernels.exponential_smoothing(demand, weights),
+        kernels.in_slices(kernels.exponential_smoothing, weights),
         "array<struct<squared_error: double, alpha: double, level: double, observations: bigint>>",
     )
     best = pack_history(sales).select("id", F.array_min(smooth("demand")).alias("fit"))

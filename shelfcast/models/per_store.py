@@ -4,6 +4,8 @@ A store's rows never meet in one task, however many they are. Each task reduces
 their cross products, these are added up by store, and the model is solved from the small sum.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,7 @@ def _regressors() -> list[str]:
     return ["1D", *map(filled, MODEL_FEATURES)]
 
 
-def _elementwise(aggregate, name: str) -> Column:
+def _elementwise(aggregate: Callable[[Column], Column], name: str) -> Column:
     return vector_to_array(aggregate(array_to_vector(F.col(name)))).alias(name)
 
 
@@ -57,7 +59,7 @@ def fit_store_models(train: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
 
 def predict_by_store(matrix: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of each row's store's model, or 0 if the store has none.
+    """Add the ``train_rows`` and the ``prediction`` of the store's model; 0 if it has none.
 
     Features are held within their training range, so that a wrong price cannot run away.
     """
@@ -69,5 +71,7 @@ def predict_by_store(matrix: DataFrame, models: DataFrame) -> DataFrame:
 
     prediction = F.aggregate(F.transform(regressors, term), F.lit(0.0), lambda a, b: a + b)
     return matrix.join(models, "store_id", "left").select(
-        *matrix.columns, F.zeroifnull(prediction).alias("prediction")
+        *matrix.columns,
+        F.zeroifnull("train_rows").alias("train_rows"),
+        F.zeroifnull(prediction).alias("prediction"),
     )

@@ -42,14 +42,28 @@ SEARCH_SPACE = (
 SETTING_NAMES = tuple(entry.setting for entry in SEARCH_SPACE)
 
 
+def _as_array(space: Sequence[Setting]) -> Column:
+    fields = "struct<setting: string, low: double, high: double, prior: string>"
+    return constant_array((entry._asdict() for entry in space), fields)
+
+
+def within_space(settings: Column, space: Sequence[Setting] = SEARCH_SPACE) -> Column:
+    """Whether a map has every setting in its range, and the integer ones whole."""
+
+    def allowed(entry: Column) -> Column:
+        value = settings[entry["setting"]]
+        whole_enough = (entry["prior"] != INTEGER) | (value == F.rint(value))
+        return value.between(entry["low"], entry["high"]) & whole_enough
+
+    return F.forall(_as_array(space), allowed)
+
+
 def each_setting(space: Sequence[Setting] = SEARCH_SPACE) -> Column:
     """A generator of one row for each setting, with the fields of :class:`Setting` as columns.
 
     The expressions below read those columns.
     """
-    entries = (entry._asdict() for entry in space)
-    fields = "struct<setting: string, low: double, high: double, prior: string>"
-    return F.inline(constant_array(entries, fields))
+    return F.inline(_as_array(space))
 
 
 def to_unit(value: Column) -> Column:

@@ -7,6 +7,7 @@ from shelfcast.columns import RUN, SERIES
 from shelfcast.functions.days import day_number
 from shelfcast.functions.statistics import rmse, root_mean_square
 from shelfcast.operators.hierarchy import LEVELS, by_every_level
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.reshape import history_stretches
 from shelfcast.timeline import HORIZON_DAYS, Span, Timeline
@@ -31,7 +32,7 @@ def attach_actuals(forecasts: DataFrame, sales: DataFrame, lookback: int = 0) ->
 
     return (
         forecasts.distinct()
-        .join(actuals.hint("shuffle_hash"), "id", "left")
+        .join(broadcast_if_small(actuals), "id", "left")
         .withColumns({"demand": demand_on(day), "earlier_demand": demand_on(day - lookback)})
         .withColumn("error", F.col("prediction") - F.col("demand"))
         .drop("first_day")

@@ -15,7 +15,7 @@ from shelfcast.operators.calendar import calendar_days, fill_events
 from shelfcast.operators.horizon import attach_product, part_of_day, template_block
 from shelfcast.operators.ranking import with_rank
 from shelfcast.operators.reshape import product_dimension
-from shelfcast.timeline import Timeline
+from shelfcast.sources.tables import Inputs
 
 LABEL_KEY = ("column_name", "label")
 
@@ -35,19 +35,19 @@ def assign_codes(labels: DataFrame) -> DataFrame:
     return ranked.withColumn("code", (F.col("rank") - 1).cast("int")).drop("rank")
 
 
-def label_dictionary(calendar: DataFrame, sales: DataFrame, template: DataFrame) -> DataFrame:
+def label_dictionary(inputs: Inputs) -> DataFrame:
     """The dictionary of the panel's nine label columns, with the ``panel_rows`` of each label.
 
     Labels belong to a series or to a day, so they are counted there and the panel is not built.
     """
-    timeline = Timeline.of(sales)
-    product = product_dimension(sales)
-    future = attach_product(template_block(template, VALIDATION).select("id"), product)
+    timeline = inputs.timeline
+    product = product_dimension(inputs.sales)
+    future = attach_product(template_block(inputs.template, VALIDATION).select("id"), product)
     series = product.withColumns({"part": F.lit("train"), "days": F.lit(len(timeline.history))})
     series = series.unionByName(
         future.withColumns({"part": F.lit("test1"), "days": F.lit(len(timeline.horizon))})
     )
-    days = fill_events(calendar_days(calendar, timeline.panel))
+    days = fill_events(calendar_days(inputs.calendar, timeline.panel))
     days = days.withColumn("part", part_of_day(timeline)).join(
         F.broadcast(series.groupBy("part").count()), "part"
     )

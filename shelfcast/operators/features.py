@@ -9,10 +9,14 @@ from shelfcast.columns import DATE_PARTS, EVENTS, HIERARCHY, PANEL
 from shelfcast.functions.days import date_parts, day_date, day_number
 from shelfcast.operators.calendar import Weeks, attach_calendar, calendar_days, fill_events
 from shelfcast.operators.encoding import encode_labels
-from shelfcast.operators.horizon import attach_product, part_of_day
-from shelfcast.operators.panel import panel_series
+from shelfcast.operators.horizon import (
+    attach_product,
+    blank_stretches,
+    horizon_stretches,
+    part_of_day,
+)
 from shelfcast.operators.prices import attach_prices, unpack_priced_days
-from shelfcast.operators.reshape import product_dimension
+from shelfcast.operators.reshape import history_stretches, pack_series, product_dimension
 from shelfcast.operators.rolling import Rolling, lag, with_rolling
 from shelfcast.sources.tables import Inputs
 from shelfcast.timeline import Span
@@ -113,11 +117,20 @@ def series_features(
     return rows.select(*FEATURE_TABLE)
 
 
-def feature_table(inputs: Inputs, dictionary: DataFrame, first_day: int = 1) -> DataFrame:
-    """The feature table from ``first_day`` on, reading only the history that its windows need."""
-    panel = inputs.timeline.panel
-    days = panel & Span(first_day, panel.last)
-    series = panel_series(inputs.sales, inputs.template, days_needed(days))
+def feature_table(
+    inputs: Inputs, dictionary: DataFrame, first_day: int = 1, horizon_ids: DataFrame | None = None
+) -> DataFrame:
+    """The feature table from ``first_day`` on, reading only the history that its windows need.
+
+    With ``horizon_ids``, these have the horizon's rows instead of the template's ids.
+    """
+    timeline = inputs.timeline
+    days = timeline.panel & Span(first_day, timeline.panel.last)
+    if horizon_ids is None:
+        horizon = horizon_stretches(inputs.template, timeline.horizon)
+    else:
+        horizon = blank_stretches(horizon_ids, timeline.horizon)
+    series = pack_series(history_stretches(inputs.sales, days=days_needed(days)), horizon)
     return series_features(series, inputs, dictionary, days)
 
 

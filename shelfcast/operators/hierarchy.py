@@ -43,5 +43,6 @@ def by_every_level(rows: DataFrame, by: list[str], *measures: Column) -> DataFra
 
 def by_every_place(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:
     """Aggregate by ``by`` within each store, each state and the whole chain."""
-    grouped = _grouping_sets(rows, _choices(PLACE_LEVELS), by)
-    return grouped.agg(*_group_labels("place", PLACE_LEVELS), *measures).drop(*PLACE_LEVELS.values())
+    labels = _group_labels("place", PLACE_LEVELS)
+    grouped = _grouping_sets(rows, _choices(PLACE_LEVELS), by).agg(*labels, *measures)
+    return grouped.drop(*PLACE_LEVELS.values())

@@ -25,9 +25,10 @@ def horizon_stretches(template: DataFrame, days: Span, block: str = VALIDATION)
 
 
 def blank_stretches(ids: DataFrame, days: Span) -> DataFrame:
-    """Unknown demand on ``days`` for each ``id``."""
+    """Unknown demand on ``days`` for each distinct ``id``."""
     unknown = F.array_repeat(F.lit(None).cast("int"), len(days))
-    return ids.select("id", F.lit(days.first).alias("first_day"), unknown.alias("demand"))
+    stretch = {"first_day": F.lit(days.first), "demand": unknown}
+    return ids.select("id").distinct().withColumns(stretch)
 
 
 def second_horizon_ids(template: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def snap_uplift(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     group = ["state_id", "dept_id"]
     daily = _cells_and_units(daily_demand(sales, group), *group, "day_no")
     flags = (
-        F.when(F.col("state_id") == state, F.col(flag)) for state, flag in SNAP_FLAG_BY_STATE.items()
+        F.when(F.col("state_id") == state, F.col(flag))
+        for state, flag in SNAP_FLAG_BY_STATE.items()
     )
     benefit_day = F.coalesce(*flags, F.lit(0)) == 1
     return (
@@ -138,7 +139,7 @@ def demand_autocorrelation(
 ) -> DataFrame:
     """The Pearson correlation of each series' demand with its own of ``lag_days`` earlier."""
     correlate = F.arrow_udf(
-        lambda demand: kernels.lagged_correlations(demand, lags),
+        kernels.in_slices(kernels.lagged_correlations, lags),
         "array<struct<lag_days: int, pairs: bigint, correlation: double>>",
     )
     return pack_history(sales).select("id", F.inline_outer(correlate("demand")))

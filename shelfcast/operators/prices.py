@@ -10,29 +10,37 @@ from shelfcast.operators.calendar import Weeks
 from shelfcast.operators.horizon import attach_product
 from shelfcast.operators.reshape import pack_history, product_dimension, unpack_days
 
+# Prices are first pivoted into rows of this many weeks, which a compiled hash aggregate does
+# before the shuffle. Collecting them one by one would sort every price row.
+BLOCK_WEEKS = 16
+
 
 def weekly_prices(prices: DataFrame, weeks: Weeks) -> DataFrame:
     """One row for each store and item, with ``prices`` as an array indexed by ``week_no``.
 
-    Copies of a row collapse before the shuffle. Two different prices for a week fail the job.
+    Copies of a row count once. Two different prices for a week fail the job.
     """
-    entries = F.col("entries")
-    conflict = F.format_string("item %s has two prices in a week at %s", "item_id", "store_id")
 
-    def after_unpriced_weeks(entry: Column, position: Column) -> Column:
-        previous = F.coalesce(F.get(entries, position - 1)["week_no"], F.lit(-1))
-        unpriced = F.array_repeat(F.lit(None).cast("double"), entry["week_no"] - previous - 1)
-        return (
-            F.when(entry["week_no"] == previous + 1, F.array(entry["sell_price"]))
-            .when(entry["week_no"] > previous, F.concat(unpriced, F.array(entry["sell_price"])))
-            .otherwise(F.raise_error(conflict))
-        )
+    def pivoted(aggregate: str) -> Column:
+        slots = (f"{aggregate}(sell_price) FILTER (WHERE slot = {n})" for n in range(BLOCK_WEEKS))
+        return F.expr(f"array({', '.join(slots)})")
 
+    conflict = F.format_string("item %s has two prices in a week at %s", "item_id", "store_id")
+    highest = pivoted("max")
+    block = F.when(pivoted("min") == highest, highest).otherwise(F.raise_error(conflict))
+    unpriced = F.array_repeat(F.lit(None).cast("double"), BLOCK_WEEKS)
+    in_week_order = F.transform(
+        F.sequence(F.lit(0), F.array_max(F.map_keys("blocks"))),
+        lambda block_no: F.coalesce(F.try_element_at("blocks", block_no), unpriced),
+    )
     return (
         weeks.number(prices)
+        .withColumn("slot", F.col("week_no") % BLOCK_WEEKS)
+        .groupBy(*LISTING, F.expr(f"week_no div {BLOCK_WEEKS} AS block_no"))
+        .agg(block.alias("block"))
         .groupBy(*LISTING)
-        .agg(F.sort_array(F.collect_set(F.struct("week_no", "sell_price"))).alias("entries"))
-        .select(*LISTING, F.flatten(F.transform(entries, after_unpriced_weeks)).alias("prices"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("block_no", "block"))).alias("blocks"))
+        .select(*LISTING, F.flatten(in_week_order).alias("prices"))
     )
 
 

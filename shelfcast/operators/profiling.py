@@ -4,16 +4,17 @@ A table may have thousands of columns. Instead of an aggregate for each of them,
 rows that a handful of aggregates group by column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from shelfcast.columns import MEASURED_FEATURES, MODEL_FEATURES
 from shelfcast.functions.arrays import constant_array, quoted
 from shelfcast.functions.statistics import correlation
+from shelfcast.operators.reshape import unpivot
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 FLOAT_LIMIT = float(np.finfo(np.float32).max)
@@ -22,19 +23,13 @@ FLOAT_LIMIT = float(np.finfo(np.float32).max)
 DECILE_ACCURACY = 1000
 
 
-def _cells(table: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row for each row and SQL expression in ``values``: its ``position`` and ``value``."""
-    doubles = F.expr(f"array({', '.join(f'double({value})' for value in values)})")
-    return table.select(*keep, F.posexplode_outer(doubles).alias("position", "value"))
-
-
 def _at_position(texts: Sequence[str]) -> Column:
     return constant_array(texts, "string")[F.col("position")]
 
 
 def _checksum_term(field: StructField) -> str:
-    function = {StringType(): "char_length", DateType(): "unix_date"}.get(field.dataType, "")
-    return f"{function}({quoted(field.name)})"
+    functions = {"string": "char_length", "date": "unix_date"}
+    return f"{functions.get(field.dataType.typeName(), '')}({quoted(field.name)})"
 
 
 def table_profile(table: DataFrame) -> DataFrame:
@@ -44,12 +39,12 @@ def table_profile(table: DataFrame) -> DataFrame:
     """
     columns = len(table.columns)
     counted = (
-        _cells(table, [_checksum_term(field) for field in table.schema])
+        unpivot(table, [_checksum_term(field) for field in table.schema])
         .groupBy("position")
         .agg(
             F.count("*").alias("rows"),
             F.count("value").alias("values"),
-            F.sum("value").alias("total"),
+            F.sum(F.col("value").cast("double")).alias("total"),
         )
     )
     positions = table.sparkSession.range(0, columns, numPartitions=1).selectExpr("int(id) position")
@@ -70,7 +65,8 @@ def numeric_ranges(table: DataFrame) -> DataFrame:
     numeric = (IntegralType, FloatType, DoubleType)
     fields = [field for field in table.schema if isinstance(field.dataType, numeric)]
     ranges = (
-        _cells(table, [quoted(field.name) for field in fields])
+        unpivot(table, [quoted(field.name) for field in fields])
+        .withColumn("value", F.col("value").cast("double"))
         .groupBy("position")
         .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     )
@@ -98,25 +94,21 @@ def _narrow_type(present: Column, low: Column, high: Column) -> Column:
     return choice.otherwise("bigint")
 
 
-def cast_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    columns = (
-        f"CAST({quoted(name)} AS {types[name]}) AS {quoted(name)}" if name in types else quoted(name)
-        for name in table.columns
-    )
-    return table.selectExpr(*columns)
-
-
 def narrow_types(table: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Cast each numeric column to the type that the table's :func:`numeric_ranges` give it."""
     ranges = numeric_ranges(table) if ranges is None else ranges
-    return cast_columns(table, dict(ranges.select("column_name", "narrow_type").collect()))
+    casts = {
+        name: f"CAST({quoted(name)} AS {narrow_type}) AS {quoted(name)}"
+        for name, narrow_type in ranges.select("column_name", "narrow_type").collect()
+    }
+    return table.selectExpr(*(casts.get(name, quoted(name)) for name in table.columns))
 
 
 def feature_profile(matrix: DataFrame) -> DataFrame:
     """Each feature's missing values, range, mean and correlation with the label, by split."""
     value = F.col("value")
     profile = (
-        _cells(matrix, MODEL_FEATURES, ["split", "label"])
+        unpivot(matrix, MODEL_FEATURES, ["split", "label"])
         .groupBy("split", "position")
         .agg(
             F.count("*").alias("row_count"),

@@ -1,6 +1,7 @@
 """Ranks and running totals within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,57 +20,78 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+class Total(NamedTuple):
+    """An aggregate that can be put together from parts of a group."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    running: bool
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+def running_sum(value: Column) -> Total:
+    return Total(value, F.sum, _add, running=True)
+
+
+def running_min(value: Column) -> Total:
+    return Total(value, F.min, F.least, running=True)
+
+
+def group_sum(value: Column) -> Total:
+    return Total(value, F.sum, _add, running=False)
+
+
 def with_rank(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    running_sums: Mapping[str, Column] | None = None,
-    running_minima: Mapping[str, Column] | None = None,
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **totals: Total
 ) -> DataFrame:
-    """Add each row's ``rank`` in its group, and totals over the rows up to and including it.
+    """Add each row's ``rank`` in its group, and the named ``totals``.
 
     Tied rows share a rank and leave a gap. A plain window would sort a whole group in one task.
     Here the rows are cut into ranges of even size, each range is ranked on its own, and a group
-    that spans ranges carries over what its earlier ranges hold.
+    that spans ranges is corrected by what its other ranges hold.
     """
-    sums, minima = running_sums or {}, running_minima or {}
-    # Range bounds come from a sample, so the rows are stored for both readers to see the same.
     places = {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
+    # Range bounds come from a sample, so the rows are stored for both readers to see the same.
     ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumns(places))
-    carried = _carried_over(ranged, {"rank": F.lit(1), **sums}, minima)
+    in_range = Window.partitionBy(*places)
+    so_far = in_range.orderBy(*order)
+    added = {"rank": F.rank().over(so_far).cast("bigint")}
+    for name, total in totals.items():
+        added[name] = total.aggregate(total.value).over(so_far if total.running else in_range)
 
-    def before(name: str) -> Column:
-        return F.col(f"_before_{name}")
+    if ranged.rdd.getNumPartitions() > 1:
+        totals["rank"] = running_sum(F.lit(1))
+        ranged = ranged.join(F.broadcast(_other_ranges(ranged, totals)), list(places), "left")
+        added = {name: totals[name].merge(own, F.col(f"_{name}")) for name, own in added.items()}
+    return ranged.withColumns(added).select(*rows.columns, *added)
 
-    in_range = Window.partitionBy("_group", "_range").orderBy(*order)
-    added = {"rank": F.rank().over(in_range) + F.zeroifnull(before("rank"))}
-    for name, value in sums.items():
-        added[name] = F.zeroifnull(F.sum(value).over(in_range)) + F.zeroifnull(before(name))
-    for name, value in minima.items():
-        added[name] = F.least(F.min(value).over(in_range), before(name))
-    return (
-        ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
-        .withColumns(added)
-        .select(*rows.columns, *added)
-    )
 
+def _other_ranges(ranged: DataFrame, totals: dict[str, Total]) -> DataFrame:
+    """What the other ranges of a group add to each total, as ``_<name>``.
 
-def _carried_over(
-    ranged: DataFrame, sums: Mapping[str, Column], minima: Mapping[str, Column]
-) -> DataFrame:
-    """What each group holds before each range. Only the first group of a range can have begun
-    earlier, so there are fewer rows than partitions."""
-    totals = [(F.sum, *total) for total in sums.items()]
-    totals += [(F.min, *total) for total in minima.items()]
-    by_range = Window.partitionBy("_group").orderBy("_range")
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    Only the first and the last group of a range can have other ranges, so the result has at most
+    two rows for each partition.
+    """
+    in_group = Window.partitionBy("_group").orderBy("_range")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("_group").orderBy(F.desc("_range"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    def from_others(name: str, total: Total) -> Column:
+        part = total.aggregate(F.col(name))
+        before = part.over(earlier)
+        return before if total.running else total.merge(before, part.over(later))
+
+    spans_ranges = F.count("*").over(earlier) + F.count("*").over(later) > 0
     return (
         ranged.groupBy("_group", "_range")
-        .agg(*(combine(value).alias(name) for combine, name, value in totals))
-        .select(
-            "_group",
-            "_range",
-            *(combine(name).over(earlier).alias(f"_before_{name}") for combine, name, _ in totals),
-        )
-        .where(F.col("_before_rank").isNotNull())
+        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+        .withColumns({f"_{name}": from_others(name, total) for name, total in totals.items()})
+        .withColumn("spans_ranges", spans_ranges)
+        .where("spans_ranges")
+        .drop("spans_ranges", *totals)
     )

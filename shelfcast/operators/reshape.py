@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
-from shelfcast.functions.arrays import array_of, constant_array
+from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.statistics import total
 from shelfcast.timeline import Span, Timeline, day_columns
 
@@ -33,24 +33,43 @@ def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids.select("id"), "id", "left_semi")
 
 
-def _bands(
-    sales: DataFrame, columns: list[str], keep: Sequence[str], first: int, max_width: int
+def column_bands(
+    table: DataFrame,
+    values: Sequence[str],
+    keep: Sequence[str] = (),
+    first: int = 0,
+    max_width: int = BAND_COLUMNS,
 ) -> DataFrame:
-    """``columns`` as stretches of nearly equal width, numbering them from ``first``."""
-    if not columns:
-        raise ValueError("the sales table has none of the day columns asked for")
-    width = math.ceil(len(columns) / math.ceil(len(columns) / max_width))
+    """The SQL expressions ``values`` of each row, cut into arrays ``band`` of nearly equal width.
+
+    ``start`` is the position of a band's first value, counted from ``first``.
+    """
+    if not values:
+        raise ValueError("the table has none of the columns asked for")
+    width = math.ceil(len(values) / math.ceil(len(values) / max_width))
     bands = (
-        sales.select(
+        table.selectExpr(
             *keep,
-            F.lit(first + start).alias("first_day"),
-            array_of(columns[start : start + width]).cast("array<int>").alias("demand"),
+            f"{first + start} AS start",
+            f"array({', '.join(values[start : start + width])}) AS band",
         )
-        for start in range(0, len(columns), width)
+        for start in range(0, len(values), width)
     )
     return reduce(DataFrame.union, bands)
 
 
+def unpivot(table: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each row and SQL expression in ``values``: its ``position`` and ``value``.
+
+    ``DataFrame.unpivot`` generates a projection for each column, which is ten times as slow at
+    thousands of columns.
+    """
+    # Bands are never empty. The outer form keeps the optimizer from adding a filter that would
+    # build each array a second time to find that out.
+    cells = column_bands(table, values, keep).selectExpr("*", "posexplode_outer(band)")
+    return cells.selectExpr(*keep, "start + pos AS position", "col AS value")
+
+
 def history_stretches(
     sales: DataFrame,
     keep: Sequence[str] = ("id",),
@@ -60,7 +79,8 @@ def history_stretches(
     """The history, or its part within ``days``, as stretches. Other day columns are not read."""
     history = Timeline.of(sales).history
     days = history if days is None else days & history
-    return _bands(sales, days.labels, keep, days.first, max_days)
+    bands = column_bands(sales, days.labels, keep, days.first, max_days)
+    return bands.selectExpr(*keep, "start AS first_day", "CAST(band AS array<int>) AS demand")
 
 
 def spread_series(rows: DataFrame) -> DataFrame:
@@ -93,12 +113,8 @@ def pack_history(
 def unpack_days(stretches: DataFrame) -> DataFrame:
     """One row for each day of each stretch, with its ``day_no`` and ``demand``."""
     others = [name for name in stretches.columns if name not in ("first_day", "demand")]
-    # Stretches are never empty. The outer form keeps the optimizer from adding a filter that
-    # would build each array a second time to find that out.
-    cells = stretches.select(
-        *others, "first_day", F.posexplode_outer("demand").alias("offset", "demand")
-    )
-    return cells.select(*others, (F.col("first_day") + F.col("offset")).alias("day_no"), "demand")
+    cells = stretches.selectExpr("*", "posexplode_outer(demand)")
+    return cells.selectExpr(*others, "first_day + pos AS day_no", "col AS demand")
 
 
 def daily_demand(sales: DataFrame, keep: Sequence[str], days: Span | None = None) -> DataFrame:
@@ -112,9 +128,9 @@ def melt_sales(sales: DataFrame, keep: Sequence[str] = SERIES) -> DataFrame:
     Zeros and nulls stay, and the day columns need not be consecutive.
     """
     columns = day_columns(sales.columns)
-    cells = unpack_days(_bands(sales, columns, keep, 0, BAND_COLUMNS))
-    day = constant_array(columns, "string")[F.col("day_no")]
-    return cells.select(*keep, day.alias("day"), "demand")
+    day = constant_array(columns, "string")[F.col("position")]
+    demand = F.col("value").cast("int")
+    return unpivot(sales, columns, keep).select(*keep, day.alias("day"), demand.alias("demand"))
 
 
 def units_sold(sales: DataFrame, by: Sequence[str]) -> DataFrame:

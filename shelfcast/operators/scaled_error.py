@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, RUN, SERIES
-from shelfcast.functions.arrays import constant_array
+from shelfcast.functions.arrays import array_of, constant_array
 from shelfcast.functions.days import day_number
 from shelfcast.functions.statistics import total
 from shelfcast.operators.accuracy import forecast_pairs, hierarchy_cells
@@ -77,19 +77,16 @@ def _group_scales(sales: DataFrame, origins: list[int]) -> DataFrame:
     """Each group's mean squared daily change from its first non-zero day through each origin."""
     offsets = range(1, BLOCK_DAYS + 1)
     squares = (f"if(known >= {k}, pow(day_{k} - day_{k - 1}, 2), 0)" for k in offsets)
-    starts = (f"WHEN day_{k} != 0 THEN eve + {k}" for k in offsets)
-    openings = (f"WHEN day_{k} != 0 THEN day_{k}" for k in offsets)
+    days = array_of(f"day_{k}" for k in offsets)
     last_day = F.least("origin_day", F.lit(Timeline.of(sales).history.last))
     # The sum runs over all days, so the one step from 0 to the first sale is taken out again.
     squared_changes = F.sum("squares") - F.pow(F.min_by("opening", "start"), 2)
     changes = last_day - F.min("start")
     return (
         _group_blocks(sales)
-        .selectExpr(
-            "*",
-            f"CASE {' '.join(starts)} END AS start",
-            f"CASE {' '.join(openings)} END AS opening",
-        )
+        .withColumn("days", days)
+        .withColumn("opening", F.get(F.array_remove("days", 0), 0))
+        .withColumn("start", F.col("eve") + F.array_position("days", F.col("opening")))
         .select("*", _each_origin(origins))
         .withColumn("known", last_day - F.col("eve"))
         .withColumn("squares", F.expr(" + ".join(squares)))

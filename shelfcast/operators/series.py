@@ -10,7 +10,7 @@ from shelfcast.functions.days import day_date
 from shelfcast.functions.statistics import keyed_uniform, total
 from shelfcast.operators.calendar import Weeks
 from shelfcast.operators.prices import price_on, priced_history
-from shelfcast.operators.ranking import with_rank
+from shelfcast.operators.ranking import group_sum, with_rank
 from shelfcast.operators.reshape import pack_history, product_dimension, unpack_days
 from shelfcast.timeline import Timeline
 
@@ -88,10 +88,8 @@ def draw_series(
     stratum = ["store_id", "cat_id"]
     series = sales.select(*stratum, "id", keyed_uniform(seed, "id").alias("lot"))
     wanted = F.expr(f"(stratum_size * {share.numerator} - 1) div {share.denominator} + 1")
-    sizes = series.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     return (
-        with_rank(series, stratum, ["lot", "id"])
-        .join(sizes, stratum)
+        with_rank(series, stratum, ["lot", "id"], stratum_size=group_sum(F.lit(1)))
         .where(F.col("rank") <= wanted)
         .select(
             *stratum,

@@ -6,9 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfcast.plans import (
+    baselines,
     end_to_end,
     features,
     forecasts,
+    horizons,
     inputs,
     panel,
     sales,
@@ -18,7 +20,20 @@ from shelfcast.plans import (
     updates,
 )
 
-_MODULES = (inputs, panel, features, sales, searches, training, forecasts, updates, streams, end_to_end)
+_MODULES = (
+    inputs,
+    panel,
+    features,
+    sales,
+    baselines,
+    searches,
+    training,
+    horizons,
+    end_to_end,
+    forecasts,
+    updates,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

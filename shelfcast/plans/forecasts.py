@@ -20,7 +20,9 @@ def audit_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.audit_runs(tables.forecasts(), tables.template())
 
 
-def write_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each run's submission as CSV, and store the ids rejected as incomplete."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     pivoted = checkpoint(submission.pivot_forecasts(tables.forecasts()))

@@ -1,6 +1,7 @@
 SELECT model, origin, id, count(asked) > 0 AS expected,
     28 - count(DISTINCT date) FILTER (date - origin BETWEEN 1 AND 28) AS missing_days,
-    count(DISTINCT date) FILTER (date - origin BETWEEN 1 AND 28 AND prediction IS NULL) AS null_days,
+    count(DISTINCT date) FILTER (date - origin BETWEEN 1 AND 28 AND prediction IS NULL)
+        AS null_days,
     count(DISTINCT date) FILTER (date - origin NOT BETWEEN 1 AND 28) AS stray_days,
     count(date) - count(DISTINCT date) AS repeated_rows
 FROM issued_forecasts

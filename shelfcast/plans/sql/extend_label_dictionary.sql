@@ -1,5 +1,6 @@
 SELECT column_name, label,
-    (row_number() OVER (PARTITION BY column_name ORDER BY bool_and(priced), label) - 1)::INT AS code,
+    (row_number() OVER (PARTITION BY column_name ORDER BY bool_and(priced), label) - 1)::INT
+        AS code,
     bool_and(priced) AS is_new
 FROM (
     SELECT item_id, store_id, false AS priced FROM sales_wide

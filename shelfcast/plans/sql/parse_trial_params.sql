@@ -7,7 +7,8 @@ WITH texts AS (
         unnest(regexp_extract_all(params, pair, 1)) AS setting,
         unnest(regexp_extract_all(params, pair, 2))::DOUBLE AS value
     FROM texts
-    WHERE params = 'OrderedDict([' || array_to_string(regexp_extract_all(params, pair), ', ') || '])'
+    WHERE params
+        = 'OrderedDict([' || array_to_string(regexp_extract_all(params, pair), ', ') || '])'
 ), readable AS (
     SELECT search_id, trial,
         bool_and(value BETWEEN low AND high AND (prior != 'integer' OR value = floor(value))) AS ok,

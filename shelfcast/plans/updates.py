@@ -78,7 +78,7 @@ def merge_store_reports(
     """Merge new days and recounts into the stored long history, and quarantine the rest."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     sales = tables.sales()
-    ledger = workspace.table("demand", ["id", "date"])
+    ledger = workspace.table("demand", ["id", "date"], date_column="date")
     _, matched = run_jobs(
         spark,
         lambda: ledger.create(reports.demand_ledger(sales)),

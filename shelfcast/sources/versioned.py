@@ -28,12 +28,18 @@ class VersionedTable:
     it was. Writing a version number again does nothing, which lets a stream replay a batch. With a
     ``key``, which must not be null, changed rows replace earlier ones; without one they are
     appended. There must be one writer at a time.
+
+    ``date_column`` names a date in the key. Rows of dates without changes are then read as they
+    are, and only the others go through a join with the changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), date_column: str = ""
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._date_column = date_column
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -106,5 +112,9 @@ class VersionedTable:
         return rows.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = rows.join(changes, self.key, "left_anti").select(rows.columns)
-        return unchanged.unionByName(changes)
+        on_changed_date = F.lit(True)
+        if self._date_column:
+            dates = changes.select(self._date_column).distinct().collect()
+            on_changed_date = F.col(self._date_column).isin([date for (date,) in dates])
+        not_replaced = rows.where(on_changed_date).join(changes, self.key, "left_anti")
+        return rows.where(~on_changed_date).unionByName(not_replaced).unionByName(changes)

@@ -63,11 +63,11 @@ class Workspace:
         stored = read_parquet(self.spark, self.path(name), schema=rows.schema)
         return stored.select(rows.columns) if partition_by else stored
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), key)
+    def table(self, name: str, key: Sequence[str] = (), date_column: str = "") -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), key, date_column)
 
     def claim(self, *arguments: object) -> None:
-        """Note what this run works from, and refuse to resume one that worked from anything else."""
+        """Note what this run works from, and refuse to resume a run of anything else."""
         text = repr(arguments)
         folder = self.stage("arguments", records(self.spark, [(text,)], "text string").write.text)
         noted = files.first_line(self.spark, files.data_files(self.spark, folder)[0])

@@ -20,9 +20,12 @@ from shelfcast.sources.workspace import Workspace
 REPLAY_BATCHES = 3
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
     """The stream of rows in the Parquet files that appear in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(table: DataFrame, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -60,7 +63,7 @@ def accumulate(
 
 @dataclass(frozen=True)
 class Follower:
-    """Keeps ``table`` up to date by calling ``apply(batch, version)`` for each batch of ``updates``.
+    """Keeps ``table`` current by calling ``apply(batch, version)`` for each batch of ``updates``.
 
     ``apply`` writes to its tables under that version, which they take only once. Version 0 is left
     for what they hold before the first batch.

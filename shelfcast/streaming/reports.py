@@ -13,9 +13,12 @@ from shelfcast.concurrency import run_jobs
 from shelfcast.functions.days import day_number
 from shelfcast.functions.statistics import rmse
 from shelfcast.operators.features import DEMAND_SHIFT, days_needed
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.refresh import feature_history, stretch_features
 from shelfcast.operators.reports import (
+    DAYS_TO_REPORT,
     apply_reported_units,
+    delay_days,
     enrich_reports,
     is_valid,
     latest_reports,
@@ -24,14 +27,17 @@ from shelfcast.operators.reports import (
 )
 from shelfcast.operators.reshape import history_stretches, product_dimension
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.sources.workspace import Workspace
+from shelfcast.sources.workspace import Workspace, checkpoint
 from shelfcast.streaming.feed import Follower, accumulate, first_deliveries
 from shelfcast.timeline import Timeline
 
-SHORT_FEATURES = ("lag_t28", "rolling_mean_t7", "rolling_std_t7", "rolling_mean_t30", "rolling_std_t30")
-
-# A report is late if it comes more than this many days after its sale date.
-DAYS_TO_REPORT = 1
+SHORT_FEATURES = (
+    "lag_t28",
+    "rolling_mean_t7",
+    "rolling_std_t7",
+    "rolling_mean_t30",
+    "rolling_std_t30",
+)
 
 
 def _follow_valid(
@@ -72,7 +78,7 @@ def enriched_reports(
 ) -> Follower:
     """Every valid report once, with its series, calendar day and price."""
     table = workspace.table("enriched_reports")
-    product = workspace.stage_table("product", lambda: product_dimension(sales))
+    product = broadcast_if_small(checkpoint(product_dimension(sales)))
 
     def apply(reports: DataFrame, version: int) -> None:
         table.write(enrich_reports(reports, product, prices, calendar), version)
@@ -84,7 +90,7 @@ def report_delays(feed: DataFrame, workspace: Workspace) -> Follower:
     """For each store and hour of receipt: its reports, the invalid and the late ones."""
     hour = ["store_id", "received_date", "received_hour"]
     table = workspace.table("report_delays", hour)
-    delay = F.when(is_valid(), F.datediff(F.to_date("received_at"), "sale_date"))
+    delay = F.when(is_valid(), delay_days())
 
     def combine(rows: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("reports", "invalid", "late"))
@@ -139,10 +145,8 @@ def baseline_error(feed: DataFrame, sales: DataFrame, workspace: Workspace) -> F
     table = workspace.table("baseline_error", ["cat_id", "sale_date"])
     details = workspace.table("baseline_pairs", ["cat_id", *REPORT_KEY])
     days = Timeline.of(sales).horizon
-    forecasts = workspace.stage_table(
-        "baseline_forecasts",
-        lambda: history_stretches(sales, ["cat_id", *LISTING], days.shifted(-DEMAND_SHIFT)),
-    )
+    earlier = history_stretches(sales, ["cat_id", *LISTING], days.shifted(-DEMAND_SHIFT))
+    forecasts = broadcast_if_small(checkpoint(earlier))
     forecast = F.get("demand", day_number("sale_date") - DEMAND_SHIFT - F.col("first_day"))
 
     def summarise(pairs: DataFrame) -> DataFrame:

@@ -128,8 +128,3 @@ class Timeline:
     def panel(self) -> Span:
         """The history and the first horizon."""
         return Span(self.history.first, self.horizon.last)
-
-    @property
-    def modelled(self) -> Span:
-        """The training, validation and horizon days."""
-        return Span(self.training.first, self.horizon.last)

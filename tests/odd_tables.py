@@ -131,6 +131,7 @@ def _template():
     ]
     ids = [name for name in ids if name not in ("apple_CA_2_validation", "Zest_TX_1_evaluation")]
     ids += ["new_AK_9_validation", "new_AK_9_evaluation", "apple_CA_1", "apple_CA_1_VALIDATION"]
+    ids += ["reevaluation", "validation"]
     for number, name in enumerate(ids):
         yield name, *([None, number, -1, 40] * 7 if number % 3 == 0 else [0] * 28)
 
@@ -216,7 +217,9 @@ def random_settings(random) -> dict:
     def draw(low: float, high: float, prior: str) -> float:
         if prior == LOG_UNIFORM:
             return float(low * (high / low) ** random.random())
-        return int(random.integers(low, high + 1)) if prior == INTEGER else random.uniform(low, high)
+        if prior == INTEGER:
+            return int(random.integers(low, high + 1))
+        return random.uniform(low, high)
 
     return {name: draw(*prior) for name, *prior in SEARCH_SPACE}
 

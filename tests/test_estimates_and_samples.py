@@ -11,7 +11,7 @@ from shelfcast.columns import MEASURED_FEATURES
 from shelfcast.models import space
 from shelfcast.models.baselines import SMOOTHING_WEIGHTS
 from shelfcast.operators import series, summaries
-from shelfcast.plans import features, sales, training
+from shelfcast.plans import baselines, features, sales
 from tests.comparison import assert_same_rows, expected_rows
 
 
@@ -49,7 +49,7 @@ def smoothed(cells: list[float]) -> tuple:
 
 def test_smoothing_matches_a_plain_loop(spark, odd_dir):
     wide = pd.read_parquet(f"{odd_dir}/sales_wide.parquet").set_index("id").filter(regex=r"^d_")
-    fits = {name: tuple(fit) for name, *fit in training.smoothing_forecast(spark, odd_dir).collect()}
+    fits = {row.id: row[1:] for row in baselines.smoothing_forecast(spark, odd_dir).collect()}
     assert fits == {name: pytest.approx(smoothed(list(cells))) for name, cells in wide.iterrows()}
 
 

@@ -14,7 +14,7 @@ from shelfcast.columns import MODEL_FEATURES
 from shelfcast.models import per_store
 from shelfcast.models.boosting import DemandModel
 from shelfcast.models.settings import SMALL_MODEL
-from shelfcast.plans import end_to_end, training
+from shelfcast.plans import end_to_end, horizons, training
 from shelfcast.sources.csv_files import write_input_files
 from shelfcast.sources.tables import Tables
 from shelfcast.timeline import Span, date_of
@@ -106,13 +106,15 @@ def test_the_boosting_curve_starts_at_the_mean_and_falls(spark, small_dir):
 
 def test_importance_finds_a_planted_signal(spark, small_dir, tmp_path):
     def sell_early_in_the_month(wide: pd.DataFrame) -> None:
-        wide[TRAINING.labels] = [50 * (date_of(day).day == 1) for day in TRAINING]
+        for days in (TRAINING, HOLDOUT):
+            wide[days.labels] = [50 * (date_of(day).day == 1) for day in days]
 
     planted = with_changed_sales(small_dir, tmp_path, sell_early_in_the_month)
     settings = {**TINY_MODEL, "colsample_bytree": 1}
     rows = training.feature_importance(spark, planted, settings=settings).collect()
     assert sorted(row.feature for row in rows) == sorted(MODEL_FEATURES)
-    assert rows[0] == (1, "day", pytest.approx(1))
+    assert rows[0][:3] == (1, "day", pytest.approx(1))
+    assert [row.feature for row in rows if row.rmse_increase > 1e-6] == ["day"]
 
 
 def test_a_stores_model_sees_no_other_store(spark, small_dir, workspace, tmp_path):
@@ -145,20 +147,20 @@ def test_store_models_recover_planted_slopes(spark):
 
 
 def test_the_forecast_tracks_recent_demand(spark, small_dir, workspace):
-    rows = training.forecast_horizon(spark, small_dir, workspace.folder).toPandas()
+    rows = horizons.forecast_horizon(spark, small_dir, workspace.folder).toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "validation"), HORIZON)
     assert_tracks(rows.groupby("id").demand.mean(), demand(small_dir, HOLDOUT).mean(axis=1))
     assert DemandModel.load(spark, workspace.path("model")).settings == SMALL_MODEL
 
 
 def test_the_second_horizon_tracks_recent_demand(spark, small_dir):
-    rows = training.forecast_second_horizon(spark, small_dir).toPandas()
+    rows = horizons.forecast_second_horizon(spark, small_dir).toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "evaluation"), SECOND_HORIZON)
     assert_tracks(rows.groupby("id").demand.mean(), demand(small_dir, HOLDOUT).mean(axis=1))
 
 
 def test_both_horizons_answer_every_odd_id(spark, odd_dir, workspace):
-    rows = training.forecast_second_horizon(spark, odd_dir, workspace.folder, settings=TINY_MODEL)
+    rows = horizons.forecast_second_horizon(spark, odd_dir, workspace.folder, settings=TINY_MODEL)
     assert_covers(rows.toPandas(), "demand", template_ids(odd_dir, "evaluation"), SECOND_HORIZON)
     written = pd.concat(map(pd.read_csv, Path(workspace.path("submission.csv")).glob("*.csv")))
     assert sorted(written.id) == template_ids(odd_dir, "validation|evaluation")
@@ -166,13 +168,18 @@ def test_both_horizons_answer_every_odd_id(spark, odd_dir, workspace):
 
 
 def test_the_retrained_model_tracks_the_reported_days(spark, small_dir, workspace):
-    rows = training.retrain_on_new_days(spark, small_dir, workspace.folder).toPandas()
+    rows = horizons.retrain_on_new_days(spark, small_dir, workspace.folder).toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "evaluation"), SECOND_HORIZON)
     reported = expected_rows("extend_sales_wide", small_dir).to_pandas().set_index("id")
     assert_tracks(rows.groupby("id").demand.mean(), reported[HORIZON.labels].mean(axis=1))
     assert workspace.read("holdout_score").first().rmse < np.nanstd(reported[HORIZON.labels])
 
 
+def test_the_retrained_model_answers_every_odd_id(spark, odd_dir):
+    rows = horizons.retrain_on_new_days(spark, odd_dir, settings=TINY_MODEL).toPandas()
+    assert_covers(rows, "demand", template_ids(odd_dir, "evaluation"), SECOND_HORIZON)
+
+
 def test_a_stopped_run_resumes_to_the_same_submission(
     spark, small_dir, workspace, tmp_path, monkeypatch, caplog
 ):
@@ -195,5 +202,5 @@ def test_a_stopped_run_resumes_to_the_same_submission(
     with caplog.at_level(logging.INFO, "shelfcast"):
         cli.main(command)
     assert_same_rows(workspace.read("submission").drop("block"), whole)
-    finished = [message.split()[-1] for message in caplog.messages if message.startswith("finished")]
+    finished = [line.split()[-1] for line in caplog.messages if line.startswith("finished")]
     assert finished == ["shortlist", "model", "scored_horizon", "submission", "submission.csv"]

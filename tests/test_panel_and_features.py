@@ -13,11 +13,12 @@ from tests.comparison import assert_same_rows, expected_rows
 
 @pytest.fixture(scope="module")
 def dictionary(odd):
-    return checkpoint(encoding.label_dictionary(odd.calendar(), odd.sales(), odd.template()))
+    return checkpoint(encoding.label_dictionary(odd.inputs()))
 
 
 def test_melt_takes_any_day_columns_and_pivot_undoes_it(spark):
-    wide = records(spark, [("a", 1, None, 0), ("b", None, None, None)], "id string, d_1 int, d_30 int, d_4 int")
+    rows = [("a", 1, None, 0), ("b", None, None, None)]
+    wide = records(spark, rows, "id string, d_1 int, d_30 int, d_4 int")
     melted = reshape.melt_sales(wide, ["id"])
     assert melted.count() == 6
     assert_same_rows(melted.groupBy("id").pivot("day", wide.columns[1:]).max("demand"), wide)

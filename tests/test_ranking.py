@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ranking import with_rank
+from shelfcast.operators.ranking import group_sum, running_min, running_sum, with_rank
 from shelfcast.sources.records import records
 from tests.comparison import assert_same_rows
 
@@ -17,8 +17,8 @@ def test_ranks_across_ranges_equal_those_of_one_window(spark, configure, by):
     rows = records(
         spark,
         [
-            (number, chance.choice(groups), chance.randrange(90), chance.choice([None, -3, 1, number]))
-            for number in range(600)
+            (n, chance.choice(groups), chance.randrange(90), chance.choice([None, -3, 1, n]))
+            for n in range(600)
         ],
         "number int, group string, score int, value bigint",
     )
@@ -27,11 +27,13 @@ def test_ranks_across_ranges_equal_those_of_one_window(spark, configure, by):
     expected = rows.withColumns(
         {
             "rank": F.rank().over(window).cast("bigint"),
-            "sum": F.zeroifnull(F.sum(value).over(window)),
+            "sum": F.sum(value).over(window),
             "low": F.min(value).over(window),
+            "all": F.sum(value).over(Window.partitionBy(*by)),
         }
     )
-    assert_same_rows(with_rank(rows, by, order, {"sum": value}, {"low": value}), expected)
+    totals = {"sum": running_sum(value), "low": running_min(value), "all": group_sum(value)}
+    assert_same_rows(with_rank(rows, by, order, **totals), expected)
 
 
 def test_no_rows_give_no_ranks(spark):

@@ -74,7 +74,8 @@ def test_proposals_move_towards_a_planted_optimum(spark):
 
 def test_every_search_gets_a_proposal_within_the_space(spark, odd_dir):
     proposals = sorted(searches.propose_next_trial(spark, odd_dir).collect())
-    assert [row[:3] for row in proposals] == [(2, 70, 66), (3, 1, 0), (4, 6, 1), (5, 8, 7), (9, 18, 3)]
+    continued = [(row.search_id, row.trial, row.evidence) for row in proposals]
+    assert continued == [(2, 70, 66), (3, 1, 0), (4, 6, 1), (5, 8, 7), (9, 18, 3)]
     for row in proposals:
         assert_in_space(row.asDict())
 
@@ -85,8 +86,10 @@ def test_a_stopped_search_resumes_to_the_same_trials(spark, small_dir, workspace
     for row in whole:
         assert_in_space(row.params, settings.LEARNER_SPACE)
         scores = [row[name] for name in FOLD_SCORES]
-        assert (row.mean_test_score, row.std_test_score) == pytest.approx((fmean(scores), pstdev(scores)))
-        assert row.rank_test_score == 1 + sum(r.mean_test_score > row.mean_test_score for r in whole)
+        assert row.mean_test_score == pytest.approx(fmean(scores))
+        assert row.std_test_score == pytest.approx(pstdev(scores))
+        better = [other for other in whole if other.mean_test_score > row.mean_test_score]
+        assert row.rank_test_score == 1 + len(better)
     baseline = fmean(expected_rows("time_series_folds", small_dir)["baseline_rmse"].to_pylist())
     assert -max(row.mean_test_score for row in whole) < baseline
 
@@ -108,7 +111,8 @@ def test_a_stopped_search_resumes_to_the_same_trials(spark, small_dir, workspace
 
 
 def test_the_shortlist_is_rescored_where_its_settings_are_in_order(spark, odd_dir, workspace):
-    rows = training.rescore_shortlist(spark, odd_dir, workspace.folder, ceiling=TINY_CEILING).collect()
+    rescored = training.rescore_shortlist(spark, odd_dir, workspace.folder, ceiling=TINY_CEILING)
+    rows = rescored.collect()
     expected = expected_rows("shortlist_trials", odd_dir).to_pylist()
     assert {(row.trial, row.rank_test_score) for row in rows} == {
         (row["trial"], row["rank_test_score"]) for row in expected if row["search_id"] == 9
@@ -118,4 +122,5 @@ def test_the_shortlist_is_rescored_where_its_settings_are_in_order(spark, odd_di
     assert fitted[12].rmse_val == fitted[17].rmse_val
     best = min(fitted.values(), key=lambda row: (row.rmse_val, row.rank_test_score, row.trial))
     assert [row for row in rows if row.chosen] == [best]
-    assert "reg_alpha is not supported" in workspace.read("shortlist").where("chosen").first().adjustments
+    stored = workspace.read("shortlist").where("chosen").first()
+    assert "reg_alpha is not supported" in stored.adjustments

@@ -1,5 +1,4 @@
 import csv
-from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -7,8 +6,7 @@ import pytest
 from shelfcast.operators.submission import pivot_horizon
 from shelfcast.plans.forecasts import write_submission
 from shelfcast.sources.records import records
-
-ORIGIN = date(2016, 4, 24)
+from shelfcast.timeline import Span, date_of
 
 
 def test_files_hold_the_validation_block_first(spark, odd_dir, workspace, configure):
@@ -18,7 +16,8 @@ def test_files_hold_the_validation_block_first(spark, odd_dir, workspace, config
     for path in sorted(Path(workspace.path("submissions")).glob("model=mean/origin=*/*.csv")):
         header, *lines = csv.reader(path.read_text("utf-8").splitlines())
         assert header == ["id", *(f"F{step}" for step in range(1, 29))]
-        written += [(name, *(float(cell) if cell else None for cell in cells)) for name, *cells in lines]
+        for name, *cells in lines:
+            written.append((name, *(float(cell) if cell else None for cell in cells)))
     in_order = sorted(rows, key=lambda row: (row.block == "evaluation", row.id))
     assert written == [row[3:] for row in in_order]
     rejected = workspace.read("rejected_ids").where("model = 'mean'")
@@ -30,7 +29,7 @@ def test_files_hold_the_validation_block_first(spark, odd_dir, workspace, config
 
 @pytest.mark.parametrize("steps", [range(1, 28), [*range(1, 29), 5], [*range(1, 28), 5]])
 def test_a_forecast_needs_one_value_for_each_day(spark, steps):
-    rows = [("a", ORIGIN + timedelta(step), float(n)) for n, step in enumerate(steps)]
+    rows = [("a", date_of(step), float(n)) for n, step in enumerate(steps)]
     forecast = records(spark, rows, "id string, date date, demand double")
     with pytest.raises(Exception, match="no single forecast for each day of a"):
-        pivot_horizon(forecast, ORIGIN).collect()
+        pivot_horizon(forecast, Span(1, 28)).collect()

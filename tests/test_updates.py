@@ -22,7 +22,7 @@ def test_a_second_run_changes_nothing(spark, odd_dir, workspace, name):
 
 
 def test_reports_merge_in_any_batches(odd, odd_dir, workspace):
-    ledger = workspace.table("demand", ["id", "date"])
+    ledger = workspace.table("demand", ["id", "date"], date_column="date")
     ledger.create(reports.demand_ledger(odd.sales()))
     matched = reports.reports_by_series(odd.reports(), odd.sales())
     for batch in (2, 0, 1, 2):
