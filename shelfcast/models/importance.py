@@ -5,30 +5,29 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
 from shelfcast.functions.statistics import keyed_uniform, rmse
-from shelfcast.models.boosting import DemandModel, labelled_rows
+from shelfcast.models.boosting import DemandModel
 from shelfcast.models.space import SEED
 from shelfcast.sources.records import records
-from shelfcast.timeline import Span
 
 # Rows swap values within random groups of about this size, so no task has to shuffle them all.
 ROWS_PER_GROUP = 1000
 
 
-def feature_importance(model: DemandModel, matrix: DataFrame, holdout: Span) -> DataFrame:
+def feature_importance(model: DemandModel, holdout: DataFrame) -> DataFrame:
     """Two measures for each feature, with the ``position`` that the first gives it.
 
     ``importance`` is its share of the squared training error that the splits removed, which also
-    rewards fitting noise. ``rmse_increase`` is how much the error on the ``holdout`` days grows
-    when rows swap their values of that feature at random.
+    rewards fitting noise. ``rmse_increase`` is how much the error grows when the labelled
+    ``holdout`` rows swap their values of that feature at random.
     """
-    errors = dict(_errors_with_swapped_features(model, labelled_rows(matrix, holdout)).collect())
+    errors = dict(_errors_with_swapped_features(model, holdout).collect())
     shares = zip(MODEL_FEATURES, model.trees.featureImportances.toArray().tolist())
     rows = (
         (position, name, share, errors[name] - errors[None] if errors else None)
         for position, (name, share) in enumerate(sorted(shares, key=lambda pair: -pair[1]), start=1)
     )
     columns = "position int, feature string, importance double, rmse_increase double"
-    return records(matrix.sparkSession, rows, columns)
+    return records(holdout.sparkSession, rows, columns)
 
 
 def _errors_with_swapped_features(model: DemandModel, rows: DataFrame) -> DataFrame:

@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.columns import MODEL_FEATURES
 from shelfcast.functions.days import date_within
 from shelfcast.operators.encoding import label_dictionary
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.splits import design_matrix
 from shelfcast.sources.tables import Inputs
 from shelfcast.sources.workspace import Workspace
-from shelfcast.timeline import Timeline
+from shelfcast.timeline import Span, Timeline
+
+# MLlib takes no missing values. Below every real value, they can be split off by any threshold.
+MISSING = -1e9
+
+ROWS_PER_PARTITION = 1_000_000
+SMALL_SET_ROWS_PER_PARTITION = 20_000
+SMALL_SET_PARTITIONS = 8
+
+
+def feature_vector() -> Column:
+    """The features of a row of the design matrix, as the learner takes them."""
+    filled = (f"coalesce({name}, {MISSING}D)" for name in MODEL_FEATURES)
+    return array_to_vector(F.expr(f"array({', '.join(filled)})"))
 
 
-@dataclass(frozen=True)
 class TrainingData:
-    """A feature table, the dictionary that its labels follow, and the timeline that splits it."""
+    """A feature table, the dictionary that its labels follow, and the timeline that splits it.
 
-    features: DataFrame
-    dictionary: DataFrame
-    timeline: Timeline
+    The *examples* are labelled rows as ``date``, ``label`` and ``features``. They are cached on
+    first use, for all fits to share, until the ``with`` block around this object ends.
+    """
+
+    def __init__(self, features: DataFrame, dictionary: DataFrame, timeline: Timeline):
+        self.matrix = design_matrix(features, timeline)
+        self.dictionary = dictionary
+        self.timeline = timeline
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def store(
@@ -38,14 +59,53 @@ class TrainingData:
     def read(cls, workspace: Workspace, timeline: Timeline) -> TrainingData:
         return cls(workspace.read("features"), workspace.read("label_dictionary"), timeline)
 
-    @cached_property
-    def matrix(self) -> DataFrame:
-        return design_matrix(self.features, self.timeline)
+    def __enter__(self) -> TrainingData:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        for examples in self._cached:
+            examples.unpersist()
+
+    def rows(self, days: Span) -> DataFrame:
+        """The design matrix on ``days``."""
+        return self.matrix.where(date_within("date", days))
+
+    def labelled(self, days: Span) -> DataFrame:
+        return self.rows(days).where(F.col("label").isNotNull())
 
     @property
     def holdout(self) -> DataFrame:
-        return self.matrix.where(date_within("date", self.timeline.validation))
+        return self.rows(self.timeline.validation)
 
     @property
     def horizon(self) -> DataFrame:
-        return self.matrix.where(date_within("date", self.timeline.horizon))
+        return self.rows(self.timeline.horizon)
+
+    @cached_property
+    def training_examples(self) -> DataFrame:
+        return self._examples(self.timeline.training)
+
+    @cached_property
+    def holdout_examples(self) -> DataFrame:
+        return self._examples(self.timeline.validation)
+
+    def _examples(self, days: Span) -> DataFrame:
+        rows = self.labelled(days)
+        count = rows.count()
+        if not count:
+            raise ValueError(f"no demand is known from {days}")
+        # MLlib samples by partition and position. Both follow from the rows alone here, so a fit
+        # repeats on any cluster, for any layout of the table, and after a partition is lost.
+        partitions = max(
+            min(math.ceil(count / SMALL_SET_ROWS_PER_PARTITION), SMALL_SET_PARTITIONS),
+            math.ceil(count / ROWS_PER_PARTITION),
+        )
+        examples = (
+            rows.repartition(partitions, "id")
+            .sortWithinPartitions("date", "id")
+            .select("date", "label", feature_vector().alias("features"))
+            .persist()
+        )
+        self._cached.append(examples)
+        examples.count()
+        return examples

@@ -92,7 +92,8 @@ def worst_series(pairs: DataFrame, count: int = WORST_SERIES) -> DataFrame:
     series = pairs.groupBy("model", "store_id", "id").agg(
         F.count("*").alias("pairs"), rmse("prediction", "demand").alias("rmse")
     )
-    worst = top_per_group(series, ["model", "store_id"], [F.desc("rmse"), "id"], count)
+    # Rounding keeps equal errors tied, in whatever order their squares were added up.
+    worst = top_per_group(series, ["model", "store_id"], [F.round("rmse", 10).desc(), "id"], count)
     return worst.select("model", "store_id", "position", "id", "pairs", "rmse")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES
 from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.statistics import total
+from shelfcast.session import shuffle_partitions
 from shelfcast.timeline import Span, Timeline, day_columns
 
 # Reading a row across thousands of column vectors misses the CPU cache on every cell. Bands of
@@ -89,8 +90,7 @@ def spread_series(rows: DataFrame) -> DataFrame:
     The partition count is explicit: adaptive execution would size the partitions by the bytes of
     the stretches and not by the rows that they unpack to.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "id")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "id")
 
 
 def pack_series(*stretches: DataFrame) -> DataFrame:

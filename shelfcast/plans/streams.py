@@ -55,7 +55,7 @@ def stream_baseline_error(
     """Track the error of the 28-day-lag forecast while the horizon's sales come in."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
     feed = replay(tables.reports(), workspace)
-    return reports.baseline_error(feed, tables.sales(), workspace).catch_up()
+    return reports.baseline_error(feed, tables.sales(), workspace).catch_up().drop("squared_error")
 
 
 def stream_demand_features(

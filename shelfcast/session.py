@@ -15,6 +15,12 @@ DEFAULT_CONFIG = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:

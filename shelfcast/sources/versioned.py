@@ -29,8 +29,8 @@ class VersionedTable:
     ``key``, which must not be null, changed rows replace earlier ones; without one they are
     appended. There must be one writer at a time.
 
-    ``date_column`` names a date in the key. Rows of dates without changes are then read as they
-    are, and only the others go through a join with the changes.
+    ``date_column`` names a date in the key. Only rows of the dates that are changed or looked up
+    then go through a join.
     """
 
     def __init__(
@@ -76,11 +76,8 @@ class VersionedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        return self._latest(self._scan(self._versions()).join(keys, self.key, "left_semi"))
-
-    def where(self, key_condition: Column) -> DataFrame:
-        """The current rows that meet a condition on key columns, which reaches the file scan."""
-        return self._latest(self._scan(self._versions()).where(key_condition))
+        rows = self._scan(self._versions()).where(self._on_dates_of(keys))
+        return self._latest(rows.join(keys.select(self.key).distinct(), self.key, "left_semi"))
 
     def _versions(self) -> list[_Version]:
         """The latest snapshot and the change sets after it."""
@@ -111,10 +108,13 @@ class VersionedTable:
         row = F.max_by(F.struct(*self._schema.names), "_version")
         return rows.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
 
+    def _on_dates_of(self, keys: DataFrame) -> Column:
+        if not self._date_column:
+            return F.lit(True)
+        dates = keys.select(self._date_column).distinct().collect()
+        return F.col(self._date_column).isin([date for (date,) in dates])
+
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        on_changed_date = F.lit(True)
-        if self._date_column:
-            dates = changes.select(self._date_column).distinct().collect()
-            on_changed_date = F.col(self._date_column).isin([date for (date,) in dates])
+        on_changed_date = self._on_dates_of(changes)
         not_replaced = rows.where(on_changed_date).join(changes, self.key, "left_anti")
         return rows.where(~on_changed_date).unionByName(not_replaced).unionByName(changes)

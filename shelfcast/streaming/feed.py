@@ -51,16 +51,6 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return seen.where(F.col("first_seen") == batch_time).drop("first_seen")
 
 
-def accumulate(
-    table: VersionedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
-) -> None:
-    """Fold ``rows`` into the table's rows of the same keys. ``combine`` reduces rows of the
-    table's layout to one for each key."""
-    if table.exists():
-        rows = table.lookup(rows).unionByName(rows)
-    table.write(combine(rows), version)
-
-
 @dataclass(frozen=True)
 class Follower:
     """Keeps ``table`` current by calling ``apply(batch, version)`` for each batch of ``updates``.

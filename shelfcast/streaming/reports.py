@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LISTING, REPORT_KEY
 from shelfcast.concurrency import run_jobs
 from shelfcast.functions.days import day_number
-from shelfcast.functions.statistics import rmse
 from shelfcast.operators.features import DEMAND_SHIFT, days_needed
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.refresh import feature_history, stretch_features
@@ -28,7 +27,8 @@ from shelfcast.operators.reports import (
 from shelfcast.operators.reshape import history_stretches, product_dimension
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.workspace import Workspace, checkpoint
-from shelfcast.streaming.feed import Follower, accumulate, first_deliveries
+from shelfcast.streaming.feed import Follower, first_deliveries
+from shelfcast.streaming.totals import accumulate, restate
 from shelfcast.timeline import Timeline
 
 SHORT_FEATURES = (
@@ -108,60 +108,43 @@ def report_delays(feed: DataFrame, workspace: Workspace) -> Follower:
     return Follower(figures, lambda rows, version: accumulate(table, rows, combine, version), table)
 
 
-def _restate(
-    details: VersionedTable,
-    summary: VersionedTable,
-    summarise: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A batch step that replaces rows of ``details`` and summarises their sale dates anew, so
-    that a recount takes the place of its earlier figure and is never added to it."""
-
-    def apply(changes: DataFrame, version: int) -> None:
-        details.write(changes, version)
-        dates = [date for (date,) in changes.select("sale_date").distinct().collect()]
-        summary.write(summarise(details.where(F.col("sale_date").isin(dates))), version)
-
-    return apply
-
-
 def store_daily_units(feed: DataFrame, workspace: Workspace) -> Follower:
     """Each store's items reported, items sold and units, by sale date."""
     table = workspace.table("store_daily_units", ["store_id", "sale_date"])
-    details = workspace.table("store_item_units", REPORT_KEY)
+    counted = workspace.table("store_daily_units_counted", REPORT_KEY, date_column="sale_date")
+    shares = {
+        "items": F.lit(1),
+        "items_sold": (F.col("units") > 0).cast("int"),
+        "units": F.col("units"),
+    }
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(table.key).agg(
-            F.count("*").alias("items"),
-            F.count_if(F.col("units") > 0).alias("items_sold"),
-            F.sum("units").alias("units"),
-        )
+    def apply(reports: DataFrame, version: int) -> None:
+        restate(table, counted, reports, shares, version)
 
-    updates = latest_reports(feed).select(*REPORT_KEY, "units")
-    return Follower(updates, _restate(details, table, summarise), table)
+    return Follower(latest_reports(feed).select(*REPORT_KEY, "units"), apply, table)
 
 
 def baseline_error(feed: DataFrame, sales: DataFrame, workspace: Workspace) -> Follower:
     """The error of forecasting each day of the horizon by the demand of 28 days before."""
     table = workspace.table("baseline_error", ["cat_id", "sale_date"])
-    details = workspace.table("baseline_pairs", ["cat_id", *REPORT_KEY])
+    counted = workspace.table("baseline_error_counted", REPORT_KEY, date_column="sale_date")
     days = Timeline.of(sales).horizon
     earlier = history_stretches(sales, ["cat_id", *LISTING], days.shifted(-DEMAND_SHIFT))
     forecasts = broadcast_if_small(checkpoint(earlier))
     forecast = F.get("demand", day_number("sale_date") - DEMAND_SHIFT - F.col("first_day"))
-
-    def summarise(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(table.key).agg(
-            F.count("*").alias("pairs"),
-            F.sum("units").alias("actual_units"),
-            F.sum("forecast").alias("forecast_units"),
-            rmse("forecast", "units").alias("rmse"),
-        )
-
-    restate = _restate(details, table, summarise)
+    error = F.col("units").cast("decimal(18)") - F.col("forecast")
+    shares = {
+        "pairs": F.lit(1),
+        "actual_units": F.col("units"),
+        "forecast_units": F.col("forecast"),
+        "squared_error": error * error,
+    }
+    derived = {"rmse": F.sqrt(F.col("squared_error").cast("double") / F.col("pairs"))}
 
     def apply(reports: DataFrame, version: int) -> None:
         matched = reports.join(forecasts, list(LISTING)).where(forecast.isNotNull())
-        restate(matched.select(*details.key, "units", forecast.alias("forecast")), version)
+        pairs = matched.select("cat_id", *REPORT_KEY, "units", forecast.alias("forecast"))
+        restate(table, counted, pairs, shares, version, derived)
 
     return Follower(latest_reports(feed, days), apply, table)
 
@@ -178,7 +161,8 @@ def demand_features(feed: DataFrame, sales: DataFrame, workspace: Workspace) ->
         return rows.withColumn("lag_t28", F.col("lag_t28").cast("int"))
 
     def apply(reports: DataFrame, version: int) -> None:
-        series = apply_reported_units(recent.read().join(reported_units(reports), list(LISTING)))
+        series = recent.lookup(reports).join(reported_units(reports), list(LISTING))
+        series = checkpoint(apply_reported_units(series))
         run_jobs(
             table.spark,
             lambda: recent.write(series, version),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import TRIAL_KEY
 from shelfcast.models.trials import mean_score
 from shelfcast.sources.workspace import Workspace
-from shelfcast.streaming.feed import Follower, accumulate, first_deliveries
+from shelfcast.streaming.feed import Follower, first_deliveries
+from shelfcast.streaming.totals import accumulate
 
 
 def _combine(statuses: DataFrame) -> DataFrame:

@@ -46,6 +46,9 @@ class Span:
     def __iter__(self) -> Iterator[int]:
         return iter(range(self.first, self.last + 1))
 
+    def __str__(self) -> str:
+        return f"{date_of(self.first)} to {date_of(self.last)}"
+
     def __and__(self, other: Span) -> Span:
         return Span(max(self.first, other.first), min(self.last, other.last))
 

@@ -27,7 +27,7 @@ def test_later_changes_replace_earlier_ones(spark, workspace):
     assert sorted(reopened.read().collect()) == [("a", 1), ("b", None), ("c", 3), ("d", 2)]
     assert sorted(earlier.collect()) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
     assert reopened.lookup(pairs(spark, c=0, x=0)).collect() == [("c", 3)]
-    assert reopened.where(F.col("key") == "b").collect() == [("b", None)]
+    assert reopened.lookup(pairs(spark, b=0)).collect() == [("b", None)]
 
 
 def test_a_version_is_taken_once(spark, workspace):
