@@ -5,8 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from shelfcast.models.search import FULL_SEARCH, Search
-from shelfcast.models.settings import FULL_MODEL, NO_CEILING, Ceiling
+from shelfcast.models.settings import FULL_MODEL, NO_CEILING, SMALL_MODEL, Ceiling
 from shelfcast.plans.catalogue import jobs
 from shelfcast.plans.end_to_end import run_forecast
 from shelfcast.session import build_session
@@ -16,16 +18,35 @@ from shelfcast.sources.workspace import Workspace
 _FULL_SIZE = {"settings": FULL_MODEL, "search": FULL_SEARCH, "ceiling": NO_CEILING}
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
         print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark, job = build_session(arguments.master), jobs()[arguments.job]
-    offered = {"output_dir": arguments.output, **(_FULL_SIZE if arguments.full_size else {})}
-    taken = offered.keys() & inspect.signature(job).parameters.keys()
-    result = job(spark, arguments.data, **{name: offered[name] for name in taken})
+    job = jobs()[arguments.job]
+    parameters = inspect.signature(job).parameters
+    sizes = _FULL_SIZE if arguments.full_size else {}
+    options = {name: size for name, size in sizes.items() if name in parameters}
+    if arguments.output:
+        options["output_dir"] = arguments.output
+    if arguments.set:
+        changed = {name: float(value) for name, value in arguments.set}
+        options["settings"] = {**options.get("settings", SMALL_MODEL), **changed}
+    if unknown := sorted(options.keys() - parameters):
+        raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
+    result = job(_session(arguments), arguments.data, **options)
     if not arguments.result:
         result.show(truncate=40)
     elif arguments.format == "csv":
@@ -39,14 +60,16 @@ def _run_forecast(arguments: argparse.Namespace) -> None:
     paths = InputFiles.in_folder(arguments.input)._replace(**named)
     ceiling = Ceiling(arguments.max_trees, arguments.max_leaves, arguments.max_bins)
     search = Search(arguments.trials, arguments.random_trials, ceiling, arguments.seed)
-    workspace = Workspace(build_session(arguments.master), arguments.output)
+    workspace = Workspace(_session(arguments), arguments.output)
     run_forecast(paths, workspace, search, arguments.multiline)
     print(workspace.path("submission.csv"))
 
 
 def _parser() -> argparse.ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     parser.add_argument("--master", help="Spark master; the launcher's by default")
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
@@ -59,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="write the job's rows here instead of showing the first ones")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of --result")
     run.add_argument("--full-size", action="store_true", help="fit models of production size")
+    run.add_argument("--set", help="a model setting, such as num_leaves=31", **assignments)
 
     forecast = commands.add_parser("forecast", help="CSV files in, tuned model and submission out")
     forecast.set_defaults(command=_run_forecast)

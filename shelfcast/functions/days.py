@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
@@ -27,6 +27,14 @@ def date_within(date: str, days: Span) -> Column:
     return F.col(date).between(*days.dates)
 
 
+def date_among(date: str, rows: DataFrame) -> Column:
+    """Whether a date column holds one of its values in ``rows``, as a comparison that reaches the
+    file scan. However many the rows are, their dates are few enough to list."""
+    days = rows.select(F.unix_date(date)).dropna().distinct().collect()
+    dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.expr(f"{date} IN ({dates})") if days else F.lit(False)
+
+
 def date_field(days: Span, field: Callable[[datetime.date], int]) -> Column:
     """A field of the date of ``day_no``. Looking it up is far cheaper than date arithmetic."""
     by_day = constant_array((field(date_of(day)) for day in days), "int")

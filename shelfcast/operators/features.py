@@ -15,8 +15,8 @@ from shelfcast.operators.horizon import (
     horizon_stretches,
     part_of_day,
 )
-from shelfcast.operators.prices import attach_prices, unpack_priced_days
-from shelfcast.operators.reshape import history_stretches, pack_series, product_dimension
+from shelfcast.operators.prices import priced_product, unpack_priced_days
+from shelfcast.operators.reshape import history_stretches, pack_series
 from shelfcast.operators.rolling import Rolling, lag, with_rolling
 from shelfcast.sources.tables import Inputs
 from shelfcast.timeline import Span
@@ -107,7 +107,7 @@ def series_features(
     timeline = inputs.timeline
     check_horizon(timeline.horizon_days)
     weeks = Weeks.of(inputs.calendar, days_needed(days) & Span(timeline.history.first, days.last))
-    product = attach_prices(product_dimension(inputs.sales), inputs.prices, weeks)
+    product = priced_product(inputs.sales, inputs.prices, weeks)
     series = attach_product(series, encode_labels(product, dictionary, HIERARCHY))
     rows = with_window_features(unpack_priced_days(series, weeks))
 

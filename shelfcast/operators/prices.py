@@ -44,9 +44,10 @@ def weekly_prices(prices: DataFrame, weeks: Weeks) -> DataFrame:
     )
 
 
-def attach_prices(product: DataFrame, prices: DataFrame, weeks: Weeks) -> DataFrame:
-    """Add the :func:`weekly_prices` of each row's store and item; null if it has none."""
-    return product.join(weekly_prices(prices, weeks).hint("shuffle_hash"), list(LISTING), "left")
+def priced_product(sales: DataFrame, prices: DataFrame, weeks: Weeks) -> DataFrame:
+    """Each series with its hierarchy and its :func:`weekly_prices`, null if it has none."""
+    by_listing = weekly_prices(prices, weeks).hint("shuffle_hash")
+    return product_dimension(sales).join(by_listing, list(LISTING), "left")
 
 
 def price_on(day_no: Column, weeks: Weeks) -> Column:
@@ -58,7 +59,7 @@ def priced_history(
     sales: DataFrame, prices: DataFrame, weeks: Weeks, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One stretch for each series over the span of ``weeks``, with its ``prices``."""
-    product = attach_prices(product_dimension(sales), prices, weeks).select("id", *keep, "prices")
+    product = priced_product(sales, prices, weeks).select("id", *keep, "prices")
     return attach_product(pack_history(sales, days=weeks.span), product)
 
 

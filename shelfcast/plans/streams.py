@@ -5,18 +5,23 @@ Given the same ``output_dir`` again, a job resumes where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import schemas
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import Workspace
 from shelfcast.streaming import reports, trials
 from shelfcast.streaming.feed import replay
 
 
+def _report_feed(tables: Tables, workspace: Workspace) -> DataFrame:
+    return replay(tables.path("store_reports"), schemas.REPORTS, workspace)
+
+
 def stream_current_demand(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the current units of each store, item and day as reports and recounts come in."""
     workspace = Workspace(spark, output_dir)
-    feed = replay(Tables(spark, data_dir).reports(), workspace)
+    feed = _report_feed(Tables(spark, data_dir), workspace)
     return reports.current_demand(feed, workspace).catch_up().drop("received_at")
 
 
@@ -25,7 +30,7 @@ def stream_store_daily_units(
 ) -> DataFrame:
     """Keep each store's daily total, with recounts replacing earlier figures."""
     workspace = Workspace(spark, output_dir)
-    feed = replay(Tables(spark, data_dir).reports(), workspace)
+    feed = _report_feed(Tables(spark, data_dir), workspace)
     return reports.store_daily_units(feed, workspace).catch_up()
 
 
@@ -34,7 +39,7 @@ def stream_enrich_reports(
 ) -> DataFrame:
     """Attach series, calendar and price to reports as they come in."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    feed = replay(tables.reports(), workspace)
+    feed = _report_feed(tables, workspace)
     return reports.enriched_reports(
         feed, tables.sales(), tables.prices(), tables.calendar(), workspace
     ).catch_up()
@@ -45,7 +50,7 @@ def stream_report_delays(
 ) -> DataFrame:
     """Watch each store's reports hour by hour: volume, invalid ones and lateness."""
     workspace = Workspace(spark, output_dir)
-    feed = replay(Tables(spark, data_dir).reports(), workspace)
+    feed = _report_feed(Tables(spark, data_dir), workspace)
     return reports.report_delays(feed, workspace).catch_up()
 
 
@@ -54,7 +59,7 @@ def stream_baseline_error(
 ) -> DataFrame:
     """Track the error of the 28-day-lag forecast while the horizon's sales come in."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    feed = replay(tables.reports(), workspace)
+    feed = _report_feed(tables, workspace)
     return reports.baseline_error(feed, tables.sales(), workspace).catch_up().drop("squared_error")
 
 
@@ -63,7 +68,7 @@ def stream_demand_features(
 ) -> DataFrame:
     """Keep the second horizon's short demand features current as reports come in."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
-    feed = replay(tables.reports(), workspace)
+    feed = _report_feed(tables, workspace)
     return reports.demand_features(feed, tables.sales(), workspace).catch_up()
 
 
@@ -72,5 +77,5 @@ def stream_search_status(
 ) -> DataFrame:
     """Follow running searches from their trial log."""
     workspace = Workspace(spark, output_dir)
-    feed = replay(Tables(spark, data_dir).trials(), workspace)
+    feed = replay(Tables(spark, data_dir).path("search_trials"), schemas.TRIALS, workspace)
     return trials.search_status(feed, workspace).catch_up()

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import schemas
 from shelfcast.timeline import Timeline
 
+INPUT_TABLES = ("retail_calendar", "sell_prices", "sales_wide", "forecast_template")
+
 
 class Inputs(NamedTuple):
     """The four tables that a forecast is made from."""
@@ -25,9 +27,6 @@ class Inputs(NamedTuple):
         return dict(zip(INPUT_TABLES, self))
 
 
-INPUT_TABLES = ("retail_calendar", "sell_prices", "sales_wide", "forecast_template")
-
-
 def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
     """Scan Parquet files. A given schema saves the job that would read it from a footer."""
     # The decompressor allocates a buffer of this size for every page. With thousands of columns,
@@ -43,8 +42,11 @@ class Tables:
         self._spark = spark
         self._folder = folder
 
+    def path(self, table: str) -> str:
+        return f"{self._folder}/{table}.parquet"
+
     def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        return read_parquet(self._spark, f"{self._folder}/{table}.parquet", schema=schema)
+        return read_parquet(self._spark, self.path(table), schema=schema)
 
     def calendar(self) -> DataFrame:
         return self._read("retail_calendar", schemas.CALENDAR)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.days import date_among
 from shelfcast.sources import files
 
 MAX_CHANGE_SETS = 16
@@ -109,10 +110,7 @@ class VersionedTable:
         return rows.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
 
     def _on_dates_of(self, keys: DataFrame) -> Column:
-        if not self._date_column:
-            return F.lit(True)
-        dates = keys.select(self._date_column).distinct().collect()
-        return F.col(self._date_column).isin([date for (date,) in dates])
+        return date_among(self._date_column, keys) if self._date_column else F.lit(True)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         on_changed_date = self._on_dates_of(changes)

@@ -28,15 +28,23 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, workspace: Workspace, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a feed of about ``batches`` batches, to backfill what follows the feed."""
+def replay(
+    path: str, schema: StructType, workspace: Workspace, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A stored table as a feed of about ``batches`` batches, to backfill what follows the feed.
+
+    A batch is made of whole files, so a table with too few of them is first copied into more.
+    """
+    spark = workspace.spark
 
-    def deliver(folder: str) -> None:
+    def split(folder: str) -> None:
+        table = spark.read.schema(schema).parquet(path)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
 
-    folder = workspace.stage("feed", deliver)
-    delivered = len(files.data_files(workspace.spark, folder))
-    return read_feed(workspace.spark, folder, table.schema, max(1, math.ceil(delivered / batches)))
+    enough_files = len(files.data_files(spark, path)) >= max(batches, 2)
+    folder = path if enough_files else workspace.stage("feed", split)
+    files_per_batch = math.ceil(len(files.data_files(spark, folder)) / batches)
+    return read_feed(spark, folder, schema, files_per_batch)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:

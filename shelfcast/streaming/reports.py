@@ -58,7 +58,7 @@ def _follow_valid(
 
 def current_demand(feed: DataFrame, workspace: Workspace) -> Follower:
     """The report that counts for each store, item and date, and how many ``versions`` came."""
-    table = workspace.table("current_demand", REPORT_KEY)
+    table = workspace.table("current_demand", REPORT_KEY, date_column="sale_date")
 
     def combine(rows: DataFrame) -> DataFrame:
         return (

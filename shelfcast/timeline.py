@@ -70,7 +70,7 @@ class Span:
 
 @dataclass(frozen=True)
 class Fold:
-    """One round of time-ordered cross-validation."""
+    """The days that one cross-validation model is fitted on, and the later ones it is tested on."""
 
     number: int
     train: Span

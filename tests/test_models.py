@@ -1,4 +1,4 @@
-"""Fitted models, judged on days that they have not seen."""
+"""Fitted models, scored on days that they have not seen."""
 
 import logging
 from pathlib import Path

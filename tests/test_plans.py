@@ -57,6 +57,10 @@ def test_recent_features_read_only_a_year_further_back(explain, feature_table):
     assert days_read(explain(feature_table)) == list(range(1519 - 365, 1914))
 
 
+def test_price_features_read_no_sales(odd, explain):
+    assert days_read(explain(panel.panel_prices(odd.inputs()))) == []
+
+
 def test_a_recent_panel_reads_only_its_own_days(odd, explain):
     plan = explain(panel.sales_panel(odd.sales(), odd.template(), first_day=1900))
     assert days_read(plan) == list(range(1900, 1914))

@@ -5,10 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.operators.reports import is_valid
 from shelfcast.plans.catalogue import jobs
-from shelfcast.sources import schemas
+from shelfcast.sources import schemas, versioned
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming import reports
-from shelfcast.streaming.feed import read_feed
+from shelfcast.streaming.feed import read_feed, replay
 from tests.comparison import assert_same_rows, expected_rows
 
 
@@ -37,3 +37,17 @@ def test_a_feed_delivered_again_changes_nothing(spark, odd, odd_dir, workspace):
     assert_same_rows(current.drop("received_at"), expected_rows("stream_current_demand", odd_dir))
     quarantined = workspace.table("current_demand_quarantine").read()
     assert_same_rows(quarantined, odd.reports().where(~is_valid()).distinct())
+
+
+def test_a_table_of_many_files_is_replayed_in_place(spark, odd, odd_dir, workspace, tmp_path):
+    odd.reports().repartition(6).write.parquet(str(tmp_path / "store_reports.parquet"))
+    totals = jobs()["stream_store_daily_units"](spark, str(tmp_path), workspace.folder)
+    assert_same_rows(totals, expected_rows("stream_store_daily_units", odd_dir))
+    assert not Path(workspace.path("feed")).exists()
+
+
+def test_totals_stay_right_while_their_tables_are_folded(odd, odd_dir, workspace, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    feed = replay(odd.path("store_reports"), schemas.REPORTS, workspace, batches=6)
+    errors = reports.baseline_error(feed, odd.sales(), workspace).catch_up().drop("squared_error")
+    assert_same_rows(errors, expected_rows("stream_baseline_error", odd_dir))
