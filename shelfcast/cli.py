@@ -12,7 +12,7 @@ from shelfcast.models.settings import FULL_MODEL, NO_CEILING, SMALL_MODEL, Ceili
 from shelfcast.plans.catalogue import jobs
 from shelfcast.plans.end_to_end import run_forecast
 from shelfcast.session import build_session
-from shelfcast.sources.csv_files import InputFiles, write_csv
+from shelfcast.sources.csv_files import InputError, InputFiles, write_csv
 from shelfcast.sources.workspace import Workspace
 
 _FULL_SIZE = {"settings": FULL_MODEL, "search": FULL_SEARCH, "ceiling": NO_CEILING}
@@ -103,4 +103,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except InputError as error:
+        raise SystemExit(str(error)) from error

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
+from shelfcast.concurrency import CONCURRENT_JOBS
 from shelfcast.functions.days import date_within
 from shelfcast.operators.encoding import label_dictionary
 from shelfcast.operators.features import feature_table
@@ -25,6 +26,9 @@ ROWS_PER_PARTITION = 1_000_000
 SMALL_SET_ROWS_PER_PARTITION = 20_000
 SMALL_SET_PARTITIONS = 8
 
+# Training rows for each core that the fits running at one time may hold between them.
+FITTING_ROWS_PER_CORE = 400_000
+
 
 def feature_vector() -> Column:
     """The features of a row of the design matrix, as the learner takes them."""
@@ -89,6 +93,14 @@ class TrainingData:
     def holdout_examples(self) -> DataFrame:
         return self._examples(self.timeline.validation)
 
+    @cached_property
+    def fits_at_once(self) -> int:
+        """Small fits mostly wait for their next job, so several run side by side. Each caches a
+        copy of the rows, though, so large ones take turns."""
+        examples = self.training_examples
+        room = FITTING_ROWS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(CONCURRENT_JOBS, room // examples.count()))
+
     def _examples(self, days: Span) -> DataFrame:
         rows = self.labelled(days)
         count = rows.count()

@@ -5,7 +5,7 @@ import logging
 import shutil
 import tempfile
 from collections.abc import Callable, Sequence
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,10 @@ class Workspace:
             log.info("finished the stage %s", name)
         return self.path(name)
 
+    def stage_copy(self, source: str, write: Callable[[str], object]) -> str:
+        """A :meth:`stage` that copies ``source``, named so that no other source can pass for it."""
+        return self.stage(f"copy-{uuid5(NAMESPACE_URL, source).hex}", write)
+
     def stage_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A :meth:`stage` that is one Parquet table."""
         self.stage(name, lambda path: build().write.parquet(path))

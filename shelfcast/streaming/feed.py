@@ -42,7 +42,7 @@ def replay(
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
 
     enough_files = len(files.data_files(spark, path)) >= max(batches, 2)
-    folder = path if enough_files else workspace.stage("feed", split)
+    folder = path if enough_files else workspace.stage_copy(path, split)
     files_per_batch = math.ceil(len(files.data_files(spark, folder)) / batches)
     return read_feed(spark, folder, schema, files_per_batch)
 

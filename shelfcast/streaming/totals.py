@@ -1,4 +1,4 @@
-"""Stored totals that a batch updates at a cost in proportion to the batch."""
+"""Stored totals that each batch moves by its differences, without adding up the past again."""
 
 from collections.abc import Callable, Mapping
 

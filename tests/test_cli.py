@@ -23,3 +23,9 @@ def test_a_result_can_be_written_as_csv(spark, odd_dir, tmp_path):
 def test_an_option_that_a_job_lacks_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="top_items takes no settings"):
         cli.main(["run", "top_items", "--data", odd_dir, "--set", "num_leaves=4"])
+
+
+def test_a_missing_input_leaves_the_output_folder_free(spark, tmp_path):
+    with pytest.raises(SystemExit, match="missing input.*retail_calendar.csv"):
+        cli.main(["forecast", "--input", str(tmp_path), "--output", str(tmp_path / "run")])
+    assert not (tmp_path / "run").exists()

@@ -43,7 +43,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, odd, odd_dir, workspa
     odd.reports().repartition(6).write.parquet(str(tmp_path / "store_reports.parquet"))
     totals = jobs()["stream_store_daily_units"](spark, str(tmp_path), workspace.folder)
     assert_same_rows(totals, expected_rows("stream_store_daily_units", odd_dir))
-    assert not Path(workspace.path("feed")).exists()
+    assert not list(Path(workspace.folder).glob("copy-*"))
 
 
 def test_totals_stay_right_while_their_tables_are_folded(odd, odd_dir, workspace, monkeypatch):
