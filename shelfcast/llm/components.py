@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import stored
+from shelfcast.llm.frames import lookup_by, stored
 
 
 def connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -45,7 +45,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest")).hint("shuffle_hash")
+    return lookup_by(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -87,6 +87,16 @@ def listed_once(docs: DataFrame) -> DataFrame:
     return least.select("row.*")
 
 
+def lookup_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, to join back to rows in which one key may be very frequent.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by the
+    wrapped key keeps the aggregate out of the join's stage.
+    """
+    grouped = rows.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return grouped.withColumn(key, F.col(key)[key]).hint("shuffle_hash")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     earlier = spark.conf.get(name)
