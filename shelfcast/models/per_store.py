@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import MODEL_FEATURES
 from shelfcast.functions import kernels
 from shelfcast.operators.features import DEMAND_LAGS, DEMAND_MEANS
+from shelfcast.operators.joins import broadcast_if_small
 
 PENALTY = 0.05
 
@@ -70,7 +71,7 @@ def predict_by_store(matrix: DataFrame, models: DataFrame) -> DataFrame:
         return held * F.get("coefficients", position)
 
     prediction = F.aggregate(F.transform(regressors, term), F.lit(0.0), lambda a, b: a + b)
-    return matrix.join(models, "store_id", "left").select(
+    return matrix.join(broadcast_if_small(models), "store_id", "left").select(
         *matrix.columns,
         F.zeroifnull("train_rows").alias("train_rows"),
         F.zeroifnull(prediction).alias("prediction"),

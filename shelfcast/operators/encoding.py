@@ -1,7 +1,8 @@
 """Integer codes for hierarchy and event labels.
 
 A dictionary has the columns ``column_name``, ``label`` and ``code``. It grows with the number of
-items, so it is ranked across the cluster, and broadcast only where Spark finds it small.
+items, so it is ranked across the cluster, and a column's codes are broadcast only if they
+measure small.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from shelfcast.columns import EVENTS, HIERARCHY
 from shelfcast.functions.ids import VALIDATION
 from shelfcast.operators.calendar import calendar_days, fill_events
 from shelfcast.operators.horizon import attach_product, part_of_day, template_block
+from shelfcast.operators.joins import FIELD_BYTES, hint_by_size
 from shelfcast.operators.ranking import with_rank
 from shelfcast.operators.reshape import product_dimension
 from shelfcast.sources.tables import Inputs
@@ -83,10 +85,14 @@ def decode_labels(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]
 def _translate(
     rows: DataFrame, dictionary: DataFrame, columns: Sequence[str], source: str, target: str
 ) -> DataFrame:
+    """A column with few labels is thus never a shuffle key."""
+    entry_bytes = 3 * FIELD_BYTES + F.octet_length("label")
+    sizes = dict(dictionary.groupBy("column_name").agg(F.sum(entry_bytes)).collect())
     joined = rows
     for name in columns:
-        entries = dictionary.where(F.col("column_name") == name)
-        joined = joined.join(entries.select(source, target).toDF(name, f"_{name}"), name, "left")
+        entries = dictionary.where(F.col("column_name") == name).select(source, target)
+        entries = hint_by_size(entries.toDF(name, f"_{name}"), sizes.get(name, 0))
+        joined = joined.join(entries, name, "left")
     return joined.select(
         *(F.col(f"_{name}").alias(name) if name in columns else name for name in rows.columns)
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DATE_PARTS, EVENTS, HIERARCHY, PANEL
+from shelfcast.columns import DATE_PARTS, EVENTS, HIERARCHY, LISTING, PANEL
 from shelfcast.functions.days import date_parts, day_date, day_number
 from shelfcast.operators.calendar import Weeks, attach_calendar, calendar_days, fill_events
 from shelfcast.operators.encoding import encode_labels
@@ -15,8 +15,8 @@ from shelfcast.operators.horizon import (
     horizon_stretches,
     part_of_day,
 )
-from shelfcast.operators.prices import priced_product, unpack_priced_days
-from shelfcast.operators.reshape import history_stretches, pack_series
+from shelfcast.operators.prices import unpack_priced_days, weekly_prices
+from shelfcast.operators.reshape import history_stretches, pack_series, product_dimension
 from shelfcast.operators.rolling import Rolling, lag, with_rolling
 from shelfcast.sources.tables import Inputs
 from shelfcast.timeline import Span
@@ -107,8 +107,13 @@ def series_features(
     timeline = inputs.timeline
     check_horizon(timeline.horizon_days)
     weeks = Weeks.of(inputs.calendar, days_needed(days) & Span(timeline.history.first, days.last))
-    product = priced_product(inputs.sales, inputs.prices, weeks)
-    series = attach_product(series, encode_labels(product, dictionary, HIERARCHY))
+    listing = F.struct(*LISTING).alias("listing")
+    product = product_dimension(inputs.sales).select("*", listing)
+    prices = weekly_prices(inputs.prices, weeks).hint("shuffle_hash")
+    product = encode_labels(product, dictionary, HIERARCHY).join(
+        prices, [F.col("listing")[name] == prices[name] for name in LISTING], "left"
+    )
+    series = attach_product(series, product.drop("listing", *(prices[name] for name in LISTING)))
     rows = with_window_features(unpack_priced_days(series, weeks))
 
     calendar = encode_labels(fill_events(calendar_days(inputs.calendar, days)), dictionary, EVENTS)

@@ -2,18 +2,49 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
+from shelfcast.functions.arrays import quoted
 from shelfcast.functions.statistics import total
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# What Spark takes for a field, beside any content of variable length.
+FIELD_BYTES = 8
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark the lookup side of a join for broadcast if it measures small enough.
 
     Spark's own estimate comes from file sizes, and can be a hundred times too low for a few
-    columns of a wide table, for arrays and for repetitive rows. A larger table is joined through a
-    shuffle, where adaptive execution splits the partitions that a frequent key overloads.
+    columns of a wide table, for arrays and for repetitive rows. Rows are counted first, so the
+    values of a large table are never read for this.
     """
-    (size,) = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    size = table.count() * FIELD_BYTES * (1 + len(table.columns))
+    contents = " + ".join(filter(None, map(_content_bytes, table.schema)))
+    if contents and 0 < size <= MAX_BROADCAST_BYTES:
+        size += table.agg(total(F.expr(contents))).first()[0]
+    return hint_by_size(table, size)
+
+
+def hint_by_size(table: DataFrame, size: int) -> DataFrame:
+    """Mark a lookup table of a known size in bytes. A large one is joined through a shuffle, where
+    adaptive execution splits the partitions that a frequent key overloads."""
     return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
+def _content_bytes(field: StructField) -> str | None:
+    """The SQL for the bytes of a value, unless its type has a fixed length."""
+    name, kind = quoted(field.name), field.dataType
+    if isinstance(kind, StringType | BinaryType):
+        return f"zeroifnull(octet_length({name}))"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"zeroifnull({FIELD_BYTES}L * array_size({name}))"
+    return None if isinstance(kind, AtomicType) else f"zeroifnull(octet_length(to_json({name})))"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES
 from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.statistics import total
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.session import shuffle_partitions
 from shelfcast.timeline import Span, Timeline, day_columns
 
@@ -30,8 +31,8 @@ def product_dimension(sales: DataFrame) -> DataFrame:
 
 
 def keep_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``id`` is among ``ids``."""
-    return rows.join(ids.select("id"), "id", "left_semi")
+    """The rows whose ``id`` is among ``ids``. These are measured first, so store costly ones."""
+    return rows.join(broadcast_if_small(ids.select("id")), "id", "left_semi")
 
 
 def column_bands(
