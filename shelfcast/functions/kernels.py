@@ -47,19 +47,19 @@ def _structs(**fields: np.ndarray) -> pa.Array:
 def lagged_correlations(demand: pa.Array, lags: Sequence[int]) -> pa.Array:
     """For each series and lag, the pairs of known days and their correlation."""
     series = _matrix(demand)
+    known = ~np.isnan(series)
+    series = np.where(known, series, 0)
     pairs = np.zeros((len(series), len(lags)), np.int64)
     correlations = np.full(pairs.shape, np.nan)
-    for row, days in enumerate(series):
-        known = ~np.isnan(days)
-        for column, lag in enumerate(lags):
-            paired = known[lag:] & known[:-lag]
-            later, earlier = days[lag:][paired], days[:-lag][paired]
-            pairs[row, column] = count = len(later)
-            if count:
-                later -= later.sum() / count
-                earlier -= earlier.sum() / count
-                if spread := (later @ later * (earlier @ earlier)) ** 0.5:
-                    correlations[row, column] = later @ earlier / spread
+    for column, lag in enumerate(lags):
+        paired = (known[:, lag:] & known[:, :-lag]).astype(float)
+        pairs[:, column] = count = paired.sum(axis=1)
+        later, earlier = (
+            (days - (np.vecdot(days, paired) / np.maximum(count, 1))[:, None]) * paired
+            for days in (series[:, lag:], series[:, :-lag])
+        )
+        spread = np.sqrt(np.vecdot(later, later) * np.vecdot(earlier, earlier))
+        np.divide(np.vecdot(later, earlier), spread, correlations[:, column], where=spread > 0)
     lag_days = np.tile(np.array(lags, np.int32), len(series))
     return _lists(_structs(lag_days=lag_days, pairs=pairs, correlation=correlations), len(lags))
 
