@@ -4,19 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from numbers import Number
 
 from pyspark.sql import SparkSession
 
 from shelfcast.models.search import FULL_SEARCH, Search
-from shelfcast.models.settings import FULL_MODEL, NO_CEILING, SMALL_MODEL, Ceiling
+from shelfcast.models.settings import FULL_MODEL, NO_CEILING, Ceiling
 from shelfcast.plans.catalogue import jobs
 from shelfcast.plans.end_to_end import run_forecast
 from shelfcast.session import build_session
 from shelfcast.sources.csv_files import InputError, InputFiles, write_csv
 from shelfcast.sources.workspace import Workspace
 
-_FULL_SIZE = {"settings": FULL_MODEL, "search": FULL_SEARCH, "ceiling": NO_CEILING}
-
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, dict(arguments.conf))
@@ -31,19 +30,37 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
-        print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:29} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job_argument(parameter: inspect.Parameter | None, texts: list[str]) -> object:
+    """An ``--arg`` typed like its parameter's default. A list takes every value given."""
+    default = None if parameter is None else parameter.default
+    if default == ():
+        return texts
+    return type(default)(texts[-1]) if isinstance(default, Number) else texts[-1]
+
+
+def _search(arguments: argparse.Namespace) -> Search:
+    ceiling = Ceiling(arguments.max_trees, arguments.max_leaves, arguments.max_bins)
+    return Search(arguments.trials, arguments.random_trials, ceiling, arguments.seed)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
-    sizes = _FULL_SIZE if arguments.full_size else {}
+    search = _search(arguments)
+    changed = {name: float(value) for name, value in arguments.set}
+    settings = search.ceiling.apply({**FULL_MODEL, **changed})
+    sizes = {"settings": settings, "search": search, "ceiling": search.ceiling, "seed": search.seed}
     options = {name: size for name, size in sizes.items() if name in parameters}
+    if changed:
+        options["settings"] = settings
     if arguments.output:
         options["output_dir"] = arguments.output
-    if arguments.set:
-        changed = {name: float(value) for name, value in arguments.set}
-        options["settings"] = {**options.get("settings", SMALL_MODEL), **changed}
+    for name in dict(arguments.arg):
+        texts = [text for given, text in arguments.arg if given == name]
+        options[name] = _job_argument(parameters.get(name), texts)
     if unknown := sorted(options.keys() - parameters):
         raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
     result = job(_session(arguments), arguments.data, **options)
@@ -58,10 +75,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
 def _run_forecast(arguments: argparse.Namespace) -> None:
     named = {name: path for name in InputFiles._fields if (path := getattr(arguments, name))}
     paths = InputFiles.in_folder(arguments.input)._replace(**named)
-    ceiling = Ceiling(arguments.max_trees, arguments.max_leaves, arguments.max_bins)
-    search = Search(arguments.trials, arguments.random_trials, ceiling, arguments.seed)
     workspace = Workspace(_session(arguments), arguments.output)
-    run_forecast(paths, workspace, search, arguments.multiline)
+    run_forecast(paths, workspace, _search(arguments), arguments.multiline)
     print(workspace.path("submission.csv"))
 
 
@@ -81,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the tables that the job stores")
     run.add_argument("--result", help="write the job's rows here instead of showing the first ones")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of --result")
-    run.add_argument("--full-size", action="store_true", help="fit models of production size")
+    run.add_argument("--arg", help="an argument of the job, such as count=20", **assignments)
     run.add_argument("--set", help="a model setting, such as num_leaves=31", **assignments)
 
     forecast = commands.add_parser("forecast", help="CSV files in, tuned model and submission out")
@@ -91,11 +106,14 @@ def _parser() -> argparse.ArgumentParser:
     for name in InputFiles._fields:
         forecast.add_argument(f"--{name}", help=f"the {name} file, if it has another path")
     forecast.add_argument("--multiline", action="store_true", help="values may hold line breaks")
-    forecast.add_argument("--trials", type=int, default=FULL_SEARCH.trials)
-    forecast.add_argument("--random-trials", type=int, default=FULL_SEARCH.random_trials)
-    forecast.add_argument("--seed", type=int, default=FULL_SEARCH.seed)
-    for name, limit in NO_CEILING._asdict().items():
-        forecast.add_argument(f"--max-{name}", type=int, default=limit)
+
+    for command in (run, forecast):
+        sizes = command.add_argument_group("the search and the size of its models")
+        sizes.add_argument("--trials", type=int, default=FULL_SEARCH.trials)
+        sizes.add_argument("--random-trials", type=int, default=FULL_SEARCH.random_trials)
+        sizes.add_argument("--seed", type=int, default=FULL_SEARCH.seed)
+        for name, limit in NO_CEILING._asdict().items():
+            sizes.add_argument(f"--max-{name}", type=int, default=limit)
     return parser
 
 

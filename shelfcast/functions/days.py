@@ -3,11 +3,13 @@
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
-from shelfcast.timeline import Span, date_of
+from shelfcast.timeline import FIRST_DATE, Span, date_of
+
+MONTHS_TOLD_APART = 600
 
 
 def day_date(day_no: Column | str) -> Column:
@@ -27,12 +29,11 @@ def date_within(date: str, days: Span) -> Column:
     return F.col(date).between(*days.dates)
 
 
-def date_among(date: str, rows: DataFrame) -> Column:
-    """Whether a date column holds one of its values in ``rows``, as a comparison that reaches the
-    file scan. However many the rows are, their dates are few enough to list."""
-    days = rows.select(F.unix_date(date)).dropna().distinct().collect()
-    dates = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-    return F.expr(f"{date} IN ({dates})") if days else F.lit(False)
+def month_number(date: str) -> Column:
+    """The month of a date, counted from that of day 1. All earlier dates share -1 and all from 50
+    years on share one number, so mistyped dates cannot make the values many."""
+    months = 12 * (F.year(date) - FIRST_DATE.year) + F.month(date) - FIRST_DATE.month
+    return F.least(F.greatest(months, F.lit(-1)), F.lit(MONTHS_TOLD_APART))
 
 
 def date_field(days: Span, field: Callable[[datetime.date], int]) -> Column:

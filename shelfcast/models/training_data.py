@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import MODEL_FEATURES
 from shelfcast.concurrency import CONCURRENT_JOBS
-from shelfcast.functions.days import date_within
 from shelfcast.operators.encoding import label_dictionary
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.splits import design_matrix
+from shelfcast.sources.feature_store import FeatureStore, on_days
 from shelfcast.sources.tables import Inputs
 from shelfcast.sources.workspace import Workspace
-from shelfcast.timeline import Span, Timeline
+from shelfcast.timeline import HORIZON_DAYS, Span, Timeline, day_of
 
 # MLlib takes no missing values. Below every real value, they can be split off by any threshold.
 MISSING = -1e9
 
-ROWS_PER_PARTITION = 1_000_000
-SMALL_SET_ROWS_PER_PARTITION = 20_000
-SMALL_SET_PARTITIONS = 8
+# The session setting for how many examples one task of a fit works on, and its default. MLlib
+# samples rows by partition, so a fit repeats exactly only under the same value.
+ROWS_PER_PARTITION_SETTING = "spark.shelfcast.training.rowsPerPartition"
+ROWS_PER_PARTITION = 100_000
 
 # Training rows for each core that the fits running at one time may hold between them.
 FITTING_ROWS_PER_CORE = 400_000
@@ -44,7 +45,7 @@ class TrainingData:
     """
 
     def __init__(self, features: DataFrame, dictionary: DataFrame, timeline: Timeline):
-        self.matrix = design_matrix(features, timeline)
+        self._features = features
         self.dictionary = dictionary
         self.timeline = timeline
         self._cached: list[DataFrame] = []
@@ -57,11 +58,14 @@ class TrainingData:
         timeline = inputs.timeline
         dictionary = workspace.store("label_dictionary", label_dictionary(inputs))
         features = feature_table(inputs, dictionary, timeline.training.first, horizon_ids)
-        return cls(workspace.store("features", features), dictionary, timeline)
+        return cls(FeatureStore(workspace).write(features), dictionary, timeline)
 
     @classmethod
-    def read(cls, workspace: Workspace, timeline: Timeline) -> TrainingData:
-        return cls(workspace.read("features"), workspace.read("label_dictionary"), timeline)
+    def read(cls, store: FeatureStore) -> TrainingData:
+        """Use features that were stored earlier. Their last days are the horizon."""
+        first, last = store.as_built().agg(F.min("date"), F.max("date")).first()
+        history = Span(day_of(first), day_of(last) - HORIZON_DAYS)
+        return cls(store.current(), store.dictionary(), Timeline(history))
 
     def __enter__(self) -> TrainingData:
         return self
@@ -72,7 +76,7 @@ class TrainingData:
 
     def rows(self, days: Span) -> DataFrame:
         """The design matrix on ``days``."""
-        return self.matrix.where(date_within("date", days))
+        return design_matrix(on_days(self._features, days), self.timeline)
 
     def labelled(self, days: Span) -> DataFrame:
         return self.rows(days).where(F.col("label").isNotNull())
@@ -108,10 +112,8 @@ class TrainingData:
             raise ValueError(f"no demand is known from {days}")
         # MLlib samples by partition and position. Both follow from the rows alone here, so a fit
         # repeats on any cluster, for any layout of the table, and after a partition is lost.
-        partitions = max(
-            min(math.ceil(count / SMALL_SET_ROWS_PER_PARTITION), SMALL_SET_PARTITIONS),
-            math.ceil(count / ROWS_PER_PARTITION),
-        )
+        size = rows.sparkSession.conf.get(ROWS_PER_PARTITION_SETTING, str(ROWS_PER_PARTITION))
+        partitions = math.ceil(count / int(size))
         examples = (
             rows.repartition(partitions, "id")
             .sortWithinPartitions("date", "id")

@@ -1,10 +1,12 @@
 """Jobs that check, score and submit issued forecasts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import RUN
 from shelfcast.concurrency import run_jobs
-from shelfcast.operators import accuracy, scaled_error, submission
+from shelfcast.operators import accuracy, calibration, scaled_error, submission
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import Workspace, checkpoint
 
@@ -24,12 +26,14 @@ def write_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each run's submission as CSV, and store the ids rejected as incomplete."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    sources = tables.paths("issued_forecasts", "forecast_template")
+    workspace = Workspace.for_job(spark, output_dir, sources, "submissions")
     pivoted = checkpoint(submission.pivot_forecasts(tables.forecasts()))
     rows = checkpoint(submission.run_submissions(pivoted, tables.template()))
     run_jobs(
         spark,
-        lambda: submission.write_submission(rows, workspace.path("submissions"), RUN),
+        lambda: workspace.stage("submissions", partial(submission.write_submission, rows, by=RUN)),
         lambda: workspace.store("rejected_ids", submission.incomplete_ids(pivoted)),
     )
     return rows
@@ -68,3 +72,18 @@ def weighted_scaled_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_error.weighted_scaled_error(
         tables.forecasts(), tables.sales(), tables.prices(), tables.calendar()
     )
+
+
+def blend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the models' forecasts, trusting each by its past accuracy on the series."""
+    tables = Tables(spark, data_dir)
+    return calibration.blend(accuracy.attach_actuals(tables.forecasts(), tables.sales()))
+
+
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, *, lower: int = 10, upper: int = 90
+) -> DataFrame:
+    """Put a range around every forecast, from percentiles of its model's past errors there."""
+    tables = Tables(spark, data_dir)
+    forecasts = accuracy.attach_actuals(tables.forecasts(), tables.sales())
+    return calibration.intervals(forecasts, lower, upper)

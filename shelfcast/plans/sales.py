@@ -1,13 +1,15 @@
 """Jobs that summarise sales and prices."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import patterns, prices, series, summaries
 from shelfcast.operators.reshape import keep_ids, units_sold
+from shelfcast.sources.records import records
 from shelfcast.sources.tables import Tables
-from shelfcast.sources.workspace import Workspace
+from shelfcast.sources.workspace import Workspace, checkpoint
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +45,12 @@ def item_volume_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.item_volume_classes(Tables(spark, data_dir).sales())
 
 
-def series_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the last year of each category's best-selling series, as chart data."""
+def series_history(spark: SparkSession, data_dir: str, *, ids: Sequence[str] = ()) -> DataFrame:
+    """Give the last year of the named series, or of each category's best seller, as chart data."""
     sales = Tables(spark, data_dir).sales()
-    return summaries.series_history(sales, summaries.best_selling_series(sales))
+    if ids:
+        return summaries.series_history(sales, records(spark, zip(ids), "id string"))
+    return summaries.series_history(sales, checkpoint(summaries.best_selling_series(sales)))
 
 
 def hierarchy_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,10 @@ def sample_series(
     seed: int = series.SAMPLE_SEED,
 ) -> DataFrame:
     """Store a repeatable share of each store and category's series, for quick experiments."""
-    sales, workspace = Tables(spark, data_dir).sales(), Workspace(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    sales, sources = tables.sales(), tables.paths("sales_wide")
+    workspace = Workspace.for_job(spark, output_dir, sources, "sample", share, seed)
     drawn = workspace.store("drawn_series", series.draw_series(sales, share, seed))
     sample = workspace.store("sales_wide.parquet", keep_ids(sales, drawn))
-    return drawn.join(units_sold(sample, ["id"]), "id").select(*drawn.columns, "units")
+    units = units_sold(sample, ["id"]).hint("shuffle_hash")
+    return drawn.join(units, "id").select(*drawn.columns, "units")

@@ -15,8 +15,9 @@ def parse_trial_params(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the logged settings as typed columns, and quarantine the trials that are not ok."""
-    workspace = Workspace(spark, output_dir)
-    texts = Tables(spark, data_dir).trials().select(*TRIAL_KEY, "params").distinct()
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.for_job(spark, output_dir, tables.paths("search_trials"), "parsing")
+    texts = tables.trials().select(*TRIAL_KEY, "params").distinct()
     parsed = checkpoint(trials.parse_settings(texts))
     typed, _ = run_jobs(
         spark,
@@ -30,8 +31,10 @@ def parse_trial_params(
 
 def rank_trials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each search's results: the mean, spread and rank of every trial's fold scores."""
-    ranked = trials.rank_trials(trials.fold_scores(Tables(spark, data_dir).trials()))
-    return Workspace(spark, output_dir).store("search_results", ranked.drop(*FOLD_SCORES))
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.for_job(spark, output_dir, tables.paths("search_trials"), "ranking")
+    ranked = trials.rank_trials(trials.fold_scores(tables.trials()))
+    return workspace.store("search_results", ranked.drop(*FOLD_SCORES))
 
 
 def shortlist_trials(

@@ -1,4 +1,8 @@
-"""Jobs that take in price changes, store reports and new labels. Each can be run again."""
+"""Jobs that take in price changes, store reports and new labels.
+
+Each can be run again into the same folder. Those that merge then take in what is new; the others
+keep what they had finished, and refuse a folder that was filled from other inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +20,9 @@ def ingest_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Parse raw price lines; store the good rows, the bad lines and each file's counts."""
-    workspace = Workspace(spark, output_dir)
-    parsed = checkpoint(price_updates.parse_price_lines(Tables(spark, data_dir).price_lines()))
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.for_job(spark, output_dir, tables.paths("price_lines"), "price files")
+    parsed = checkpoint(price_updates.parse_price_lines(tables.price_lines()))
     run_jobs(
         spark,
         lambda: workspace.store("price_changes", price_updates.good_lines(parsed)),
@@ -50,7 +55,9 @@ def validate_store_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sort reports into current, superseded and faulty; store the first and the last kind."""
-    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    sources = tables.paths("store_reports", "sales_wide", "retail_calendar")
+    workspace = Workspace.for_job(spark, output_dir, sources, "report faults")
     classified = checkpoint(
         reports.classify_reports(tables.reports(), tables.sales(), tables.calendar())
     )
@@ -84,10 +91,11 @@ def merge_store_reports(
         lambda: ledger.create(reports.demand_ledger(sales)),
         lambda: checkpoint(reports.reports_by_series(tables.reports().distinct(), sales)),
     )
+    reported = ledger.lookup(reports.applying_reports(matched))
     quarantine = workspace.table("quarantined_reports", ["report_id"])
     run_jobs(
         spark,
-        lambda: ledger.write(reports.demand_changes(ledger.read(), matched)),
+        lambda: ledger.write(reports.demand_changes(reported, matched)),
         lambda: quarantine.write(matched.where(F.col("fault").isNotNull())),
     )
     return ledger.read().select("id", "date", "demand", "report_id", "action")
@@ -102,7 +110,9 @@ def extend_sales_wide(
     new_days = Timeline.of(sales).horizon
     reported = reports.reported_units(reports.latest_reports(tables.reports(), new_days))
     extended = reports.extend_sales(sales, checkpoint(reported))
-    write_csv(extended, Workspace(spark, output_dir).path("sales_wide.csv"))
+    sources = tables.paths("store_reports", "sales_wide")
+    workspace = Workspace.for_job(spark, output_dir, sources, "extended sales")
+    workspace.stage("sales_wide.csv", lambda path: write_csv(extended, path))
     return extended.select(*SERIES, *new_days.labels)
 
 

@@ -10,6 +10,8 @@ DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # A feature plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task writes all years or months of its rows side by side, instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,19 @@
-"""File names and first lines, on any file system that the session can reach."""
+"""File names, sizes and first lines, on any file system that the session can reach."""
 
 import re
+from collections.abc import Sequence
+from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Under these settings a task gets one whole file, and hands its lines to Python one at a time.
+_LINE_BY_LINE = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,38 +26,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+class _Paths(Sequence[str]):
+    """A listing that stays in the JVM, so that only the entries that are looked at cost a call."""
+
+    def __init__(self, statuses):
+        self._statuses = statuses
+        self._positions = range(len(statuses))
+
+    def __len__(self) -> int:
+        return len(self._positions)
+
+    def __getitem__(self, position: int) -> str:
+        return self._statuses[self._positions[position]].getPath().toString()
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Sequence[str]:
+    """The paths below ``folder`` that match a glob pattern, in the order of their names."""
     escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{escaped}/{pattern}")
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    return _Paths(file_system.globStatus(location) or ())
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """``path`` if it is a file, else the files in it but for markers and hidden ones."""
-    file_system, location = _locate(spark, path)
-    files = (found.getPath() for found in file_system.listStatus(location) if found.isFile())
-    return sorted(file.toString() for file in files if not file.getName().startswith(("_", ".")))
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each data file. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a data file below ``paths`` is added, removed or rewritten."""
+    digest = F.hex(F.bit_xor(F.xxhash64("*")))
+    return "{} files, {}".format(*listing(spark, *paths).agg(F.count("*"), digest).first())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
+    file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, compressed or not; empty for an empty file."""
-    jvm = spark._jvm
-    file_system, location = _locate(spark, path)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The first ``line`` of each text ``file``, a URL. Tasks open the files and read no further."""
+    session = spark.newSession()
+    for name, value in _LINE_BY_LINE.items():
+        session.conf.set(name, value)
+    lines = session.read.text(path).selectExpr("_metadata.file_path AS file", "value AS line")
+    return lines.mapInArrow(lambda batches: islice(batches, 1), "file string, line string")

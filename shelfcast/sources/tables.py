@@ -45,6 +45,10 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 
+    def paths(self, *tables: str) -> list[str]:
+        """The paths of the named tables, by default of the four inputs."""
+        return [self.path(table) for table in tables or INPUT_TABLES]
+
     def _read(self, table: str, schema: StructType | None = None) -> DataFrame:
         return read_parquet(self._spark, self.path(table), schema=schema)
 

@@ -1,5 +1,6 @@
 """Parquet tables that take appends and upserts without rewriting or deleting a file."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -8,30 +9,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.days import date_among
+from shelfcast.functions.days import month_number
 from shelfcast.sources import files
 
 MAX_CHANGE_SETS = 16
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_MONTH = "_month"
 
 
 class _Version(NamedTuple):
+    """A write that stands for the versions from ``since`` through ``number``."""
+
+    since: int
     number: int
     folder: str
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class VersionedTable:
-    """A folder of numbered writes: snapshots of the whole table, and sets of changed rows.
+    """A folder of numbered writes: a first one, and sets of changed rows.
 
     A write counts once Spark has marked it with ``_SUCCESS``, so a stopped one leaves the table as
     it was. Writing a version number again does nothing, which lets a stream replay a batch. With a
     ``key``, which must not be null, changed rows replace earlier ones; without one they are
     appended. There must be one writer at a time.
 
-    ``date_column`` names a date in the key. Only rows of the dates that are changed or looked up
-    then go through a join.
+    ``date_column`` names a date in the key. The table is then partitioned by its month, and only
+    the months that are changed or looked up are read for a join.
     """
 
     def __init__(
@@ -42,6 +49,7 @@ class VersionedTable:
         self.key = list(key)
         self._date_column = date_column
         self._schema: StructType | None = None
+        self._finished: dict[str, _Version] = {}
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -54,65 +62,103 @@ class VersionedTable:
         """Add rows, at most one for each key, as ``version`` or else as the next version.
 
         This costs as much as the changes, not the table. Once enough change sets have gathered,
-        they are folded into a snapshot to keep reads cheap.
+        the latest ones are folded into one to keep reads cheap.
         """
         versions = self._versions()
         latest = versions[-1].number if versions else -1
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        if self.key and len(versions) > MAX_CHANGE_SETS:
-            self._commit(self._overlay(self.read(), changes), version, _SNAPSHOT)
-        else:
-            self._commit(changes, version, _CHANGES if versions else _SNAPSHOT)
+        since = latest + 1
+        if len(versions) > MAX_CHANGE_SETS:
+            folded = self._worth_folding(versions)
+            since, changes = folded[0].since, self._overlay(self._merge(folded), changes)
+        self._commit(changes, since, version)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        versions = self._versions()
-        if not self.key or len(versions) <= 1:
-            return self._scan(versions).drop("_version")
-        snapshot, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        changes = self._latest(changes) if len(versions) > 2 else changes.drop("_version")
-        return self._overlay(snapshot.drop("_version"), changes)
+        return self._merge(self._versions())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        rows = self._scan(self._versions()).where(self._on_dates_of(keys))
-        return self._latest(rows.join(keys.select(self.key).distinct(), self.key, "left_semi"))
+        rows = self._scan(self._versions()).where(self._in_months_of(keys))
+        wanted = keys.select(self.key).distinct().hint("shuffle_hash")
+        return self._latest(rows.join(wanted, self.key, "left_semi"))
 
     def _versions(self) -> list[_Version]:
-        """The latest snapshot and the change sets after it."""
-        versions = []
-        for marker in files.matching_paths(self.spark, self.path, "_version=*/_write=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, write = (name.partition("=")[2] for name in folder.split("/")[-2:])
-            if write.startswith(_SNAPSHOT):
-                versions.clear()
-            versions.append(_Version(int(number), folder))
+        """The writes that count, oldest first. Those that were folded are not looked into."""
+        folders = files.matching_paths(self.spark, self.path, "_version=*")
+        versions, left = [], len(folders)
+        while left:
+            left -= 1
+            if version := self._finished_write(folders[left]):
+                versions.insert(0, version)
+                if version.since < version.number:
+                    left = bisect_left(folders, version.since, hi=left, key=_number)
         return versions
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/_version={version:010d}/_write={kind}-{uuid4().hex}")
-        if kind == _SNAPSHOT:
+    def _finished_write(self, folder: str) -> _Version | None:
+        if folder not in self._finished:
+            for marker in files.matching_paths(self.spark, folder, "_write=*/_SUCCESS"):
+                write = marker.removesuffix("/_SUCCESS")
+                self._finished[folder] = _Version(int(write.split("-")[-2]), _number(folder), write)
+        return self._finished.get(folder)
+
+    def _worth_folding(self, versions: list[_Version]) -> list[_Version]:
+        """The latest versions, back to one that outweighs all after it. A large table is thus
+        rewritten only when about as many bytes have changed."""
+        *sizes, gathered = (files.size(self.spark, version.folder) for version in versions)
+        gathered += sizes.pop()
+        while sizes and sizes[-1] <= gathered:
+            gathered += sizes.pop()
+        return versions[len(sizes) :]
+
+    def _commit(self, rows: DataFrame, since: int, version: int) -> None:
+        folder = f"{self.path}/_version={version:010d}/_write=since-{since}-{uuid4().hex}"
+        if self._date_column:
+            dated = rows.withColumn(_MONTH, month_number(self._date_column))
+            # Changes are spread over all tasks, each of which would write a file for every month.
+            dated = dated.hint("rebalance", _MONTH) if version else dated
+            # A partitioned write of no rows leaves no file to take the columns from.
+            if not since:
+                rows.limit(0).write.mode("append").parquet(f"{self.path}/columns")
+            dated.write.partitionBy(_MONTH).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        if not since:
             self._schema = rows.schema
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        """All rows of ``versions``, each with its ``_version``."""
+        """All rows of ``versions``, with the columns that their folders name."""
         if not versions:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if self._schema is None:
-            self._schema = self.spark.read.parquet(versions[0].folder).schema
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*(version.folder for version in versions)).drop("_write")
+            sample = f"{self.path}/columns" if self._date_column else versions[0].folder
+            self._schema = self.spark.read.parquet(sample).schema
+        schema = StructType([*self._schema]).add("_version", "long").add(_MONTH, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(version.folder for version in versions))
+
+    def _merge(self, versions: list[_Version]) -> DataFrame:
+        if not self.key or len(versions) <= 1:
+            return self._scan(versions).select(self._schema.names)
+        first, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        names, changed = self._schema.names, self._in_months_of(changes)
+        changes = self._latest(changes) if len(versions) > 2 else changes.select(names)
+        merged = self._overlay(first.where(changed).select(names), changes)
+        return first.where(~changed).select(names).union(merged)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         row = F.max_by(F.struct(*self._schema.names), "_version")
         return rows.groupBy(self.key).agg(row.alias("_row")).select("_row.*")
 
-    def _on_dates_of(self, keys: DataFrame) -> Column:
-        return date_among(self._date_column, keys) if self._date_column else F.lit(True)
+    def _in_months_of(self, keys: DataFrame) -> Column:
+        if not self._date_column:
+            return F.lit(True)
+        months = keys.select(month_number(self._date_column)).distinct().collect()
+        return F.col(_MONTH).isin([month for (month,) in months])
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        on_changed_date = self._on_dates_of(changes)
-        not_replaced = rows.where(on_changed_date).join(changes, self.key, "left_anti")
-        return rows.where(~on_changed_date).unionByName(not_replaced).unionByName(changes)
+        if self.key:
+            rows = rows.join(changes.select(self.key).hint("shuffle_hash"), self.key, "left_anti")
+        return changes.unionByName(rows).select(self._schema.names)

@@ -5,7 +5,8 @@ import logging
 import shutil
 import tempfile
 from collections.abc import Callable, Sequence
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,17 @@ class Workspace:
         self.spark = spark
         self.folder = folder or f"{shared_folder(spark)}/run-{uuid4().hex}"
 
+    @classmethod
+    def for_job(
+        cls, spark: SparkSession, folder: str | None, sources: Sequence[str], *arguments: object
+    ) -> Self:
+        """The workspace of a job that reads ``sources``. The job can be retried into the same
+        ``folder`` and keeps what it had finished, unless its sources or arguments have changed."""
+        workspace = cls(spark, folder)
+        if folder:
+            workspace.claim(*arguments, sources=sources)
+        return workspace
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -58,20 +70,22 @@ class Workspace:
         return read_parquet(self.spark, self.path(name))
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a new Parquet table and return a scan of it."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        log.info("stored %s", self.path(name))
-        stored = read_parquet(self.spark, self.path(name), schema=rows.schema)
+        """Write ``rows`` as a :meth:`stage` and return a scan of them."""
+        path = self.stage(name, rows.write.partitionBy(*partition_by).parquet)
+        stored = read_parquet(self.spark, path, schema=rows.schema)
         return stored.select(rows.columns) if partition_by else stored
 
     def table(self, name: str, key: Sequence[str] = (), date_column: str = "") -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key, date_column)
 
-    def claim(self, *arguments: object) -> None:
-        """Note what this run works from, and refuse to resume a run of anything else."""
+    def claim(self, *arguments: object, sources: Sequence[str] = ()) -> None:
+        """Note what this run works from, and refuse to resume a run of anything else. The files
+        below ``sources`` count by their names, sizes and times."""
         text = repr(arguments)
+        if sources:
+            text += f" on {files.fingerprint(self.spark, *sources)}"
         folder = self.stage("arguments", records(self.spark, [(text,)], "text string").write.text)
-        noted = files.first_line(self.spark, files.data_files(self.spark, folder)[0])
+        (noted,) = self.spark.read.text(folder).first()
         if noted != text:
             raise ValueError(f"{self.folder} holds a run of {noted}, not of {text}")
 
@@ -89,11 +103,7 @@ class Workspace:
             log.info("finished the stage %s", name)
         return self.path(name)
 
-    def stage_copy(self, source: str, write: Callable[[str], object]) -> str:
-        """A :meth:`stage` that copies ``source``, named so that no other source can pass for it."""
-        return self.stage(f"copy-{uuid5(NAMESPACE_URL, source).hex}", write)
-
     def stage_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A :meth:`stage` that is one Parquet table."""
+        """Like :meth:`store`, for rows whose very plan is costly to ``build``."""
         self.stage(name, lambda path: build().write.parquet(path))
         return self.read(name)

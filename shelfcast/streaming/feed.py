@@ -7,9 +7,9 @@ watermark. State grows with the keys seen; on a cluster, keep it in the RocksDB
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,45 +18,42 @@ from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = 2**30
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The stream of rows in the Parquet files that appear in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The stream of rows in the Parquet files that appear in ``folder``. A batch takes as many
+    files as fit ``batch_bytes``, and at least one."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def replay(
     path: str, schema: StructType, workspace: Workspace, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a feed of about ``batches`` batches, to backfill what follows the feed.
+    """A stored table as a feed of ``batches`` batches or more, to backfill what follows the feed.
 
-    A batch is made of whole files, so a table with too few of them is first copied into more.
+    The stream follows one folder of the workspace, whatever the table's layout. Each call delivers
+    the files there that the table has gained since the last, cut so that they make several batches.
     """
-    spark = workspace.spark
-
-    def split(folder: str) -> None:
-        table = spark.read.schema(schema).parquet(path)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-
-    enough_files = len(files.data_files(spark, path)) >= max(batches, 2)
-    folder = path if enough_files else workspace.stage_copy(path, split)
-    files_per_batch = math.ceil(len(files.data_files(spark, folder)) / batches)
-    return read_feed(spark, folder, schema, files_per_batch)
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregate collapses the
-    copies before the shuffle. The batch's time is recorded with its offsets, so a replay agrees.
-    """
-    batch_time = F.current_timestamp()
-    stamped = feed.withColumn("seen", batch_time)
-    seen = stamped.groupBy(feed.columns).agg(F.min("seen").alias("first_seen"))
-    return seen.where(F.col("first_seen") == batch_time).drop("first_seen")
+    spark, inbox = workspace.spark, workspace.path("feed")
+    new_files = files.listing(spark, path)
+    if files.matching_paths(spark, inbox, "*"):
+        delivered = spark.read.schema(new_files.schema).parquet(f"{inbox}/*/files")
+        new_files = new_files.join(delivered.hint("shuffle_hash"), new_files.columns, "left_anti")
+    paths = [file.path for file in new_files.collect()]
+
+    def deliver(folder: str) -> None:
+        rows = spark.read.schema(schema).parquet(*paths)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(f"{folder}/rows")
+        new_files.write.parquet(f"{folder}/files")
+
+    if paths:
+        workspace.stage(f"feed/{uuid4().hex}", deliver)
+    (size,) = files.listing(spark, f"{inbox}/*/rows").groupBy().sum("length").first()
+    return read_feed(spark, f"{inbox}/*/rows", schema, min(math.ceil(size / batches), BATCH_BYTES))
 
 
 @dataclass(frozen=True)

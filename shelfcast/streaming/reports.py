@@ -27,7 +27,7 @@ from shelfcast.operators.reports import (
 from shelfcast.operators.reshape import history_stretches, product_dimension
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.workspace import Workspace, checkpoint
-from shelfcast.streaming.feed import Follower, first_deliveries
+from shelfcast.streaming.feed import Follower
 from shelfcast.streaming.totals import accumulate, restate
 from shelfcast.timeline import Timeline
 
@@ -40,6 +40,10 @@ SHORT_FEATURES = (
 )
 
 
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    return feed.dropDuplicates(["report_id"])
+
+
 def _follow_valid(
     feed: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], object]
 ) -> Follower:
@@ -53,7 +57,7 @@ def _follow_valid(
             lambda: apply(reports.where(is_valid()), version),
         )
 
-    return Follower(first_deliveries(feed), sort_out, table)
+    return Follower(_first_deliveries(feed), sort_out, table)
 
 
 def current_demand(feed: DataFrame, workspace: Workspace) -> Follower:
@@ -79,6 +83,8 @@ def enriched_reports(
     """Every valid report once, with its series, calendar day and price."""
     table = workspace.table("enriched_reports")
     product = broadcast_if_small(checkpoint(product_dimension(sales)))
+    # In week order, a batch skips the row groups of all weeks but its own.
+    prices = Workspace(workspace.spark).store("prices", prices.orderBy("wm_yr_wk", *LISTING))
 
     def apply(reports: DataFrame, version: int) -> None:
         table.write(enrich_reports(reports, product, prices, calendar), version)
@@ -96,7 +102,7 @@ def report_delays(feed: DataFrame, workspace: Workspace) -> Follower:
         counts = (F.sum(name).alias(name) for name in ("reports", "invalid", "late"))
         return rows.groupBy(hour).agg(*counts, F.max("max_delay_days").alias("max_delay_days"))
 
-    figures = first_deliveries(feed).select(
+    figures = _first_deliveries(feed).select(
         "store_id",
         F.to_date("received_at").alias("received_date"),
         F.hour("received_at").alias("received_hour"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import TRIAL_KEY
 from shelfcast.models.trials import mean_score
 from shelfcast.sources.workspace import Workspace
-from shelfcast.streaming.feed import Follower, first_deliveries
+from shelfcast.streaming.feed import Follower
 from shelfcast.streaming.totals import accumulate
 
 
@@ -25,8 +25,8 @@ def _combine(statuses: DataFrame) -> DataFrame:
 def search_status(feed: DataFrame, workspace: Workspace) -> Follower:
     """Each search's trials so far, its failed ones, its latest result and its best."""
     table = workspace.table("search_status", ["search_id"])
-    trial, error = F.col("trial"), F.col("rmse")
-    single_trials = first_deliveries(feed.select(*TRIAL_KEY, (-mean_score()).alias("rmse"))).select(
+    trial, error = F.col("trial"), -mean_score()
+    single_trials = feed.dropDuplicates(list(TRIAL_KEY)).select(
         "search_id",
         F.lit(1).alias("trials"),
         error.isNull().cast("int").alias("failed"),

@@ -2,10 +2,13 @@ import os
 
 import pytest
 
+from shelfcast.plans.features import build_feature_table
+from shelfcast.plans.training import tune_model
 from shelfcast.session import build_session
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import Workspace
 from tests.odd_tables import odd_tables, write_tables
+from tests.sizes import TINY_SEARCH
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -21,14 +24,34 @@ def spark():
     return build_session("local[*]", config)
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_set("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def features_dir(spark, small_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("features"))
+    build_feature_table(spark, small_dir, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def search_dir(spark, small_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("search"))
+    tune_model(spark, small_dir, folder, search=TINY_SEARCH)
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,20 @@ def test_a_result_can_be_written_as_csv(spark, odd_dir, tmp_path):
     assert written.to_dict("records") == expected_rows("top_items", odd_dir).to_pylist()
 
 
+def test_job_arguments_are_typed_and_may_be_lists(spark, odd_dir, tmp_path):
+    def run(job: str, *arguments: str) -> pd.DataFrame:
+        given = [f"--arg={argument}" for argument in arguments]
+        cli.main(["run", job, "--data", odd_dir, "--result", f"{tmp_path}/{job}", *given])
+        return pd.read_parquet(tmp_path / job)
+
+    assert len(run("top_items", "count=2")) == 2
+    assert set(run("build_recent_panel", "first_day=1940").day) == {"d_1940", "d_1941"}
+    assert run("shortlist_trials", "max_rank=3").rank_test_score.max() == 3
+    ids = "apple_CA_2_validation", "Zest_TX_1_validation"
+    history = run("series_history", *(f"ids={name}" for name in (*ids, "unknown")))
+    assert history.id.value_counts().to_dict() == dict.fromkeys(ids, 365)
+
+
 def test_an_option_that_a_job_lacks_is_refused(odd_dir):
     with pytest.raises(SystemExit, match="top_items takes no settings"):
         cli.main(["run", "top_items", "--data", odd_dir, "--set", "num_leaves=4"])

@@ -12,6 +12,7 @@ from shelfcast.models import space
 from shelfcast.models.baselines import SMOOTHING_WEIGHTS
 from shelfcast.operators import series, summaries
 from shelfcast.plans import baselines, features, sales
+from shelfcast.plans.catalogue import jobs
 from tests.comparison import assert_same_rows, expected_rows
 
 
@@ -118,3 +119,10 @@ def test_candidates_follow_their_priors_independently(spark):
     assert np.abs(values.rank().corr() - np.eye(14)).max(axis=None) < 5 / math.sqrt(3000)
     alone = space.sample_candidates(searches.where("search_id = 7"))
     assert_same_rows(alone, drawn.where("search_id = 7"))
+
+
+def test_every_logged_search_gets_a_hundred_candidates(spark, odd_dir):
+    drawn = jobs()["sample_candidates"](spark, odd_dir).toPandas()
+    assert drawn.search_id.value_counts().to_dict() == dict.fromkeys([2, 3, 4, 5, 9], 100 * 14)
+    assert not drawn.duplicated(["search_id", "candidate", "setting"]).any()
+    assert set(drawn.candidate) == set(range(100))

@@ -1,6 +1,7 @@
 """Fitted models, scored on days that they have not seen."""
 
 import logging
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,17 +13,22 @@ import pytest
 from shelfcast import cli
 from shelfcast.columns import MODEL_FEATURES
 from shelfcast.models import per_store
-from shelfcast.models.boosting import DemandModel
-from shelfcast.models.settings import SMALL_MODEL
+from shelfcast.models.boosting import SETTINGS_COLUMN, DemandModel
+from shelfcast.models.search import rescore
+from shelfcast.models.settings import FULL_MODEL
+from shelfcast.models.training_data import TrainingData
 from shelfcast.plans import end_to_end, horizons, training
 from shelfcast.sources.csv_files import write_input_files
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.feature_store import FeatureStore
+from shelfcast.sources.records import records
+from shelfcast.sources.schemas import FOLD_SCORES, STEP_COLUMNS
+from shelfcast.sources.tables import INPUT_TABLES, Tables
+from shelfcast.sources.workspace import Workspace
 from shelfcast.timeline import Span, date_of
 from tests.comparison import assert_same_rows, expected_rows
 from tests.odd_tables import write_tables
-from tests.test_search import TINY_SEARCH
+from tests.sizes import SMALL_MODEL, TINY_MODEL, TINY_SEARCH
 
-TINY_MODEL = {**SMALL_MODEL, "n_estimators": 2, "num_leaves": 4}
 TRAINING, HOLDOUT = Span(1519, 1885), Span(1886, 1913)
 HORIZON, SECOND_HORIZON = Span(1914, 1941), Span(1942, 1969)
 
@@ -67,7 +73,8 @@ def with_changed_sales(data_dir: str, folder: Path, change) -> str:
 
 
 def test_the_model_beats_the_mean_without_seeing_the_holdout(spark, small_dir, workspace, tmp_path):
-    predictions = training.holdout_predictions(spark, small_dir, workspace.folder)
+    predict = partial(training.holdout_predictions, settings=SMALL_MODEL)
+    predictions = predict(spark, small_dir, workspace.folder)
     rows = predictions.toPandas()
     assert_covers(rows, "prediction", demand(small_dir, HOLDOUT).index, HOLDOUT)
     error = rmse(rows.prediction - rows.demand)
@@ -78,12 +85,13 @@ def test_the_model_beats_the_mean_without_seeing_the_holdout(spark, small_dir, w
         wide[HOLDOUT.labels] = 500
 
     changed = with_changed_sales(small_dir, tmp_path / "changed", change_holdout)
-    again = training.holdout_predictions(spark, changed)
+    again = predict(spark, changed)
     assert_same_rows(again.drop("demand"), predictions.drop("demand"))
 
 
 def test_out_of_fold_predictions_beat_each_folds_mean(spark, small_dir, workspace):
-    rows = training.cross_validate_model(spark, small_dir, workspace.folder).toPandas()
+    backtest = partial(training.cross_validate_model, settings=SMALL_MODEL)
+    rows = backtest(spark, small_dir, workspace.folder).toPandas()
     assert_covers(rows, "prediction", demand(small_dir, HOLDOUT).index, Span(1613, 1885))
     (recorded,) = workspace.read("fold_scores").collect()
     for fold in expected_rows("time_series_folds", small_dir).to_pylist():
@@ -94,8 +102,11 @@ def test_out_of_fold_predictions_beat_each_folds_mean(spark, small_dir, workspac
         assert recorded.rmse_by_fold[fold["fold"]] == pytest.approx(error)
 
 
-def test_the_boosting_curve_starts_at_the_mean_and_falls(spark, small_dir):
-    curve = training.boosting_curve(spark, small_dir).toPandas().set_index("trees")
+def test_the_boosting_curve_starts_at_the_mean_and_falls(spark, small_dir, features_dir):
+    options = {"settings": SMALL_MODEL, "features_dir": features_dir}
+    curve = training.boosting_curve(spark, small_dir, **options).toPandas().set_index("trees")
+    rows = training.holdout_predictions(spark, small_dir, **options).toPandas()
+    assert curve.holdout_rmse.iloc[-1] == pytest.approx(rmse(rows.prediction - rows.demand))
     assert list(curve.index) == list(range(SMALL_MODEL["n_estimators"] + 1))
     assert curve.train_rmse[0] == pytest.approx(np.nanstd(demand(small_dir, TRAINING)))
     assert curve.holdout_rmse[0] == pytest.approx(error_of_the_mean(small_dir))
@@ -147,14 +158,67 @@ def test_store_models_recover_planted_slopes(spark):
 
 
 def test_the_forecast_tracks_recent_demand(spark, small_dir, workspace):
-    rows = horizons.forecast_horizon(spark, small_dir, workspace.folder).toPandas()
+    forecast = horizons.forecast_horizon(spark, small_dir, workspace.folder, settings=SMALL_MODEL)
+    rows = forecast.toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "validation"), HORIZON)
     assert_tracks(rows.groupby("id").demand.mean(), demand(small_dir, HOLDOUT).mean(axis=1))
     assert DemandModel.load(spark, workspace.path("model")).settings == SMALL_MODEL
 
 
+def test_stored_features_give_the_forecast_whatever_the_placeholders(
+    spark, small_dir, features_dir, tmp_path
+):
+    tables = {name: pq.read_table(f"{small_dir}/{name}.parquet") for name in INPUT_TABLES}
+    template = tables["forecast_template"]
+    changed = template.to_pandas().assign(**dict.fromkeys(STEP_COLUMNS, 900))
+    tables["forecast_template"] = pa.Table.from_pandas(changed, template.schema, False)
+    forecast = partial(horizons.forecast_horizon, spark, settings=TINY_MODEL)
+    from_stored = forecast("no/tables/needed", features_dir=features_dir)
+    assert_same_rows(from_stored, forecast(write_tables(tables, tmp_path)))
+
+
+def test_a_vanishing_learning_rate_predicts_the_mean_and_loses(spark, small_dir, features_dir):
+    trials = [(0, 1, dict(FULL_MODEL, learning_rate=1e-7)), (1, 2, dict(FULL_MODEL))]
+    shortlist = records(spark, trials, f"trial bigint, rank_test_score int, {SETTINGS_COLUMN}")
+    with TrainingData.read(FeatureStore(Workspace(spark, features_dir))) as data:
+        idle, sensible = rescore(shortlist, data, TINY_SEARCH.ceiling).orderBy("trial").collect()
+    assert idle.rmse_val == pytest.approx(error_of_the_mean(small_dir), rel=1e-3)
+    assert sensible.chosen and sensible.rmse_val < 0.85 * idle.rmse_val
+
+
+def test_a_search_ignores_demand_after_its_training_days(spark, small_dir, search_dir, tmp_path):
+    def change_holdout(wide: pd.DataFrame) -> None:
+        wide[HOLDOUT.labels] = 500
+
+    changed = with_changed_sales(small_dir, tmp_path, change_holdout)
+    (first,) = training.tune_model(spark, changed, search=TINY_SEARCH._replace(trials=1)).collect()
+    logged = Workspace(spark, search_dir).table("trial_log").read().where("trial = 0").first()
+    assert [first[name] for name in FOLD_SCORES] == [logged[name] for name in FOLD_SCORES]
+
+
+def test_the_logged_search_is_rescored_and_its_winner_saved(
+    spark, small_dir, features_dir, search_dir, workspace, monkeypatch
+):
+    monkeypatch.delattr("shelfcast.models.search.fold_errors")
+    earlier = {"max_rank": 2, "search_dir": search_dir, "features_dir": features_dir}
+    selection = training.select_model(spark, "", workspace.folder, search=TINY_SEARCH, **earlier)
+    rows = sorted(selection.collect())
+    assert [row.trial for row in rows] == [0, 1, 2]
+    for row in rows:
+        assert (row.rmse_train is None) == (row.rmse_val is None) == (row.rank_test_score > 2)
+        assert row.baseline_rmse == pytest.approx(error_of_the_mean(small_dir))
+    errors = {row.trial: row.rmse_val for row in rows if row.rmse_val}
+    (chosen,) = (row for row in rows if row.chosen)
+    assert chosen.rmse_val == min(errors.values()) < chosen.baseline_rmse
+    saved = DemandModel.load(spark, workspace.path("model"))
+    assert saved.settings == TINY_SEARCH.ceiling.apply(chosen.params)
+
+    rescored = training.rescore_shortlist(spark, "", ceiling=TINY_SEARCH.ceiling, **earlier)
+    assert dict(rescored.select("trial", "rmse_val").collect()) == errors
+
+
 def test_the_second_horizon_tracks_recent_demand(spark, small_dir):
-    rows = horizons.forecast_second_horizon(spark, small_dir).toPandas()
+    rows = horizons.forecast_second_horizon(spark, small_dir, settings=SMALL_MODEL).toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "evaluation"), SECOND_HORIZON)
     assert_tracks(rows.groupby("id").demand.mean(), demand(small_dir, HOLDOUT).mean(axis=1))
 
@@ -168,7 +232,8 @@ def test_both_horizons_answer_every_odd_id(spark, odd_dir, workspace):
 
 
 def test_the_retrained_model_tracks_the_reported_days(spark, small_dir, workspace):
-    rows = horizons.retrain_on_new_days(spark, small_dir, workspace.folder).toPandas()
+    retrain = partial(horizons.retrain_on_new_days, settings=SMALL_MODEL)
+    rows = retrain(spark, small_dir, workspace.folder).toPandas()
     assert_covers(rows, "demand", template_ids(small_dir, "evaluation"), SECOND_HORIZON)
     reported = expected_rows("extend_sales_wide", small_dir).to_pandas().set_index("id")
     assert_tracks(rows.groupby("id").demand.mean(), reported[HORIZON.labels].mean(axis=1))
@@ -196,7 +261,7 @@ def test_a_stopped_run_resumes_to_the_same_submission(
     command = ["forecast", "--input", str(tmp_path), "--output", workspace.folder]
     command += "--trials 3 --random-trials 2 --max-trees 2 --max-leaves 4 --max-bins 100".split()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(end_to_end, "rescore", stop)
+        patch.setattr("shelfcast.models.selection.rescore", stop)
         cli.main(command)
     caplog.clear()
     with caplog.at_level(logging.INFO, "shelfcast"):
@@ -204,3 +269,7 @@ def test_a_stopped_run_resumes_to_the_same_submission(
     assert_same_rows(workspace.read("submission").drop("block"), whole)
     finished = [line.split()[-1] for line in caplog.messages if line.startswith("finished")]
     assert finished == ["shortlist", "model", "scored_horizon", "submission", "submission.csv"]
+    panel_rows = expected_rows("build_panel", small_dir).num_rows
+    assert workspace.read("panel/rows").count() == panel_rows
+    shapes = workspace.read("panel/shapes").collect()
+    assert shapes == [("reshaped", panel_rows, 9), ("joined", panel_rows, 18)]

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from shelfcast.operators import encoding, features, panel
+from shelfcast.models.training_data import TrainingData
+from shelfcast.operators import encoding, features, joins, panel
 from shelfcast.plans import forecasts, sales
-from shelfcast.sources.workspace import checkpoint
+from shelfcast.sources.feature_store import FeatureStore
+from shelfcast.sources.workspace import Workspace, checkpoint
 
 # HotSpot interprets any longer method, which makes a stage many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -57,6 +59,32 @@ def test_recent_features_read_only_a_year_further_back(explain, feature_table):
     assert days_read(explain(feature_table)) == list(range(1519 - 365, 1914))
 
 
+def test_labels_with_few_values_are_never_shuffle_keys(explain, feature_table):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", explain(feature_table))
+    assert keys and not re.search("cat_id|dept_id|state_id", "".join(keys))
+
+
+def test_stored_features_are_read_only_for_the_years_asked_for(spark, features_dir, explain):
+    data = TrainingData.read(FeatureStore(Workspace(spark, features_dir)))
+    (filters,) = re.findall(r"PartitionFilters: .*", explain(data.horizon, "formatted"))
+    assert re.search(r"year#\d+ >= 2016.*year#\d+ <= 2016", filters)
+
+
+@pytest.mark.parametrize(
+    ("rows", "value", "join"),
+    [
+        (10, "repeat('x', 10)", "BroadcastHashJoin"),
+        (10, "repeat('x', 1000)", "ShuffledHashJoin"),
+        (10, "sequence(1, 1000)", "ShuffledHashJoin"),
+        (1000, "string(raise_error(string(id)))", "ShuffledHashJoin"),
+    ],
+)
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, explain, monkeypatch, rows, value, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    lookup = joins.broadcast_if_small(spark.range(rows).selectExpr("id", f"{value} AS value"))
+    assert join in explain(spark.range(5).join(lookup, "id"))
+
+
 def test_price_features_read_no_sales(odd, explain):
     assert days_read(explain(panel.panel_prices(odd.inputs()))) == []
 

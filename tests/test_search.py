@@ -1,3 +1,4 @@
+import inspect
 import math
 from statistics import fmean, median, pstdev
 
@@ -9,13 +10,12 @@ from shelfcast.models.boosting import DemandModel
 from shelfcast.models.parzen import propose_trials
 from shelfcast.models.space import INTEGER, SEARCH_SPACE
 from shelfcast.plans import searches, training
+from shelfcast.plans.catalogue import jobs
 from shelfcast.sources.records import records
 from shelfcast.sources.schemas import FOLD_SCORES
 from tests.comparison import expected_rows
 from tests.odd_tables import random_settings
-
-TINY_CEILING = settings.Ceiling(trees=2, leaves=4, bins=100)
-TINY_SEARCH = search.Search(trials=3, random_trials=2, ceiling=TINY_CEILING)
+from tests.sizes import TINY_CEILING, TINY_SEARCH
 
 
 def assert_in_space(values: dict, space=SEARCH_SPACE) -> None:
@@ -47,11 +47,38 @@ def test_settings_become_learner_parameters():
 
 
 def test_adjustments_are_put_into_words():
-    asked = {"reg_alpha": 0.1, "n_estimators": 50, "num_leaves": 3}
+    asked = {"reg_alpha": 0.1, "n_estimators": 50, "num_leaves": 2, "learning_rate": 0.01}
     assert settings.adjustments(asked, TINY_CEILING) == [
         "reg_alpha is not supported",
         "n_estimators lowered from 50 to 2",
+        "learning_rate raised from 0.01 to 0.222179",
+    ]
+
+
+def test_a_ceiling_keeps_larger_trials_larger_and_each_as_far_along():
+    ceiling = settings.Ceiling(trees=20, leaves=16, bins=128)
+    small = {"n_estimators": 50, "num_leaves": 10, "max_bin": 100, "learning_rate": 0.002}
+    large = {"n_estimators": 500, "num_leaves": 100, "max_bin": 1000, "learning_rate": 0.002}
+    for asked, sizes in ((small, [7, 4, 26]), (large, [20, 16, 128])):
+        *used, rate = ceiling.apply(asked).values()
+        assert used == sizes
+        assert (1 - rate) ** sizes[0] == pytest.approx(0.998 ** asked["n_estimators"])
+        assert settings.NO_CEILING.apply(asked) == asked
+
+
+def test_jobs_default_to_production_size():
+    production = {
+        "settings": dict(settings.FULL_MODEL, n_estimators=500, num_leaves=100, max_bin=930),
+        "search": search.Search(100, 10, settings.NO_CEILING, 42),
+        "ceiling": settings.NO_CEILING,
+    }
+    defaults = [
+        (name, parameter.default)
+        for job in jobs().values()
+        for name, parameter in inspect.signature(job).parameters.items()
+        if name in production
     ]
+    assert len(defaults) == 12 and all(default == production[name] for name, default in defaults)
 
 
 def test_proposals_move_towards_a_planted_optimum(spark):
@@ -80,8 +107,10 @@ def test_every_search_gets_a_proposal_within_the_space(spark, odd_dir):
         assert_in_space(row.asDict())
 
 
-def test_a_stopped_search_resumes_to_the_same_trials(spark, small_dir, workspace, monkeypatch):
-    whole = sorted(training.tune_model(spark, small_dir, search=TINY_SEARCH).collect())
+def test_a_stopped_search_resumes_to_the_same_trials(
+    spark, small_dir, search_dir, workspace, monkeypatch
+):
+    whole = sorted(training.tune_model(spark, small_dir, search_dir, search=TINY_SEARCH).collect())
     assert [row.trial for row in whole] == [0, 1, 2]
     for row in whole:
         assert_in_space(row.params, settings.LEARNER_SPACE)

@@ -1,3 +1,5 @@
+import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +15,10 @@ def pairs(spark, **values):
     return records(spark, values.items(), "key string, value int")
 
 
+def versions_read(table) -> set[int]:
+    return {int(re.search(r"_version=(\d+)", file)[1]) for file in table.read().inputFiles()}
+
+
 def failing(rows):
     return rows.withColumn("value", F.raise_error("stopped").cast("int"))
 
@@ -51,13 +57,49 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, workspace):
     assert table.read().collect() == [("a", 4)]
 
 
-def test_change_sets_are_folded_into_a_snapshot(spark, workspace, monkeypatch):
+def test_change_sets_are_folded(spark, workspace, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
     table = workspace.table("table", ["key"])
     for value, key in enumerate("bcdef"):
         table.write(pairs(spark, a=value, **{key: value}))
     assert dict(table.read().collect()) == {"a": 4, "b": 0, "c": 1, "d": 2, "e": 3, "f": 4}
-    assert len(list(Path(table.path).glob("*/_write=snapshot-*"))) == 2
+    assert len(versions_read(table)) <= 3
+
+
+def test_live_versions_stay_few_and_a_large_table_is_not_rewritten(spark, workspace):
+    table = workspace.table("table")
+    table.create(spark.range(100, 50_000, numPartitions=1))
+    for value in range(50):
+        table.write(spark.range(value, value + 1, numPartitions=1))
+    reopened = workspace.table("table")
+    assert sorted(row.id for row in reopened.read().where("id < 100").collect()) == list(range(50))
+    assert len(versions_read(reopened)) <= versioned.MAX_CHANGE_SETS + 1
+    assert 0 in versions_read(reopened)
+
+
+def test_a_one_day_merge_opens_only_that_month(spark, workspace):
+    table = workspace.table("table", ["day"], date_column="day")
+    days = spark.range(366, numPartitions=1).selectExpr("DATE'2016-01-01' + int(id) AS day", "id")
+    table.create(days)
+    march = 5 * 12 + 2
+    # The other months' files are spoiled on purpose, so that opening one would fail.
+    for file in Path(table.path).glob("*/*/_month=*/*.parquet"):
+        if file.parent.name != f"_month={march}":
+            file.write_bytes(b"spoiled")
+    one_day = days.where("day = DATE'2016-03-05'")
+    table.write(table.lookup(one_day).withColumn("id", -F.col("id")))
+    assert [row.id for row in table.lookup(one_day).collect()] == [-64]
+
+
+def test_a_dated_table_can_start_empty_and_take_wild_dates(spark, workspace):
+    rows = [(date(year, 1, 1), year) for year in (1900, 2016, 9000, 9999)]
+    dated = records(spark, rows, "day date, value int")
+    workspace.table("table", ["day"], date_column="day").create(dated.limit(0))
+    table = workspace.table("table", ["day"], date_column="day")
+    assert table.read().collect() == table.lookup(dated).collect() == []
+    table.write(dated)
+    assert sorted(table.read().collect()) == rows
+    assert len(list(Path(table.path).glob("*/*/_month=*"))) == 3
 
 
 def test_a_stage_runs_until_it_has_finished_once(spark, workspace):
@@ -69,8 +111,7 @@ def test_a_stage_runs_until_it_has_finished_once(spark, workspace):
 
 def test_a_stored_table_is_never_overwritten(spark, workspace):
     workspace.store("table", pairs(spark, a=1))
-    with pytest.raises(Exception, match="already exists"):
-        workspace.store("table", pairs(spark, a=2))
+    assert workspace.store("table", pairs(spark, a=2)).collect() == [("a", 1)]
 
 
 def test_a_run_does_not_resume_one_with_other_arguments(workspace):

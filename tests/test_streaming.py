@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +11,7 @@ from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming import reports
 from shelfcast.streaming.feed import read_feed, replay
 from tests.comparison import assert_same_rows, expected_rows
+from tests.odd_tables import write_tables
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
@@ -32,18 +34,23 @@ def test_a_feed_delivered_again_changes_nothing(spark, odd, odd_dir, workspace):
     folder = workspace.path("incoming")
     for _ in range(2):
         odd.reports().write.mode("append").parquet(folder)
-        feed = read_feed(spark, folder, schemas.REPORTS, files_per_batch=1)
+        feed = read_feed(spark, folder, schemas.REPORTS, batch_bytes=1)
         current = reports.current_demand(feed, workspace).catch_up()
     assert_same_rows(current.drop("received_at"), expected_rows("stream_current_demand", odd_dir))
     quarantined = workspace.table("current_demand_quarantine").read()
     assert_same_rows(quarantined, odd.reports().where(~is_valid()).distinct())
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, odd, odd_dir, workspace, tmp_path):
-    odd.reports().repartition(6).write.parquet(str(tmp_path / "store_reports.parquet"))
-    totals = jobs()["stream_store_daily_units"](spark, str(tmp_path), workspace.folder)
-    assert_same_rows(totals, expected_rows("stream_store_daily_units", odd_dir))
-    assert not list(Path(workspace.folder).glob("copy-*"))
+def test_a_feed_that_gains_files_resumes_to_a_fresh_run(spark, odd_dir, workspace, tmp_path):
+    rows, source = pq.read_table(f"{odd_dir}/store_reports.parquet"), tmp_path / "growing"
+    (source / "store_reports.parquet").mkdir(parents=True)
+    third = len(rows) // 3 + 1
+    for start in range(0, len(rows), third):
+        pq.write_table(rows[start : start + third], source / f"store_reports.parquet/{start}")
+        current = jobs()["stream_current_demand"](spark, str(source), workspace.folder)
+        so_far = write_tables({"store_reports": rows[: start + third]}, tmp_path / "so_far")
+        assert_same_rows(current, expected_rows("stream_current_demand", so_far))
+    assert workspace.read("feed/*/rows").count() == len(rows)
 
 
 def test_totals_stay_right_while_their_tables_are_folded(odd, odd_dir, workspace, monkeypatch):
