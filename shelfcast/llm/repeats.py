@@ -33,6 +33,7 @@ from shelfcast.llm.frames import (
     KEY,
     KEY_COLUMNS,
     keyed,
+    lookup_by,
     row_function,
     spare_name,
     stored,
@@ -124,7 +125,7 @@ def _by_document(rows: DataFrame, gathered: Column) -> DataFrame:
 def _copies(digests: DataFrame) -> DataFrame:
     """The documents whose text another has too, with the ``earliest`` of these."""
     ends = F.min("doc").alias("earliest"), F.max("doc").alias("last")
-    groups = digests.groupBy("digest").agg(*ends).where("earliest < last").hint("shuffle_hash")
+    groups = lookup_by(digests, "digest", *ends).where("earliest < last")
     return digests.join(groups, "digest").select(*KEY, "earliest").distinct()
 
 
