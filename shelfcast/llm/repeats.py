@@ -98,7 +98,8 @@ def remove_repeats(
     if keep_first:
         cuts = cuts.where(F.col("doc") > F.col("earliest"))
     name = spare_name()
-    cuts = stored(_by_document(cuts, F.collect_list("windows").alias(name)))
+    # Gathering shrinks nothing, so it is not tried before the shuffle.
+    cuts = stored(cuts.repartition(*KEY).groupBy(KEY).agg(F.collect_list("windows").alias(name)))
     cut = row_function(
         partial(_cut, method=method),
         "n_units bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>, "
@@ -117,11 +118,6 @@ def _pack(first: Column, stop: Column) -> Column:
     return F.shiftleft(first.cast("bigint"), 32) + stop
 
 
-def _by_document(rows: DataFrame, gathered: Column) -> DataFrame:
-    # Gathering shrinks nothing, so it is not tried before the shuffle.
-    return rows.repartition(*KEY).groupBy(KEY).agg(gathered)
-
-
 def _copies(digests: DataFrame) -> DataFrame:
     """The documents whose text another has too, with the ``earliest`` of these."""
     ends = F.min("doc").alias("earliest"), F.max("doc").alias("last")
@@ -130,15 +126,32 @@ def _copies(digests: DataFrame) -> DataFrame:
 
 
 def _shared_stretches(texts: DataFrame, method: Method, buckets: int) -> DataFrame:
-    """Lists of each document's ``stretches`` whose anchor some other stretch has."""
+    """Each document's ``stretches`` whose anchor occurs again.
+
+    Stretches go to buckets by anchor, and the shared ones on to buckets by document. They travel in
+    bundles, one row of arrays for each sender and bucket.
+    """
+
+    def outward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_stretches(rows, method) for rows in arrays.rebatched([batch], "text")]
+            yield _bundle(*_route_by_anchor(pa.concat_batches(found)), buckets)
+
+    def homeward(bundles: pa.Table) -> pa.Table:
+        found = _unbundle(bundles)
+        met = pd.Index(found["anchor"].to_numpy()).duplicated(keep=False)
+        shared = found.filter(pc.or_(found["shared"], met))
+        return pa.table(_bundle(shared, _route_by_document(shared), buckets))
+
     fields = dict.fromkeys(KEY, "bigint") | _STRETCH | {"shared": "boolean"}
-    bundles = texts.mapInArrow(
-        partial(_bundle_stretches, method=method, buckets=buckets),
-        ", ".join(["bucket bigint", *(f"{name} array<{kind}>" for name, kind in fields.items())]),
-    )
+    bundle = "bucket bigint, " + ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
     stretch = ", ".join(f"{name} {kind}" for name, kind in _STRETCH.items())
-    return bundles.groupBy("bucket").applyInArrow(
-        _keep_shared, f"{KEY_COLUMNS}, stretches array<struct<{stretch}>>"
+    return (
+        texts.mapInArrow(outward, bundle)
+        .groupBy("bucket")
+        .applyInArrow(homeward, bundle)
+        .groupBy("bucket")
+        .applyInArrow(_gather, f"{KEY_COLUMNS}, stretches array<struct<{stretch}>>")
     )
 
 
@@ -167,37 +180,41 @@ def _stretches(rows: pa.RecordBatch, method: Method) -> pa.RecordBatch:
     )
 
 
-def _bundle_stretches(
-    batches: Iterator[pa.RecordBatch], method: Method, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """One row of arrays for each batch and bucket. Stretches that repeat an anchor of their own
-    batch are known to be shared, and go by their document, so as not to crowd a bucket."""
-    for batch in batches:
-        parts = arrays.chunks(batch["text"])
-        found = pa.concat_batches([_stretches(batch[rows], method) for rows in parts])
-        anchors = found["anchor"].to_numpy()
-        numbers, _ = pd.factorize(anchors)
-        is_first = arrays.changes(np.maximum.accumulate(numbers))
-        shared = pc.or_(found["shared"], np.bincount(numbers)[numbers] > 1)
-        found = found.drop_columns("shared").append_column("shared", shared)
-        route = np.where(is_first, anchors, found["doc"].to_numpy()).view(np.uint64)
-        bucket = (arrays.scramble(route) % buckets).view(np.int64)
-        order = arrays.sorted_order(bucket)
-        found, bounds = found.take(order), arrays.run_bounds(bucket[order])
-        bundled = {name: arrays.lists(found[name], bounds) for name in found.column_names}
-        yield pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **bundled})
-
-
-def _keep_shared(bundles: pa.Table) -> pa.Table:
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(bundles[name]).to_numpy()
-
-    shared = flat("shared") | pd.Index(flat("anchor")).duplicated(keep=False)
-    keys = {name: flat(name)[shared] for name in KEY}
-    bounds = arrays.run_bounds(*keys.values())
-    stretches = arrays.structs(**{name: flat(name)[shared] for name in _STRETCH})
-    documents = {name: key[bounds[:-1]] for name, key in keys.items()}
-    return pa.table({**documents, "stretches": arrays.lists(stretches, bounds)})
+def _route_by_document(found: pa.RecordBatch) -> np.ndarray:
+    return found["doc"].to_numpy() ^ found["content"].to_numpy()
+
+
+def _route_by_anchor(found: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Stretches that have an anchor in common within their batch are known to be shared. All but
+    the first of them go by their document, so that a frequent anchor crowds no bucket."""
+    anchors = found["anchor"].to_numpy()
+    numbers, _ = pd.factorize(anchors)
+    shared = pc.or_(found["shared"], np.bincount(numbers)[numbers] > 1)
+    is_first = arrays.changes(np.maximum.accumulate(numbers))
+    route = np.where(is_first, anchors, _route_by_document(found))
+    return found.drop_columns("shared").append_column("shared", shared), route
+
+
+def _bundle(found: pa.RecordBatch, route: np.ndarray, buckets: int) -> pa.RecordBatch:
+    bucket = (arrays.scramble(route.view(np.uint64)) % buckets).view(np.int64)
+    order = arrays.sorted_order(bucket)
+    found, bounds = found.take(order), arrays.run_bounds(bucket[order])
+    bundled = {name: arrays.lists(found[name], bounds) for name in found.column_names}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **bundled})
+
+
+def _unbundle(bundles: pa.Table) -> pa.RecordBatch:
+    names = bundles.drop_columns("bucket").column_names
+    return pa.record_batch({name: bundles[name].combine_chunks().flatten() for name in names})
+
+
+def _gather(bundles: pa.Table) -> pa.Table:
+    found = _unbundle(bundles)
+    keys = [pd.factorize(found[name].to_numpy())[0] for name in KEY]
+    found = found.take(arrays.sorted_order(*keys, found["start"].to_numpy()))
+    bounds = arrays.run_bounds(*(found[name].to_numpy() for name in KEY))
+    stretches = arrays.lists(found.select(list(_STRETCH)).to_struct_array(), bounds)
+    return pa.table(found.select(KEY).take(bounds[:-1]).append_column("stretches", stretches))
 
 
 def _fragments(
@@ -205,8 +222,7 @@ def _fragments(
 ) -> tuple[DataFrame, DataFrame]:
     """Every place of a fragment, and the distinct fragments, whose anchors each fit a shard."""
     schema = f"{KEY_COLUMNS}, start int, anchor bigint, fragment binary"
-    gathered = _by_document(stretches, F.flatten(F.collect_list("stretches")).alias("stretches"))
-    wanted = texts.join(gathered.hint("shuffle_hash"), KEY)
+    wanted = texts.join(stretches.hint("shuffle_hash"), KEY)
     places = stored(wanted.mapInArrow(partial(_excerpts, method=method), schema))
     fragments = stored(_distinct_fragments(places))
 
