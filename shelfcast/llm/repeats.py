@@ -43,10 +43,13 @@ from shelfcast.llm.frames import (
 from shelfcast.llm.texts import Units
 from shelfcast.operators.joins import broadcast_if_small
 
-# The text whose stretches meet in one task, and the fragments that do.
+# The text whose stretches make up a bucket, and the fragments that make up a shard. A shard of this
+# size is sorted within the processor's cache.
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
-SHARD_BYTES = 2**20
+SHARD_BYTES = 2**17
 
+# An anchor is crowded if its distinct fragments would fill this many shards.
+_CROWDED_SHARDS = 8
 _LONGEST_STRETCH = 256
 _ALL_WINDOWS = 2**31 - 1
 _STRETCH = {"anchor": "bigint", "start": "int", "count": "smallint"}
@@ -220,14 +223,14 @@ def _gather(bundles: pa.Table) -> pa.Table:
 def _fragments(
     texts: DataFrame, stretches: DataFrame, method: Method, shard_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every place of a fragment, and the distinct fragments, whose anchors each fit a shard."""
+    """Every place of a fragment, and the distinct fragments, none of whose anchors is crowded."""
     schema = f"{KEY_COLUMNS}, start int, anchor bigint, fragment binary"
     wanted = texts.join(stretches.hint("shuffle_hash"), KEY)
     places = stored(wanted.mapInArrow(partial(_excerpts, method=method), schema))
     fragments = stored(_distinct_fragments(places))
 
     load = fragments.groupBy("anchor").agg(F.sum(F.length("fragment")).alias("load"))
-    crowded = stored(load.where(F.col("load") > shard_bytes).select("anchor"))
+    crowded = stored(load.where(F.col("load") > _CROWDED_SHARDS * shard_bytes).select("anchor"))
     if crowded.isEmpty():
         return places, fragments
     crowded = broadcast_if_small(crowded)

@@ -105,12 +105,12 @@ def test_recompression_reaches_symbols_of_many_words():
     assert max(level.size.max(initial=0) for level in levels) > 100
 
 
-@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(50, True, 700), (7, False, 10**6)])
+@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(50, True, 80), (7, False, 10**6)])
 def test_repeated_bytes_match_a_full_listing(spark, window, keep_first, shard_bytes):
     check_bytes(spark, patchwork([*"abcd é\x00"], 120), window, keep_first, shard_bytes=shard_bytes)
 
 
-@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(35, False, 900), (6, True, 10**6)])
+@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(35, False, 110), (6, True, 10**6)])
 def test_repeated_passages_match_a_full_listing(spark, window, keep_first, shard_bytes):
     rows = patchwork(["a ", "a\n\t", "A ", "bé ", "unusually-long "], 120)
     check_words(spark, rows, window, keep_first, shard_bytes=shard_bytes)
