@@ -2,12 +2,13 @@
 
 import heapq
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,28 +167,40 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens. A null or empty text has no tokens.
     """
-    fields = "token_ids array<int>, token_offsets array<int>"
-    tokens = row_function(_Encoder(vocabulary), fields, arrays.LARGE_CHUNK_SIZE)
-    return with_fields(docs, tokens(valid_text()))
+    return with_fields(docs, _tokens(vocabulary))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a list of ids stands for. A null list or id gives none, and an id that the
     vocabulary lacks is an error."""
+    return row_function(partial(_decode, tokens=vocabulary.tokens), "binary")(token_ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each text's ``n_tokens``, its ``packed_ids`` as the little-endian unsigned 32-bit
+    integers of a token file, and the bytes ``decoded`` from them.
+
+    This equals :func:`encode` and then :func:`decode`, but both run in one Python worker.
+    """
     tokens = vocabulary.tokens
 
-    def join(rows: pa.Array) -> pa.Array:
-        data, token_bounds = arrays.flat_bytes(tokens.take(rows.flatten()))
-        return arrays.binaries(data, token_bounds[arrays.bounds_of(arrays.sizes(rows))])
+    def unfold(encoded: pa.Array) -> pa.Array:
+        ids, bounds = arrays.flat_values(encoded.field("token_ids"))
+        return arrays.structs(
+            n_tokens=np.diff(bounds),
+            packed_ids=arrays.binaries(ids.astype("<u4").view(np.uint8), 4 * bounds),
+            decoded=_decode(encoded.field("token_ids"), tokens),
+        )
 
-    return row_function(join, "binary")(token_ids)
+    fields = "n_tokens bigint, packed_ids binary, decoded binary"
+    return with_fields(docs, F.arrow_udf(unfold, fields)(_tokens(vocabulary)))
 
 
-def packed(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout of a token file."""
+def _tokens(vocabulary: Vocabulary) -> Column:
+    fields = "token_ids array<int>, token_offsets array<int>"
+    return row_function(_Encoder(vocabulary), fields, arrays.LARGE_CHUNK_SIZE)(valid_text())
 
-    def pack(rows: pa.Array) -> pa.Array:
-        ids, bounds = arrays.flat_values(rows)
-        return arrays.binaries(ids.astype("<u4").view(np.uint8), 4 * bounds)
 
-    return row_function(pack, "binary")(token_ids)
+def _decode(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    pieces = tokens.take(token_ids.flatten()).fill_null(b"")
+    return pc.binary_join(arrays.lists(pieces, arrays.bounds_of(arrays.sizes(token_ids))), b"")

@@ -123,12 +123,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document and decode its ids again, and give the digests of both."""
-    vocabulary = read_vocabulary(spark, tokenizer_dir)
-    return bpe.encode(_read(spark, data_dir), vocabulary).select(
+    return bpe.round_trip(_read(spark, data_dir), read_vocabulary(spark, tokenizer_dir)).select(
         "doc_id",
-        _count("token_ids").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
