@@ -149,8 +149,10 @@ def _shared_stretches(texts: DataFrame, method: Method, buckets: int) -> DataFra
     fields = dict.fromkeys(KEY, "bigint") | _STRETCH | {"shared": "boolean"}
     bundle = "bucket bigint, " + ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
     stretch = ", ".join(f"{name} {kind}" for name, kind in _STRETCH.items())
+    # A stretch's route depends on its batch, so a retried task has to cut the same batches.
     return (
-        texts.mapInArrow(outward, bundle)
+        texts.sortWithinPartitions(KEY)
+        .mapInArrow(outward, bundle)
         .groupBy("bucket")
         .applyInArrow(homeward, bundle)
         .groupBy("bucket")
