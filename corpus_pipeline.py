@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept. All but the last return documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages on the ``documents`` of a data folder, storing each one's rows as Parquet."""
-    workspace = Workspace(spark, output_dir)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Run all stages on the ``documents`` of a data folder, storing each one's rows as Parquet.
+
+    Given the same ``output_dir`` again, a stopped run goes on after its last finished stage.
+    """
+    source = f"{sf_dir}/documents.parquet"
+    workspace = Workspace.for_job(spark, output_dir, [source], "corpus")
+    docs = spark.read.parquet(source)
     for name, stage in STAGES:
-        docs = workspace.store(name, stage(spark, docs, sf_dir))
+        docs = workspace.stage_table(name, partial(stage, spark, docs, sf_dir))
     return docs

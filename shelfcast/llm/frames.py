@@ -82,9 +82,9 @@ def _unpacked(rows: DataFrame, name: str, *skipped: str) -> DataFrame:
 
 
 def listed_once(docs: DataFrame) -> DataFrame:
-    """One row for each document. Of rows that differ in other columns, the least stays."""
-    least = keyed(docs, F.struct("*").alias("row")).groupBy(KEY).agg(F.min("row").alias("row"))
-    return least.select("row.*")
+    """One row for each document. Of rows that differ in other columns, the least as text stays."""
+    least = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    return keyed(docs, F.struct("*").alias("row")).groupBy(KEY).agg(least).select("row.*")
 
 
 def lookup_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

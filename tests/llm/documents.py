@@ -38,7 +38,7 @@ def prose(seed: int, words: int) -> str:
 
 def document(doc_id: int | None, text: str | None, **others) -> dict:
     length = None if text is None else len(text)
-    return {"doc_id": doc_id, "text": text, "lang": "en", "source": "web", "n_chars": length} | others
+    return dict(zip(SCHEMA.names, (doc_id, text, "en", "web", length))) | others
 
 
 def numbered(texts: Iterable[str | None]) -> list[dict]:
@@ -73,7 +73,7 @@ def odd_documents() -> list[dict]:
 def table(spark: SparkSession, rows: list[dict], clashing: bool = True) -> DataFrame:
     """``rows`` over several partitions, beside columns whose names could get in the way."""
     docs = spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMA)).repartition(3)
-    extra = dict.fromkeys([*CLASHING, "a.b"], F.lit("extra"))
+    extra = dict.fromkeys([*CLASHING, "a.b"], F.lit("extra")) | {"tags": F.expr("map(1, 2)")}
     return docs.withColumns(extra) if clashing else docs
 
 

@@ -10,7 +10,7 @@ from tests.llm.documents import document, odd_documents, prose, table, words_of
 DOCUMENT_STAGES = corpus_pipeline.STAGES[:-1]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     long_text = prose(20, 3000)
     rows = [document(i, prose(100 + i, 200), source="big") for i in range(30)]
     rows += [
@@ -34,8 +34,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(mixed) <= set(masked) and mixed.count(masked[30]) == 3
     sizes = [sum(len(words_of(row.text)) for row in stage) for stage in (masked, mixed)]
     assert sizes[1] == pytest.approx(sizes[0], abs=1500)
-    decoded = tokens.select("doc_id", bpe.decode("token_ids", read_vocabulary(spark)).cast("string"))
-    assert sorted(decoded.collect()) == [(row.doc_id, row.text) for row in mixed]
+    decoded = tokens.select("doc_id", bpe.decode("token_ids", read_vocabulary(spark)))
+    assert sorted(decoded.collect()) == [(row.doc_id, row.text.encode()) for row in mixed]
+
+    def fail(*_):
+        pytest.fail("a finished stage ran again")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, fail) for n, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run").count() == len(mixed)
 
 
 @pytest.mark.parametrize(("name", "stage"), DOCUMENT_STAGES)
