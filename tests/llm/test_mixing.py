@@ -76,6 +76,7 @@ def test_an_empty_table_gives_an_empty_plan(spark):
 
 def test_the_job_meets_each_target(spark, small_dir, corpus):
     rows = source_mix(spark, small_dir).collect()
-    assert {r.doc_id: r.size for r in rows} == {d["doc_id"]: len(words_of(d["text"])) for d in corpus}
+    sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in corpus}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert all(row.taken == row.size * row.copies for row in rows)
     check_plan(rows)

@@ -34,10 +34,11 @@ HARMLESS = [
 ]
 
 
-def passes_luhn(digits: str) -> bool:
+def is_card_number(digits: str) -> bool:
     doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
     values = [int(digit) for digit in reversed(digits)]
-    return (sum(values[::2]) + sum(doubled[value] for value in values[1::2])) % 10 == 0
+    checksum = sum(values[::2]) + sum(doubled[value] for value in values[1::2])
+    return 13 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -47,7 +48,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda _: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     return [
@@ -64,7 +65,8 @@ def scanned(spark, texts):
 
 def test_undisguised_spans_are_those_of_the_plain_patterns(spark):
     generator = random.Random(0)
-    parts = [*"@@..--  ++()_aé012", "a.b", "255", "256", "1.2.3", "4111 1111 1111 1111", "555 0100", " one "]
+    parts = [*"@@..--  ++()_aé012", "a.b", "255", "256", "1.2.3", "555 0100", " one "]
+    parts.append("4111 1111 1111 1111")
     texts = ["".join(generator.choices(parts, k=40)) for _ in range(3000)]
     kinds = set()
     for text, row in zip(texts, scanned(spark, texts), strict=True):
@@ -82,7 +84,8 @@ def test_disguised_spans_map_back_to_the_source_characters(spark):
 
 
 def test_prose_is_left_alone(spark):
-    assert [(row.pii, row.masked) for row in scanned(spark, HARMLESS)] == [([], t) for t in HARMLESS]
+    rows = scanned(spark, HARMLESS)
+    assert [(row.pii, row.masked) for row in rows] == [([], text) for text in HARMLESS]
 
 
 def test_overlapping_spans_share_a_tag(spark):

@@ -41,7 +41,7 @@ def base_measurements(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     phrases = list(zip(words, words[1:], words[2:]))
     seen = Counter(phrases)
-    repeated = {i + step for i, phrase in enumerate(phrases) if seen[phrase] > 1 for step in range(3)}
+    repeated = {i + k for i, phrase in enumerate(phrases) if seen[phrase] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -56,8 +56,9 @@ def test_measurements_match_a_count_by_hand(spark):
 
 
 def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark):
-    ledger = rule_ledger(table(spark, numbered([*map(SPOILED.get, RULES), CLEAN]))).orderBy("doc_id")
-    assert [row.failed_rules for row in ledger.collect()] == [*(1 << b for b in range(len(RULES))), 0]
+    docs = table(spark, numbered([*map(SPOILED.get, RULES), CLEAN]))
+    ledger, bits = rule_ledger(docs).orderBy("doc_id"), [1 << bit for bit in range(len(RULES))]
+    assert [row.failed_rules for row in ledger.collect()] == [*bits, 0]
     for policy in (BASE_POLICY, CURRENT_POLICY):
         verdicts = apply_policy(ledger, policy).select("kept", "policy_version").collect()
         assert verdicts == [(rule not in policy.rules, policy.version) for rule in (*RULES, None)]
@@ -87,7 +88,10 @@ def test_the_jobs_agree_with_counts_by_hand(spark, small_dir, corpus):
         assert row.base_failed == (base[0] < 50 or 2 * base[4] > base[0])
         assert not (row.base_failed and row.kept)
 
-    failures = [{r for bit, r in enumerate(RULES) if row.failed_rules >> bit & 1} for row in found.values()]
+    failures = [
+        {rule for bit, rule in enumerate(RULES) if row.failed_rules >> bit & 1}
+        for row in found.values()
+    ]
     enforced = set(CURRENT_POLICY.rules)
     ablations = quality_rule_ablations(spark, small_dir).collect()
     assert {row.rule for row in ablations} == RULES.keys()

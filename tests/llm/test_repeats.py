@@ -41,7 +41,7 @@ def removal_marks(rows: list[dict], units_of, window: int, keep_first: bool) ->
 
 
 def spans_of(marks: list[bool]) -> list[tuple[int, int]]:
-    runs = [[position for position, _ in run] for gone, run in groupby(enumerate(marks), lambda m: m[1]) if gone]
+    runs = [list(run) for gone, run in groupby(range(len(marks)), marks.__getitem__) if gone]
     return [(run[0], run[-1] + 1) for run in runs]
 
 
@@ -55,7 +55,8 @@ def check_bytes(spark, rows: list[dict], window: int, keep_first: bool, **option
     assert Counter(row[:2] for row in found) == Counter((r["doc_id"], r["text"]) for r in rows)
     for row in found:
         marks = expected[row.doc_id, row.text]
-        assert (row.n_units, row.n_removed, row.removed) == (len(marks), sum(marks), spans_of(marks))
+        assert (row.n_units, row.n_removed) == (len(marks), sum(marks))
+        assert row.removed == spans_of(marks)
         assert row.kept_bytes == bytes(kept_units(as_bytes(row.text), marks))
 
 
@@ -65,7 +66,8 @@ def check_words(spark, rows: list[dict], window: int, keep_first: bool, **option
     assert Counter(row[:2] for row in found) == Counter((r["doc_id"], r["text"]) for r in rows)
     for row in found:
         marks = expected[row.doc_id, row.text]
-        assert (row.n_units, row.n_removed, row.removed) == (len(marks), sum(marks), spans_of(marks))
+        assert (row.n_units, row.n_removed) == (len(marks), sum(marks))
+        assert row.removed == spans_of(marks)
         assert row.kept_text == " ".join(kept_units(as_words(row.text), marks))
 
 
@@ -105,12 +107,17 @@ def test_recompression_reaches_symbols_of_many_words():
     assert max(level.size.max(initial=0) for level in levels) > 100
 
 
-@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(50, True, 80), (7, False, 10**6)])
+# Tiny shards make many anchors crowded.
+@pytest.mark.parametrize(
+    ("window", "keep_first", "shard_bytes"), [(50, True, 80), (7, False, 10**6)]
+)
 def test_repeated_bytes_match_a_full_listing(spark, window, keep_first, shard_bytes):
     check_bytes(spark, patchwork([*"abcd é\x00"], 120), window, keep_first, shard_bytes=shard_bytes)
 
 
-@pytest.mark.parametrize(("window", "keep_first", "shard_bytes"), [(35, False, 110), (6, True, 10**6)])
+@pytest.mark.parametrize(
+    ("window", "keep_first", "shard_bytes"), [(35, False, 110), (6, True, 10**6)]
+)
 def test_repeated_passages_match_a_full_listing(spark, window, keep_first, shard_bytes):
     rows = patchwork(["a ", "a\n\t", "A ", "bé ", "unusually-long "], 120)
     check_words(spark, rows, window, keep_first, shard_bytes=shard_bytes)

@@ -30,7 +30,8 @@ def expected_groups(rows: list[dict]) -> list[tuple]:
     rows = sorted(rows, key=lambda row: id_order(row["doc_id"]))
     values = [fingerprint_of(row["text"]) for row in rows]
     roots = smallest_reachable(len(rows), close_pairs(values, 3))
-    return [(row["doc_id"], value, rows[root]["doc_id"]) for row, value, root in zip(rows, values, roots)]
+    ids = [row["doc_id"] for row in rows]
+    return [(doc_id, value, ids[root]) for doc_id, value, root in zip(ids, values, roots)]
 
 
 def clustered_fingerprints(count: int) -> list[int]:
@@ -52,7 +53,8 @@ def test_the_index_finds_each_near_pair_of_a_cell_once(distance):
     values = clustered_fingerprints(700) + [0, 0, 0]
     batches = near_pairs(np.array(values, np.uint64), np.arange(len(values)) % 2, distance)
     found = [tuple(sorted(pair)) for batch in batches for pair in zip(*batch)]
-    assert sorted(found) == sorted((i, j) for i, j in close_pairs(values, distance) if i % 2 == j % 2)
+    expected = [(i, j) for i, j in close_pairs(values, distance) if i % 2 == j % 2]
+    assert sorted(found) == sorted(expected)
 
 
 def test_dividing_crowded_cells_loses_no_link(spark):
@@ -71,7 +73,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     rows += [document(22, f"{long_text} more"), document(23, "ONE"), document(24, "a b c d")]
     docs, expected = table(spark, rows), expected_groups(rows)
     found = near_duplicate_groups(docs).collect()
-    assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == Counter(expected)
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert Counter(unsigned) == Counter(expected)
     assert {row.doc_id: row.component_id for row in found}[22] == 20
 
     kept = drop_near_duplicates(docs)
