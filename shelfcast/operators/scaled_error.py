@@ -1,6 +1,6 @@
 """Forecast errors scaled by each group's past day-to-day change and weighted by its revenue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HIERARCHY, RUN, SERIES
@@ -49,8 +49,9 @@ def weighted_scaled_error(
     )
 
 
-def _each_origin(origins: list[int]) -> Column:
-    return F.explode(constant_array(origins, "int")).alias("origin_day")
+def _eves(history: Span) -> range:
+    """The day before each block."""
+    return range(history.first - 1, history.last, BLOCK_DAYS)
 
 
 def _group_blocks(sales: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _group_blocks(sales: DataFrame) -> DataFrame:
     ``day_0`` repeats the last day of the block before, so a block holds all of its own changes.
     """
     history = Timeline.of(sales).history
-    eves = constant_array(range(history.first - 1, history.last, BLOCK_DAYS), "int")
+    eves = constant_array(_eves(history), "int")
     offsets = range(BLOCK_DAYS + 1)
     blocks = (
         pack_history(sales, SERIES)
@@ -74,24 +75,43 @@ def _group_blocks(sales: DataFrame) -> DataFrame:
 
 
 def _group_scales(sales: DataFrame, origins: list[int]) -> DataFrame:
-    """Each group's mean squared daily change from its first non-zero day through each origin."""
-    offsets = range(1, BLOCK_DAYS + 1)
-    squares = (f"if(known >= {k}, pow(day_{k} - day_{k - 1}, 2), 0)" for k in offsets)
-    days = array_of(f"day_{k}" for k in offsets)
-    last_day = F.least("origin_day", F.lit(Timeline.of(sales).history.last))
+    """Each group's mean squared daily change from its first non-zero day through each origin.
+
+    A block carries the totals of those before it, so an origin meets only the block that it is in.
+    """
+    history, offsets = Timeline.of(sales).history, range(1, BLOCK_DAYS + 1)
+    origins_by_block = [
+        [day for day in origins if eve < min(day, history.last) <= eve + BLOCK_DAYS]
+        for eve in _eves(history)
+    ]
+    block = ((F.col("eve") + 1 - history.first) / BLOCK_DAYS).cast("int")
+    so_far = Window.partitionBy(*GROUP).orderBy("eve")
+    squares = F.expr(" + ".join(f"pow(day_{k} - day_{k - 1}, 2)" for k in offsets))
+    steps = F.zip_with("days", F.array_prepend("days", F.col("day_0")), lambda day, eve: day - eve)
+    known_squares = F.aggregate(
+        F.slice(steps, 1, "known"), F.lit(0.0), lambda summed, step: summed + F.pow(step, 2)
+    )
+    carried = {
+        "earlier": F.sum("squares").over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
+        "opening": F.min_by("opening", "start").over(so_far),
+        "start": F.min("start").over(so_far),
+    }
+    last_day = F.least("origin_day", F.lit(history.last))
     # The sum runs over all days, so the one step from 0 to the first sale is taken out again.
-    squared_changes = F.sum("squares") - F.pow(F.min_by("opening", "start"), 2)
-    changes = last_day - F.min("start")
+    squared_changes = F.zeroifnull("earlier") + known_squares - F.pow("opening", 2)
+    changes = last_day - F.col("start")
     return (
         _group_blocks(sales)
-        .withColumn("days", days)
+        # Shuffling first keeps the sums below out of the aggregate's method, which is long already.
+        .repartition(*GROUP)
+        .withColumn("days", array_of(f"day_{k}" for k in offsets))
         .withColumn("opening", F.get(F.array_remove("days", 0), 0))
         .withColumn("start", F.col("eve") + F.array_position("days", F.col("opening")))
-        .select("*", _each_origin(origins))
+        .withColumn("squares", squares)
+        .withColumns(carried)
+        .withColumn("origin_day", F.explode(constant_array(origins_by_block, "array<int>")[block]))
         .withColumn("known", last_day - F.col("eve"))
-        .withColumn("squares", F.expr(" + ".join(squares)))
-        .groupBy(*GROUP, "origin_day")
-        .agg(F.when(changes > 0, squared_changes / changes).alias("scale"))
+        .select(*GROUP, "origin_day", F.when(changes > 0, squared_changes / changes).alias("scale"))
     )
 
 
@@ -110,7 +130,7 @@ def _group_revenues(
     days = F.sequence(F.col("origin_day") - (WEIGHT_DAYS - 1), "origin_day")
     series = (
         priced_history(sales, prices, weeks, HIERARCHY)
-        .select("*", _each_origin(origins))
+        .withColumn("origin_day", F.explode(constant_array(origins, "int")))
         .withColumn("revenue", F.aggregate(days, F.lit(0.0), add_day))
     )
     return by_every_level(series, ["origin_day"], total("revenue").alias("revenue"))
