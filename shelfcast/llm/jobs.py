@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, kneser_ney, language, mixing, pii, quality_rules
 from shelfcast.llm.embedding_dedup import near_duplicate_vectors
+from shelfcast.llm.frames import stored
 from shelfcast.llm.recompression import remove_repeated_passages
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.suffix_array import remove_repeated_bytes
@@ -131,9 +132,14 @@ def token_round_trip(
     )
 
 
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _read(spark, data_dir).select("doc_id", "text")
+    return stored(quality_rules.rule_ledger(docs).drop("text"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and give the verdicts of the base policy and of the current one."""
-    ledger = quality_rules.apply_policy(quality_rules.rule_ledger(_read(spark, data_dir)))
+    ledger = quality_rules.apply_policy(_stored_ledger(spark, data_dir))
     base = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     base_failed = quality_rules.BASE_POLICY.rejects().alias("base_failed")
     return ledger.select("doc_id", *base, base_failed, "kept", "failed_rules", "policy_version")
@@ -141,4 +147,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many documents and words each quality rule costs under the current policy."""
-    return quality_rules.rule_ablations(quality_rules.rule_ledger(_read(spark, data_dir)))
+    return quality_rules.rule_ablations(_stored_ledger(spark, data_dir))
