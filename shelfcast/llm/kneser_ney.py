@@ -46,8 +46,9 @@ VOCABULARY_SIZE = 2**16
 MIN_TRIGRAM_COUNT = 2
 KEPT_QUANTILE = 0.9
 
-# What one scoring task holds: the n-grams of a shard, and trigrams from this much text.
-SHARD_ENTRIES = 1_000_000
+# The most training documents fill each shard with about a million n-grams. One scoring task holds a
+# shard, and as many trigrams to look up as this much text has.
+SHARDS = 16
 TEXT_BYTES_PER_TASK = 12 * 2**20
 SCORING_PASSES = 4
 
@@ -88,14 +89,14 @@ def train_trigram_model(
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     vocabulary_size: int = VOCABULARY_SIZE,
     min_trigram_count: int = MIN_TRIGRAM_COUNT,
-    shard_entries: int = SHARD_ENTRIES,
+    shard_count: int = SHARDS,
 ) -> TrigramModel:
     """Train on the ``text`` of all rows, or beyond ``max_documents`` on a sample of that size.
 
     Words are the lower-cased runs between white space, and the most frequent ones make up the
     vocabulary. A trigram seen fewer than ``min_trigram_count`` times gives its whole count to the
     lower orders, which keeps the model from knowing its own training text by heart. Without any
-    text, all words are equally likely.
+    text, all words are equally likely. Raise ``shard_count`` in step with ``max_documents``.
     """
     if (vocabulary_size + _FIRST_WORD) ** 3 >= 2**63:
         raise ValueError("three ids of so large a vocabulary do not fit into 64 bits")
@@ -122,7 +123,6 @@ def train_trigram_model(
     log_left = F.zeroifnull(F.log(F.try_divide("freed", "total")))
     opening = pairs.where(F.col("pair") == _BOUNDARY * (base + 1)).agg(F.sum(log_left)).first()[0]
     kept = trigrams.where(count >= min_trigram_count)
-    shard_count = max(1, math.ceil((kept.count() + pairs.count()) / shard_entries))
     contexts = pairs.where(F.col("total") >= min_trigram_count)
     contexts = contexts.select(F.col("pair").alias("context"), "freed")
     kept = kept.hint("shuffle_hash").join(contexts, "context")

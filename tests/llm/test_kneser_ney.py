@@ -77,9 +77,9 @@ def test_sharded_scores_equal_the_definition(spark, vocabulary_size, min_trigram
     assert sum(textbook.probability(("w1", "w2", word)) for word in everything) == pytest.approx(1)
 
     model = train_trigram_model(
-        table(spark, numbered(training)), 1000, vocabulary_size, min_trigram_count, shard_entries=500
+        table(spark, numbered(training)), 1000, vocabulary_size, min_trigram_count, shard_count=5
     )
-    assert model.shard_count > 1
+    assert model.shards.count() == 5
     texts = [*zipf_texts(1, 60), *training[:20], "never seen before"]
     docs = table(spark, numbered(texts))
     scores = perplexities(docs, model, passes=2, text_bytes_per_task=300)
