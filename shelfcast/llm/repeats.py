@@ -50,6 +50,7 @@ SHARD_BYTES = 2**17
 
 # An anchor is crowded if its distinct fragments would fill this many shards.
 _CROWDED_SHARDS = 8
+
 _LONGEST_STRETCH = 256
 _ALL_WINDOWS = 2**31 - 1
 _STRETCH = {"anchor": "bigint", "start": "int", "count": "smallint"}
@@ -91,7 +92,7 @@ def remove_repeats(
     places, fragments = _fragments(texts, stretches, method, shard_bytes)
     verdicts = stored(_judge(fragments, method, shard_bytes))
 
-    judged = places.withColumn("name", F.xxhash64("fragment")).join(
+    judged = places.withColumn("name", _fragment_name()).join(
         verdicts.hint("shuffle_hash"), ["anchor", "name"]
     )
     windows = _pack(F.col("start") + F.col("first"), F.col("start") + F.col("stop"))
@@ -121,6 +122,11 @@ def _pack(first: Column, stop: Column) -> Column:
     return F.shiftleft(first.cast("bigint"), 32) + stop
 
 
+def _fragment_name() -> Column:
+    """Tells the fragments of one anchor apart, also where that anchor is their plain hash."""
+    return F.xxhash64("anchor", "fragment")
+
+
 def _copies(digests: DataFrame) -> DataFrame:
     """The documents whose text another has too, with the ``earliest`` of these."""
     ends = F.min("doc").alias("earliest"), F.max("doc").alias("last")
@@ -292,7 +298,7 @@ def _judge(fragments: DataFrame, method: Method, shard_bytes: int) -> DataFrame:
         return pa.table({**names, "first": first, "stop": stop, "earliest": earliest[opening]})
 
     shards = _parts(fragments, F.length("fragment"), shard_bytes)
-    dealt = {"name": F.xxhash64("fragment"), "shard": F.pmod(F.xxhash64("anchor"), F.lit(shards))}
+    dealt = {"name": _fragment_name(), "shard": F.pmod(F.xxhash64("anchor"), F.lit(shards))}
     verdict = "anchor bigint, name bigint, first bigint, stop bigint, earliest bigint"
     return fragments.withColumns(dealt).groupBy("shard").applyInArrow(judge_shard, verdict)
 
