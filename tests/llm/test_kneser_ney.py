@@ -30,13 +30,18 @@ class TextbookModel:
             discounts = self.discounts(Counter(counts.values()))
             for gram, count in counts.items():
                 pruned = len(gram) == 3 and count < min_trigram_count
-                self.after[gram[:-1]][gram[-1]] = count, count if pruned else discounts[min(count, 3)]
+                discount = count if pruned else discounts[min(count, 3)]
+                self.after[gram[:-1]][gram[-1]] = count, discount
 
     @staticmethod
     def discounts(n: Counter) -> dict[int, float]:
         if all(n[k] for k in (1, 2, 3, 4)):
             y = n[1] / (n[1] + 2 * n[2])
-            found = {1: 1 - 2 * y * n[2] / n[1], 2: 2 - 3 * y * n[3] / n[2], 3: 3 - 4 * y * n[4] / n[3]}
+            found = {
+                1: 1 - 2 * y * n[2] / n[1],
+                2: 2 - 3 * y * n[3] / n[2],
+                3: 3 - 4 * y * n[4] / n[3],
+            }
             if min(found.values()) > 0:
                 return found
         return {1: 0.5, 2: 1.0, 3: 1.5}
@@ -94,7 +99,8 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_a_verdict(spark):
     docs = table(spark, rows)
     judged = classify_by_perplexity(docs, train_trigram_model(docs), quantile=0.5).collect()
     assert Counter(row.doc_id for row in judged) == Counter(row["doc_id"] for row in rows)
-    assert {(r.doc_id, r.kept) for r in judged if r.perplexity is None} == {(i, False) for i in (1, 2, 3)}
+    unscored = {row.doc_id: row.kept for row in judged if row.perplexity is None}
+    assert unscored == {1: False, 2: False, 3: False}
     scored = [row for row in judged if row.perplexity is not None]
     for row in scored:
         peers = [other.perplexity for other in scored if other.lang == row.lang]
@@ -110,7 +116,8 @@ def test_without_training_text_all_words_are_alike(spark):
 
 
 def test_junk_is_more_perplexing_than_unlabelled_text(spark, medium_dir):
-    quality = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()}
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pydict()
+    quality = dict(zip(labels["doc_id"], labels["quality"]))
     by_label = defaultdict(list)
     for row in document_perplexities(spark, medium_dir).collect():
         by_label[quality.get(row.doc_id)].append(row)
