@@ -12,6 +12,8 @@ DEFAULT_CONFIG = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A task writes all years or months of its rows side by side, instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "20",
+    # Spark never reads these optional statistics, which cost a step for every value written.
+    "spark.hadoop.parquet.size.statistics.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
