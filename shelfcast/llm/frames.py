@@ -68,12 +68,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(rows.withColumn(name, struct), name)
 
 
-def with_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row for each document key."""
     name = spare_name()
     packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
     matches = [part == F.col(name)[field] for field, part in document_key().items()]
-    return _unpacked(docs.join(packed, matches, how), name, *KEY)
+    return _unpacked(docs.join(packed, matches, "left"), name, *KEY)
 
 
 def _unpacked(rows: DataFrame, name: str, *skipped: str) -> DataFrame:
@@ -81,10 +81,16 @@ def _unpacked(rows: DataFrame, name: str, *skipped: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def listed_once(docs: DataFrame) -> DataFrame:
-    """One row for each document. Of rows that differ in other columns, the least as text stays."""
+def take_copies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As many rows of each document as ``wanted`` has ``copies`` for its key, in one shuffle.
+
+    If a document is listed with different values in other columns, the least as text are taken.
+    """
     least = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
-    return keyed(docs, F.struct("*").alias("row")).groupBy(KEY).agg(least).select("row.*")
+    once = keyed(docs, F.struct("*").alias("row")).groupBy(KEY).agg(least)
+    counts = wanted.where(F.col("copies") > 0).groupBy(KEY).agg(F.max("copies").alias("copies"))
+    taken = once.join(counts.hint("shuffle_hash"), KEY)
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def lookup_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import keyed_uniform
 from shelfcast.llm.arrays import structs, totals
-from shelfcast.llm.frames import (
-    KEY,
-    keyed,
-    listed_once,
-    row_function,
-    spare_name,
-    stored,
-    with_results,
-)
+from shelfcast.llm.frames import KEY, keyed, row_function, stored, take_copies
 from shelfcast.llm.texts import split_words
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import group_sum, running_sum, with_rank
@@ -73,10 +65,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as many times as ``plan`` says, with the columns that it has."""
-    copies = spare_name()
-    taken = plan.where(F.col("copies") > 0).select(*KEY, F.col("copies").alias(copies))
-    rows = with_results(listed_once(docs), taken, "inner")
-    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return take_copies(docs, plan)
 
 
 def _words_and_letters(texts: pa.Array) -> pa.Array:

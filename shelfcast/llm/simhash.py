@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.components import connect, connected_components
-from shelfcast.llm.frames import KEY, keyed, listed_once, row_function, stored, with_results
+from shelfcast.llm.frames import KEY, keyed, row_function, stored, take_copies
 from shelfcast.llm.gray_index import near_pairs
 from shelfcast.llm.texts import split_words
 from shelfcast.operators.joins import broadcast_if_small
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row for each of the :func:`near_duplicate_groups`, with the columns that it has."""
     kept = near_duplicate_groups(docs, shingle_words, max_distance).where("kept")
-    return with_results(listed_once(docs), kept.select(KEY).distinct(), "inner")
+    return take_copies(docs, kept.withColumn("copies", F.lit(1)))
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, cell_size: int = CELL_SIZE) -> DataFrame:
