@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, mixing, pii, quality_rules, simhash
-from shelfcast.llm.jobs import SOURCE_WEIGHTS, read_vocabulary, use_small_batches
+from shelfcast.llm.jobs import SOURCE_WEIGHTS, blocked_words, read_vocabulary, use_small_batches
 from shelfcast.sources.workspace import Workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the current quality policy rejects, which includes null and empty texts."""
+    """Drop what the current quality policy rejects, which includes null and empty texts.
+
+    If the data folder has ``labels``, they add to the words that count as abuse.
+    """
     use_small_batches(spark)
-    judged = quality_rules.apply_policy(quality_rules.rule_ledger(docs))
-    return judged.where("kept").select(DOCUMENT_COLUMNS)
+    ledger = quality_rules.rule_ledger(docs, blocked_words(spark, sf_dir))
+    return quality_rules.apply_policy(ledger).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, kneser_ney, language, mixing, pii, quality_rules
+from shelfcast.llm.blocklist import BLOCKED_WORDS, learn_blocked_words
 from shelfcast.llm.embedding_dedup import near_duplicate_vectors
 from shelfcast.llm.frames import stored
 from shelfcast.llm.recompression import remove_repeated_passages
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.suffix_array import remove_repeated_bytes
 from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.sources import files
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -37,6 +39,14 @@ def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataF
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def blocked_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The fixed list of insults, and those that the folder's ``labels`` teach if it has any."""
+    if not files.exists(spark, f"{data_dir}/labels.parquet"):
+        return list(BLOCKED_WORDS)
+    learned = learn_blocked_words(_read(spark, data_dir), _read(spark, data_dir, "labels"))
+    return [*BLOCKED_WORDS, *learned]
+
+
 def _count(values: Column | str) -> Column:
     return F.array_size(values).cast("bigint")
 
@@ -134,7 +144,7 @@ def token_round_trip(
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir).select("doc_id", "text")
-    return stored(quality_rules.rule_ledger(docs).drop("text"))
+    return stored(quality_rules.rule_ledger(docs, blocked_words(spark, data_dir)).drop("text"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

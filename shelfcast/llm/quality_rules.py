@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import total
 from shelfcast.llm import arrays
+from shelfcast.llm.blocklist import BLOCKED_WORDS
 from shelfcast.llm.frames import row_function, valid_text, with_fields
 from shelfcast.llm.texts import SPACE, Units, character_table, characters, split_words
 
@@ -49,32 +50,11 @@ RULES = {
     "broken_encoding": "100 * n_broken_chars > word_chars",
     "abusive": "n_blocked_words >= 3 AND 1000 * n_blocked_words >= n_words",
     "too_many_words": "n_words > 100000",
+    "dense_abuse": "n_blocked_words >= 2 AND 200 * n_blocked_words >= n_words",
 }
 
 SYMBOLS = "#*$%&|<>"
 
-# Common English insults, as a start for a list that suits the corpus.
-BLOCKED_WORDS = (
-    "asshole",
-    "bastard",
-    "bitch",
-    "cretin",
-    "disgusting",
-    "dumbass",
-    "idiot",
-    "idiots",
-    "imbecile",
-    "loser",
-    "losers",
-    "moron",
-    "morons",
-    "pathetic",
-    "scum",
-    "scumbag",
-    "stupid",
-    "worthless",
-)
-
 
 class Policy(NamedTuple):
     """The rules that a document has to pass. A published version never changes."""
@@ -93,20 +73,23 @@ class Policy(NamedTuple):
 
 
 BASE_POLICY = Policy(1, ("too_few_words", "repeated_phrases"))
-CURRENT_POLICY = Policy(
-    2,
-    (
-        *BASE_POLICY.rules,
-        "odd_word_length",
-        "many_symbols",
-        "few_lettered_words",
-        "repeated_lines",
-        "one_word_dominates",
-        "shouting",
-        "broken_encoding",
-        "abusive",
-    ),
+_RULES_OF_FORM = (
+    *BASE_POLICY.rules,
+    "odd_word_length",
+    "many_symbols",
+    "few_lettered_words",
+    "repeated_lines",
+    "one_word_dominates",
+    "shouting",
+    "broken_encoding",
+)
+# Version 3 catches short insults, and spares long texts that use a blocked word now and then.
+POLICIES = (
+    BASE_POLICY,
+    Policy(2, (*_RULES_OF_FORM, "abusive")),
+    Policy(3, (*_RULES_OF_FORM, "dense_abuse")),
 )
+CURRENT_POLICY = POLICIES[-1]
 
 
 def rule_ledger(docs: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:

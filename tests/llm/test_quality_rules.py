@@ -7,8 +7,8 @@ import pytest
 
 from shelfcast.llm.jobs import quality_rule_ablations, quality_verdicts
 from shelfcast.llm.quality_rules import (
-    BASE_POLICY,
     CURRENT_POLICY,
+    POLICIES,
     RULES,
     Policy,
     apply_policy,
@@ -31,8 +31,9 @@ SPOILED = {
     "one_word_dominates": CLEAN.replace(" ", " buy "),
     "shouting": CLEAN.upper(),
     "broken_encoding": CLEAN.replace("é", "\ufffd"),
-    "abusive": f"{CLEAN} Stupid, worthless idiot!",
+    "abusive": f"{prose(0, 1000)} Stupid, worthless idiot!",
     "too_many_words": prose(0, 100_001),
+    "dense_abuse": f"{CLEAN} Stupid idiot!",
 }
 
 
@@ -59,7 +60,7 @@ def test_each_rule_sets_its_own_bit_and_policies_choose_among_them(spark):
     docs = table(spark, numbered([*map(SPOILED.get, RULES), CLEAN]))
     ledger, bits = rule_ledger(docs).orderBy("doc_id"), [1 << bit for bit in range(len(RULES))]
     assert [row.failed_rules for row in ledger.collect()] == [*bits, 0]
-    for policy in (BASE_POLICY, CURRENT_POLICY):
+    for policy in POLICIES:
         verdicts = apply_policy(ledger, policy).select("kept", "policy_version").collect()
         assert verdicts == [(rule not in policy.rules, policy.version) for rule in (*RULES, None)]
 
