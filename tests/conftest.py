@@ -40,6 +40,11 @@ def medium_dir() -> str:
     return data_set("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return data_set("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def features_dir(spark, small_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("features"))
