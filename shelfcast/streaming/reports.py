@@ -95,7 +95,7 @@ def enriched_reports(
 def report_delays(feed: DataFrame, workspace: Workspace) -> Follower:
     """For each store and hour of receipt: its reports, the invalid and the late ones."""
     hour = ["store_id", "received_date", "received_hour"]
-    table = workspace.table("report_delays", hour)
+    table = workspace.table("report_delays", hour, date_column="received_date")
     delay = F.when(is_valid(), delay_days())
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def report_delays(feed: DataFrame, workspace: Workspace) -> Follower:
 
 def store_daily_units(feed: DataFrame, workspace: Workspace) -> Follower:
     """Each store's items reported, items sold and units, by sale date."""
-    table = workspace.table("store_daily_units", ["store_id", "sale_date"])
+    table = workspace.table("store_daily_units", ["store_id", "sale_date"], date_column="sale_date")
     counted = workspace.table("store_daily_units_counted", REPORT_KEY, date_column="sale_date")
     shares = {
         "items": F.lit(1),
