@@ -46,9 +46,10 @@ def find_pii(docs: DataFrame, digit_words: Mapping[str, int] = ENGLISH_DIGITS) -
     """Add the ``pii`` spans of each text, and the text ``masked`` with tags such as ``<EMAIL>``.
 
     A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. It is
-    ``disguised`` if it shows only after homoglyphs, invisible characters, ``digit_words`` and
-    spelled signs are normalised. Spans are ordered by kind and start, and may overlap; those that
-    do share one tag. A null text has no spans and stays null. Time is linear in a text's length.
+    ``disguised`` if it shows only after escapes, homoglyphs, invisible characters, ``digit_words``
+    and spelled signs are normalised. Spans are ordered by kind and start, and may overlap; those
+    that do share one tag. A null text has no spans and stays null. Time is linear in a text's
+    length.
     """
     scan = row_function(partial(_scan, transducers=deobfuscators(digit_words)), _RESULT)
     found = with_fields(docs, scan(valid_text()))

@@ -1,5 +1,6 @@
 """Rewrites that take disguises off a text and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -7,6 +8,7 @@ from collections.abc import Callable, Mapping
 from functools import cache
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 ENGLISH_DIGITS = {
     "zero": 0,
@@ -32,6 +34,9 @@ _LOOKALIKES = (
 # The soft hyphen, zero-width and directional marks, and the byte order mark.
 _INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]"
 
+# Character references of HTML, and the signs of identifiers as a URL writes them.
+_ESCAPED = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);|%(?:40|2b|2e)"
+
 _LABEL = "[a-z0-9-]{1,63}+"
 
 
@@ -109,10 +114,12 @@ def deobfuscators(digit_words: Mapping[str, int] = ENGLISH_DIGITS) -> list[Trans
     homoglyphs = _homoglyphs()
     beyond_latin_letters = "[\u00a0-\u00bf\u0180-\U0001ffff]"
     at_sign = _bracketed("at|@") + "| @ "
-    dot = _bracketed(r"dot|\.") + "| dot "
+    dot = _bracketed(r"dot|\.") + "| dot |_dot_"
+    spelled_domain = rf"{_LABEL}(?:\.{_LABEL}){{0,8}}(?:{dot})[a-z]"
     digits = {word.casefold(): str(digit) for word, digit in digit_words.items()}
     spelled = "|".join(map(re.escape, digit_words))
     return [
+        _transducer(_ESCAPED, lambda match: unquote(html.unescape(match[0])), _ESCAPED),
         _transducer(f"{_INVISIBLE}+", "", _INVISIBLE),
         Transducer(
             re.compile(f"{beyond_latin_letters}+"),
@@ -120,8 +127,10 @@ def deobfuscators(digit_words: Mapping[str, int] = ENGLISH_DIGITS) -> list[Trans
             f"(?-i:{beyond_latin_letters})",
         ),
         _transducer(at_sign, "@", at_sign),
-        # A bare "at" is ordinary prose unless the domain after it is spelled out as well.
-        _transducer(rf" at (?={_LABEL}(?:\.{_LABEL}){{0,8}}(?:{dot})[a-z])", "@", dot),
+        # A bare "at" is ordinary prose unless the domain after it is spelled out as well, or it
+        # stands in capitals between small letters.
+        _transducer(f"(?: at |_at_)(?={spelled_domain})", "@", dot),
+        _transducer("(?-i:(?<=[a-z0-9]) AT (?=[a-z]))", "@", "(?-i: AT [a-z])"),
         _transducer(dot, ".", dot),
         # A spelled digit joins up with a digit after it.
         _transducer(

@@ -14,6 +14,10 @@ DISGUISES = {
     "jane.roe(AT)mail.example.org": "email",
     "jane dot roe at mail dot example dot org": "email",
     "jane @ example.org": "email",
+    "jane AT example.org": "email",
+    "jane_at_example_dot_org": "email",
+    "&#106;&#x61;ne&commat;example&#46;or&#103;": "email",
+    "jane%40example%2Eorg": "email",
     "jаne@exаmple.оrg": "email",
     "ja\u200bne＠exam\u00adple．org": "email",
     "10[.]0[.]0[.]12": "ip",
@@ -27,6 +31,8 @@ DISGUISES = {
 
 HARMLESS = [
     "We met at example.org and left at noon.",
+    "MEET US AT EXAMPLE.ORG, or open look_at_me.png.",
+    "Fish &#38; chips are 40%2b off &#0; &#x110000; &#55296; &#11;",
     "No one has two or three of these, plus one more.",
     "Buy 3 @ 4.50 each; the dot is at the end.",
     "Version 1.2.3 of the tone, the zone and the weight.",
@@ -94,7 +100,7 @@ def test_overlapping_spans_share_a_tag(spark):
     assert row.masked == "to <EMAIL> and <IP>."
 
 
-@pytest.mark.parametrize("filler", ["a", "7", "a@", "0.", "+1", " at a", "one "])
+@pytest.mark.parametrize("filler", ["a", "7", "a@", "0.", "+1", " at a", "_at_a", "&#97;", "one "])
 def test_long_runs_do_not_stall_the_search(spark, filler):
     (row,) = scanned(spark, [f"{filler * 100_000}! jane [at] example.org"])
     assert row.masked.endswith("! <EMAIL>")
