@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept. All but the last return documents.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, mixing, pii, quality_rules, simhash
 from shelfcast.llm.jobs import SOURCE_WEIGHTS, blocked_words, read_vocabulary, use_small_batches
+from shelfcast.session import build_session
+from shelfcast.sources import files
 from shelfcast.sources.workspace import Workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -69,11 +73,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all stages on the ``documents`` of a data folder, storing each one's rows as Parquet.
 
-    Given the same ``output_dir`` again, a stopped run goes on after its last finished stage.
+    Given the same ``output_dir`` again, a stopped run goes on after its last finished stage. It is
+    refused if the documents, their labels or the quality policy have changed since.
     """
     source = f"{sf_dir}/documents.parquet"
-    workspace = Workspace.for_job(spark, output_dir, [source], "corpus")
+    sources = [source, *files.matching_paths(spark, sf_dir, "labels.parquet")]
+    policy = quality_rules.CURRENT_POLICY.version
+    workspace = Workspace.for_job(spark, output_dir, sources, "corpus", policy)
     docs = spark.read.parquet(source)
     for name, stage in STAGES:
         docs = workspace.stage_table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="give the same folder again to resume")
+    arguments = parser.parse_args(argv)
+    workspace = Workspace(build_session(), arguments.output)
+    run(workspace.spark, arguments.data, workspace.folder)
+    for name, _ in STAGES:
+        print(f"{name:20} {workspace.read(name).count()}")
+
+
+if __name__ == "__main__":
+    main()

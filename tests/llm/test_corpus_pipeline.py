@@ -10,7 +10,7 @@ from tests.llm.documents import document, odd_documents, prose, table, words_of
 DOCUMENT_STAGES = corpus_pipeline.STAGES[:-1]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch, capsys):
     long_text = prose(20, 3000)
     rows = [document(i, prose(100 + i, 200), source="big") for i in range(30)]
     rows += [
@@ -42,15 +42,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, fail) for n, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run").count() == len(mixed)
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/run"])
+    printed = [int(count) for count in capsys.readouterr().out.split()[1::2]]
+    assert printed == [33, 32, 32, len(mixed), len(mixed)]
+
+    spark.sql("SELECT 0L AS doc_id, 1 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.raises(ValueError, match="holds a run of"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
 
 
 @pytest.mark.parametrize(("name", "stage"), DOCUMENT_STAGES)
-def test_stages_return_documents_from_odd_and_empty_tables(spark, name, stage):
-    result = stage(spark, table(spark, odd_documents()), "")
+def test_stages_return_documents_from_odd_and_empty_tables(spark, tmp_path, name, stage):
+    result = stage(spark, table(spark, odd_documents()), str(tmp_path))
     assert result.dtypes == table(spark, [], clashing=False).dtypes
     rows = result.collect()
     assert rows and all(row.asDict() in odd_documents() for row in set(rows))
-    assert stage(spark, table(spark, []), "").collect() == []
+    assert stage(spark, table(spark, []), str(tmp_path)).collect() == []
 
 
 def test_the_last_stage_keeps_every_row(spark):
