@@ -41,22 +41,22 @@ from shelfcast.llm.frames import (
 from shelfcast.llm.texts import Units, split_words
 from shelfcast.operators.ranking import group_sum, running_sum, with_rank
 
-MAX_TRAINING_DOCUMENTS = 100_000
 VOCABULARY_SIZE = 2**16
 MIN_TRIGRAM_COUNT = 2
 KEPT_QUANTILE = 0.9
 
-# The most training documents fill each shard with about a million n-grams. One scoring task holds a
-# shard, and as many trigrams to look up as this much text has.
-SHARDS = 16
+# One scoring task holds a shard of at most about this many n-grams, and as many trigrams to look up
+# as this much text has.
+NGRAMS_PER_SHARD = 2**20
+MIN_SHARDS = 16
 TEXT_BYTES_PER_TASK = 12 * 2**20
 SCORING_PASSES = 4
 
 _UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
 # The discounts of counts 1, 2 and more, where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-# A prime that stirs both words of a pair into its shard.
-_STIR = 32_749
+# A prime that stirs both words of a pair into its shard. No more shards than this are filled.
+_STIR = 1_000_003
 # Log probabilities are added as integers, so that the order of the shards cannot show.
 _UNITS_PER_NAT = 2**24
 
@@ -86,22 +86,25 @@ class TrigramModel:
 
 def train_trigram_model(
     trusted: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_documents: int | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
     min_trigram_count: int = MIN_TRIGRAM_COUNT,
-    shard_count: int = SHARDS,
+    shard_count: int | None = None,
+    ngrams_per_shard: int = NGRAMS_PER_SHARD,
 ) -> TrigramModel:
-    """Train on the ``text`` of all rows, or beyond ``max_documents`` on a sample of that size.
+    """Train on the ``text`` of all rows, unless ``max_documents`` asks for a sample of that size.
 
     Words are the lower-cased runs between white space, and the most frequent ones make up the
     vocabulary. A trigram seen fewer than ``min_trigram_count`` times gives its whole count to the
     lower orders, which keeps the model from knowing its own training text by heart. Without any
-    text, all words are equally likely. Raise ``shard_count`` in step with ``max_documents``.
+    text, all words are equally likely. Unless a ``shard_count`` is given, shards are added as the
+    counts grow, so that a task holds no more than about ``ngrams_per_shard`` of any model.
     """
     if (vocabulary_size + _FIRST_WORD) ** 3 >= 2**63:
         raise ValueError("three ids of so large a vocabulary do not fit into 64 bits")
-    share = max_documents / max(trusted.count(), 1)
-    texts = trusted.where(keyed_uniform(0, "text") < share).select(valid_text())
+    if max_documents is not None:
+        trusted = trusted.where(keyed_uniform(0, "text") < max_documents / max(trusted.count(), 1))
+    texts = trusted.select(valid_text())
     seen = stored(word_counts(texts, F.lit(""), _lower_words))
     frequent = seen.orderBy(F.desc("count"), "word").limit(vocabulary_size).select("word")
     vocabulary = frequent.toArrow()["word"].combine_chunks()
@@ -123,6 +126,8 @@ def train_trigram_model(
     log_left = F.zeroifnull(F.log(F.try_divide("freed", "total")))
     opening = pairs.where(F.col("pair") == _BOUNDARY * (base + 1)).agg(F.sum(log_left)).first()[0]
     kept = trigrams.where(count >= min_trigram_count)
+    if shard_count is None:
+        shard_count = max(MIN_SHARDS, math.ceil((pairs.count() + kept.count()) / ngrams_per_shard))
     contexts = pairs.where(F.col("total") >= min_trigram_count)
     contexts = contexts.select(F.col("pair").alias("context"), "freed")
     kept = kept.hint("shuffle_hash").join(contexts, "context")

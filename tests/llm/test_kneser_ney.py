@@ -1,3 +1,4 @@
+import io
 import math
 import random
 from collections import Counter, defaultdict
@@ -92,6 +93,22 @@ def test_sharded_scores_equal_the_definition(spark, vocabulary_size, min_trigram
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-6)
 
 
+def test_more_training_text_gives_more_shards_and_no_larger_ones(spark):
+    def shard_sizes(training: list[str]) -> list[int]:
+        docs = table(spark, numbered(training))
+        model = train_trigram_model(docs, ngrams_per_shard=100)
+        scores = keyed(docs, "doc_id").join(perplexities(docs, model), KEY)
+        found = dict(scores.select("doc_id", "perplexity").collect())
+        expected = map(TextbookModel(training, 1000, 2).perplexity, training[:40])
+        assert [found[doc_id] for doc_id in range(40)] == pytest.approx(list(expected), rel=1e-6)
+        shards = model.shards.collect()
+        return [pq.read_metadata(io.BytesIO(row.entries)).num_rows for row in shards]
+
+    few, many = (shard_sizes(zipf_texts(3, count)) for count in (100, 600))
+    assert len(many) > 3 * len(few)
+    assert max(few + many) < 500
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_get_a_verdict(spark):
     rows = odd_documents() + [
         document(100 + i, text, lang="zz") for i, text in enumerate(zipf_texts(2, 40) * 2)
