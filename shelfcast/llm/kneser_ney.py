@@ -1,15 +1,14 @@
 """Quality by perplexity under a trigram model of trusted text.
 
-Smoothing is interpolated modified Kneser-Ney (Chen and Goodman, 1998). Words have small ids, so an
-n-gram is one exact integer. The counts of pairs and trigrams stay in the cluster, in shards. To
-score, each trigram of each document is sent to the shard of its last two words.
+Smoothing is interpolated modified Kneser-Ney (Chen and Goodman, 1998). Words, pairs and trigrams
+are keyed by 64-bit hashes, so no dictionary is needed, and all of them stay in the cluster, in
+shards. With ``left(h)`` for the share that a context ``h`` leaves to the next lower order,
 
-That one shard is enough. With ``left(h)`` for the share that a context ``h`` leaves to the next
-lower order,
+    P(c | b)   = P(c)     * left(b)   * (1 + weight(b c) / P(c))
+    P(c | a b) = P(c | b) * left(a b) * (1 + weight(a b c) / P(c | b))
 
-    P(c | a b) = left(a b) * (weight(a b c) + P(c | b))
-
-and ``a b`` is the end of the previous trigram, whose shard adds that factor in advance.
+Each factor depends on one n-gram. A text's log probability is therefore a sum with one ``term`` for
+each of its words, pairs and trigrams, and each shard adds up the terms that it holds.
 """
 
 import io
@@ -17,7 +16,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,108 +39,91 @@ from shelfcast.llm.frames import (
 from shelfcast.llm.texts import Units, split_words
 from shelfcast.operators.ranking import group_sum, running_sum, with_rank
 
-VOCABULARY_SIZE = 2**16
 MIN_TRIGRAM_COUNT = 2
 KEPT_QUANTILE = 0.9
 
-# One scoring task holds a shard of at most about this many n-grams, and as many trigrams to look up
+# One scoring task holds a shard of at most about this many n-grams, and as many n-grams to look up
 # as this much text has.
 NGRAMS_PER_SHARD = 2**20
 MIN_SHARDS = 16
 TEXT_BYTES_PER_TASK = 12 * 2**20
 SCORING_PASSES = 4
+# Shards are built in up to so many passes, each of which releases the space of its shuffle.
+PACKING_PASSES = 4
 
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = range(3)
+_WORDS = ["first", "previous", "word"]
+_UNKNOWN, _BOUNDARY = arrays.scramble(np.array([1, 2], np.uint64)).view(np.int64).tolist()
 # The discounts of counts 1, 2 and more, where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-# A prime that stirs both words of a pair into its shard. No more shards than this are filled.
-_STIR = 1_000_003
+# The bits by which an n-gram's key is rotated before it takes in one more word.
+_TURN = 21
 # Log probabilities are added as integers, so that the order of the shards cannot show.
 _UNITS_PER_NAT = 2**24
 
 
-class WordTables(NamedTuple):
-    """All that the model knows about single words. It is as large as the vocabulary."""
-
-    vocabulary: pa.Array
-    probability: np.ndarray
-    # For a word as a context: the continuation counts after it, and what discounting freed of them.
-    total: np.ndarray
-    freed: np.ndarray
-    # Words outside the vocabulary share one probability; so many of them were seen.
-    unknown_words: int
-
-
 @dataclass(frozen=True)
 class TrigramModel:
     """``shards`` has a row of packed ``entries`` for each ``shard``. ``opening`` is the logarithm
-    of what the start of a text leaves to lower orders."""
+    of what the start of a text leaves to lower orders, and ``unseen`` that of the probability of a
+    word without an entry. ``vocabulary`` has the keys of the words only if they were restricted."""
 
-    words: WordTables
     shards: DataFrame
     shard_count: int
     opening: float
+    unseen: float
+    vocabulary: np.ndarray | None
 
 
 def train_trigram_model(
     trusted: DataFrame,
     max_documents: int | None = None,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    vocabulary_size: int | None = None,
     min_trigram_count: int = MIN_TRIGRAM_COUNT,
     shard_count: int | None = None,
     ngrams_per_shard: int = NGRAMS_PER_SHARD,
 ) -> TrigramModel:
     """Train on the ``text`` of all rows, unless ``max_documents`` asks for a sample of that size.
 
-    Words are the lower-cased runs between white space, and the most frequent ones make up the
-    vocabulary. A trigram seen fewer than ``min_trigram_count`` times gives its whole count to the
-    lower orders, which keeps the model from knowing its own training text by heart. Without any
-    text, all words are equally likely. Unless a ``shard_count`` is given, shards are added as the
-    counts grow, so that a task holds no more than about ``ngrams_per_shard`` of any model.
+    Words are the lower-cased runs between white space. All of them make up the vocabulary, unless
+    ``vocabulary_size`` asks for the most frequent ones only. A trigram seen fewer than
+    ``min_trigram_count`` times gives its whole count to the lower orders. Without any text, all
+    words are equally likely. Unless a ``shard_count`` is given, shards are added as the counts
+    grow, so that a task holds no more than about ``ngrams_per_shard`` of any model.
     """
-    if (vocabulary_size + _FIRST_WORD) ** 3 >= 2**63:
-        raise ValueError("three ids of so large a vocabulary do not fit into 64 bits")
     if max_documents is not None:
         trusted = trusted.where(keyed_uniform(0, "text") < max_documents / max(trusted.count(), 1))
     texts = trusted.select(valid_text())
-    seen = stored(word_counts(texts, F.lit(""), _lower_words))
-    frequent = seen.orderBy(F.desc("count"), "word").limit(vocabulary_size).select("word")
-    vocabulary = frequent.toArrow()["word"].combine_chunks()
-    base = len(vocabulary) + _FIRST_WORD
+    vocabulary, left_out = None, 0
+    if vocabulary_size is not None:
+        vocabulary, left_out = _most_frequent(texts, vocabulary_size)
 
     tally = partial(_tally, vocabulary=vocabulary)
-    tallies = texts.mapInArrow(tally, "trigram bigint, count bigint")
-    counted = tallies.groupBy("trigram").agg(F.sum("count").alias("count"))
-    trigrams = stored(counted.sortWithinPartitions("trigram"))
+    tallies = texts.mapInArrow(tally, "first bigint, previous bigint, word bigint, count bigint")
+    counted = tallies.groupBy(_WORDS).agg(F.sum("count").alias("count"))
+    trigrams = stored(counted.sortWithinPartitions("previous", "word"))
     count = F.col("count")
     discount = F.when(count < min_trigram_count, count).otherwise(_discount(trigrams))
-    context = F.expr(f"trigram div {base}")
-    trigrams = trigrams.withColumns({"discount": discount, "context": context})
+    trigrams = trigrams.withColumn("discount", discount)
 
-    pairs = stored(_pair_counts(trigrams, base).sortWithinPartitions("pair"))
+    pairs = stored(_pair_counts(trigrams).sortWithinPartitions("previous", "word"))
     pairs = pairs.withColumn("discount", _discount(pairs))
-    words = _word_tables(pairs, vocabulary, seen.count() - len(vocabulary))
+    words, unseen = _word_table(pairs, left_out)
 
-    log_left = F.zeroifnull(F.log(F.try_divide("freed", "total")))
-    opening = pairs.where(F.col("pair") == _BOUNDARY * (base + 1)).agg(F.sum(log_left)).first()[0]
+    start = pairs.where((F.col("previous") == _BOUNDARY) & (F.col("word") == _BOUNDARY))
+    opening = start.agg(F.sum(_log_left())).first()[0]
     kept = trigrams.where(count >= min_trigram_count)
+    needed = math.ceil((words.count() + pairs.count() + kept.count()) / ngrams_per_shard)
     if shard_count is None:
-        shard_count = max(MIN_SHARDS, math.ceil((pairs.count() + kept.count()) / ngrams_per_shard))
-    contexts = pairs.where(F.col("total") >= min_trigram_count)
-    contexts = contexts.select(F.col("pair").alias("context"), "freed")
-    kept = kept.hint("shuffle_hash").join(contexts, "context")
-    rest = count - F.col("discount")
-    # Pairs are listed under their complement, to set them apart from trigrams.
-    entries = pairs.select(F.bitwise_not("pair"), "pair", rest, log_left).union(
-        kept.select("trigram", F.col("trigram") % base**2, rest / F.col("freed"), F.lit(0.0))
-    )
-    shards = (
-        entries.toDF("ngram", "shard", "weight", "log_left")
-        .withColumn("shard", F.col("shard") % _STIR % shard_count)
-        .groupBy("shard")
-        .applyInArrow(_pack, "shard bigint, entries binary")
-    )
-    return TrigramModel(words, stored(shards), shard_count, opening or 0.0)
+        shard_count = max(MIN_SHARDS, needed)
+    passes = max(1, min(PACKING_PASSES, needed))
+    entries = _entries(words, pairs, kept).withColumn("shard", F.pmod("suffix", F.lit(shard_count)))
+
+    def pack(turn: int) -> DataFrame:
+        own = entries.where(F.col("shard") % passes == turn)
+        return stored(own.groupBy("shard").applyInArrow(_pack, "shard bigint, entries binary"))
+
+    shards = reduce(DataFrame.union, map(pack, range(passes)))
+    return TrigramModel(shards, shard_count, opening or 0.0, unseen, vocabulary)
 
 
 def perplexities(
@@ -157,28 +138,24 @@ def perplexities(
     is spread over all slices. The slices are worked off in ``passes``, which divides the space that
     the shuffle takes by as much.
     """
-    slices = max(1, math.ceil(text_bytes(docs) / (model.shard_count * text_bytes_per_task)))
-    passes = min(passes, slices)
-    per_pass = math.ceil(slices / passes)
+    tasks = max(1, math.ceil(text_bytes(docs) / text_bytes_per_task))
+    passes = min(passes, tasks)
+    per_pass = math.ceil(tasks / (model.shard_count * passes))
     texts = keyed(docs, valid_text())
     texts = texts.withColumn("slice", F.pmod(F.xxhash64(*KEY), F.lit(passes * per_pass)))
-    words = model.words
-    request = partial(_requests, vocabulary=words.vocabulary, shard_count=model.shard_count)
+    request = partial(_requests, vocabulary=model.vocabulary, shard_count=model.shard_count)
 
     def score(first: int) -> DataFrame:
         last = first + per_pass - 1
         requests = texts.where(F.col("slice").between(first, last)).mapInArrow(
-            request, f"{KEY_COLUMNS}, slice bigint, shard bigint, trigrams array<bigint>"
+            request, f"{KEY_COLUMNS}, slice bigint, shard bigint, ngrams array<bigint>"
         )
         own_slices = F.sequence(F.lit(first), F.lit(last)).cast("array<bigint>")
         shards = model.shards.withColumn("slice", F.explode(own_slices))
         joined = requests.groupBy("slice", "shard").cogroup(shards.groupBy("slice", "shard"))
-        parts = joined.applyInArrow(
-            lambda asked, shard: _answer(asked, shard, words),
-            f"{KEY_COLUMNS}, trigrams bigint, log_probability bigint",
-        )
-        log_probability = F.sum("log_probability") / _UNITS_PER_NAT + model.opening
-        perplexity = F.exp(-log_probability / F.sum("trigrams"))
+        parts = joined.applyInArrow(_answer, f"{KEY_COLUMNS}, ngrams bigint, terms bigint")
+        nats = F.sum("terms") / _UNITS_PER_NAT + model.opening
+        perplexity = F.exp(-model.unseen - nats * len(_WORDS) / F.sum("ngrams"))
         return stored(parts.groupBy(KEY).agg(perplexity.alias("perplexity")))
 
     return reduce(DataFrame.union, map(score, range(0, passes * per_pass, per_pass)))
@@ -212,24 +189,57 @@ def _lower_words(texts: pa.Array) -> Units:
     return split_words(pc.utf8_lower(texts))
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the number of each trigram. A text opens with two boundaries and ends in one."""
+def _word_keys(words: pa.Array) -> np.ndarray:
+    return arrays.segment_hashes(*arrays.flat_bytes(words)).view(np.int64)
+
+
+def _extended(ngrams: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more word at their end."""
+    bits = ngrams.view(np.uint64)
+    return (bits << _TURN | bits >> (64 - _TURN)).view(np.int64) ^ words
+
+
+def _key(*words: str) -> Column:
+    """The key that :func:`_extended` gives the n-gram of these columns."""
+    key = F.col(words[0])
+    for word in words[1:]:
+        turned = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
+        key = turned.bitwiseXOR(F.col(word))
+    return key
+
+
+def _most_frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The keys of the ``size`` most frequent words, and the number of the others."""
+    seen = stored(word_counts(texts, F.lit(""), _lower_words))
+    frequent = seen.orderBy(F.desc("count"), "word").limit(size).select("word")
+    keys = _word_keys(frequent.toArrow()["word"].combine_chunks())
+    return keys, seen.count() - len(keys)
+
+
+def _trigrams(texts: pa.Array, vocabulary: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Each trigram's text and three words. A text opens with two boundaries and ends in one."""
     words = _lower_words(texts)
-    ids = pc.add(pc.index_in(words.values, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN)
+    keys = _word_keys(words.values)
+    if vocabulary is not None:
+        keys = np.where(np.isin(keys, vocabulary), keys, _UNKNOWN)
     starts = words.first[:-1] + 2 * np.arange(len(texts))
-    tokens = np.full(len(ids) + 2 * len(texts) + 2, _BOUNDARY)
-    tokens[arrays.ranges(starts + 2, words.counts)] = ids.to_numpy()
-    base = len(vocabulary) + _FIRST_WORD
-    numbers = (tokens[:-2] * base + tokens[1:-1]) * base + tokens[2:]
+    tokens = np.full(len(keys) + 2 * len(texts) + 2, _BOUNDARY)
+    tokens[arrays.ranges(starts + 2, words.counts)] = keys
     counts = words.counts + (words.counts > 0)
-    return arrays.owners(arrays.bounds_of(counts)), numbers[arrays.ranges(starts, counts)]
+    at = arrays.ranges(starts, counts)
+    return arrays.owners(arrays.bounds_of(counts)), tokens[at], tokens[1:][at], tokens[2:][at]
 
 
-def _tally(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
+def _tally(
+    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = arrays.chunks(batch["text"], arrays.LARGE_CHUNK_SIZE)
-        numbers = [_trigrams(batch["text"][rows], vocabulary)[1] for rows in parts]
-        yield pa.record_batch(list(np.unique_counts(np.concatenate(numbers))), ["trigram", "count"])
+        parts = (batch["text"][rows] for rows in arrays.chunks(batch["text"]))
+        found = (pa.table(list(_trigrams(texts, vocabulary)[1:]), _WORDS) for texts in parts)
+        grouped = pa.concat_tables(found).group_by(_WORDS, use_threads=False)
+        counted = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+        # Rows that share a word compress better side by side.
+        yield from counted.take(np.argsort(counted["previous"].to_numpy())).to_batches()
 
 
 def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -248,90 +258,126 @@ def _discount(ngrams: DataFrame) -> Column:
     return F.lit(list(_discounts(*having)))[F.least("count", F.lit(3)).cast("int")]
 
 
-def _pair_counts(trigrams: DataFrame, base: int) -> DataFrame:
-    """For each ``pair``, the ``count`` of words before it, and as a context the ``total`` of its
-    trigrams and what discounting ``freed`` of them. A pair that opens texts keeps its own count."""
-    opens_text = F.col("context") % base == _BOUNDARY
-    continuations = F.when(opens_text, F.col("count")).otherwise(1)
-    ending = F.col("trigram") % base**2, continuations, F.lit(0), F.lit(0)
-    beginning = F.col("context"), F.lit(0), F.col("count"), F.col("discount")
-    fields = "struct<pair bigint, count bigint, total bigint, freed double>"
-    roles = F.array(*(F.struct(*role).cast(fields) for role in (ending, beginning)))
-    sums = (F.sum(name).alias(name) for name in ("count", "total", "freed"))
-    return trigrams.select(F.inline(roles)).groupBy("pair").agg(*sums)
-
+def _log_left() -> Column:
+    return F.zeroifnull(F.log(F.try_divide("freed", "total")))
 
-def _word_tables(pairs: DataFrame, vocabulary: pa.Array, unknown_words: int) -> WordTables:
-    base = len(vocabulary) + _FIRST_WORD
 
-    def by_word(word: Column, *sums: Column) -> np.ndarray:
-        found = pairs.where(F.col("count") > 0).groupBy(word).agg(*sums).toArrow()
-        dense = np.zeros((len(sums), base))
-        dense[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-        return dense
-
-    total, freed = by_word(F.expr(f"pair div {base}"), F.sum("count"), F.sum("discount"))
-    (counts,) = by_word(F.col("pair") % base, F.count("*"))
-    capped = np.minimum(counts, 5).astype(int)
-    discounts = np.array(_discounts(*np.bincount(capped, minlength=5)[1:5]))[np.minimum(capped, 3)]
-    mass = counts - discounts + (discounts.sum() or 1) / base
-    unseen = total == 0
-    return WordTables(vocabulary, mass / mass.sum(), total + unseen, freed + unseen, unknown_words)
+def _lower_order(ngrams: DataFrame, words: list[str], continuations: Column) -> DataFrame:
+    """For each n-gram that is one word shorter, the ``count`` of ``continuations`` that end in it,
+    and as a context the ``total`` of the counts after it and what discounting ``freed`` of them."""
+    ending = *words[1:], continuations, F.lit(0), F.lit(0)
+    beginning = *words[:-1], F.lit(0), "count", "discount"
+    keys = ", ".join(f"{name} bigint" for name in words[1:])
+    fields = f"struct<{keys}, count bigint, total bigint, freed double>"
+    roles = F.array(*(F.struct(*role).cast(fields) for role in (ending, beginning)))
+    sums = (F.sum(name).alias(name) for name in ("count", "total", "freed"))
+    return ngrams.select(F.inline(roles)).groupBy(words[1:]).agg(*sums)
+
+
+def _pair_counts(trigrams: DataFrame) -> DataFrame:
+    """A pair counts the distinct words before it, but one that opens texts keeps its own count."""
+    opens_text = F.col("previous") == _BOUNDARY
+    return _lower_order(trigrams, _WORDS, F.when(opens_text, F.col("count")).otherwise(1))
+
+
+def _word_table(pairs: DataFrame, left_out: int) -> tuple[DataFrame, float]:
+    """Each word's counts, ``probability`` and ``term``, and the log probability of an unseen word,
+    to which the terms are added. Words ``left_out`` of the vocabulary share one probability."""
+    words = stored(_lower_order(pairs.where(F.col("count") > 0), _WORDS[1:], F.lit(1)))
+    discount, word = _discount(words), F.col("word")
+    ordinary = F.count_if(~word.isin(_UNKNOWN, _BOUNDARY))
+    size, total, freed = words.agg(ordinary, F.sum("count"), F.sum(discount)).first()
+    total, even_share = total or 1, (freed or 1) / (size + 2)
+    mass = F.col("count") - discount + even_share
+    shared = F.when(word == _UNKNOWN, math.log1p(left_out)).otherwise(0)
+    term = F.log(mass / even_share) + _log_left() - shared
+    unseen = math.log(even_share / total)
+    return words.withColumns({"probability": mass / total, "term": term}), unseen
+
+
+def _entries(words: DataFrame, pairs: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """Each ``ngram`` with the ``suffix`` of at most two words that chooses its shard. A trigram has
+    only a ``weight`` so far, and finds the ``probability`` of its suffix in that shard."""
+    rest = F.col("count") - F.col("discount")
+    zero, one = F.lit(0.0), F.lit(1.0)
+    pair = _key("previous", "word")
+
+    contexts = pairs.where(F.col("total") > 0).select(pair.alias("context"), "freed")
+    trigrams = trigrams.withColumn("context", _key("first", "previous"))
+    trigrams = trigrams.join(contexts.hint("shuffle_hash"), "context")
+
+    before = words.select(F.col("word").alias("previous"), "total", "freed")
+    pairs = pairs.where(F.col("count") > 0).withColumn("log_left", _log_left())
+    pairs = pairs.drop("total", "freed").join(before.hint("shuffle_hash"), "previous")
+    pairs = pairs.join(words.select("word", "probability").hint("shuffle_hash"), "word")
+    lower = F.col("freed") * F.col("probability")
+    term = F.log1p(rest / lower) + F.col("log_left")
+    return (
+        words.select("word", "word", zero, one, "term")
+        .union(pairs.select(pair, pair, zero, (rest + lower) / F.col("total"), term))
+        .union(trigrams.select(_key(*_WORDS), pair, rest / F.col("freed"), one, zero))
+        .toDF("ngram", "suffix", "weight", "probability", "term")
+    )
 
 
 def _pack(entries: pa.Table) -> pa.Table:
     """A shard as one compressed value, which is cheap to hand to each slice."""
+    order = np.argsort(entries["ngram"].to_numpy())
+    ngram, suffix, weight, probability, term = (
+        entries[name].to_numpy()[order]
+        for name in ("ngram", "suffix", "weight", "probability", "term")
+    )
+    nats = term + np.log1p(weight / probability[np.searchsorted(ngram, suffix)])
+    # Keys must be unique for the lookup, even if two hashes collide.
+    bounds = arrays.run_bounds(ngram)
+    terms = arrays.totals(np.rint(nats * _UNITS_PER_NAT).astype(np.int64), bounds)
     packed = io.BytesIO()
     pq.write_table(
-        entries.drop_columns("shard").sort_by("ngram"),
+        pa.table({"ngram": ngram[bounds[:-1]], "term": terms}),
         packed,
         compression="zstd",
-        use_dictionary=["weight", "log_left"],
+        use_dictionary=False,
         column_encoding={"ngram": "DELTA_BINARY_PACKED"},
     )
     return pa.table({"shard": entries["shard"][:1], "entries": [packed.getvalue()]})
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, shard_count: int
+    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None, shard_count: int
 ) -> Iterator[pa.RecordBatch]:
-    base = len(vocabulary) + _FIRST_WORD
-    for rows in arrays.rebatched(batches, "text", arrays.LARGE_CHUNK_SIZE):
-        text, trigrams = _trigrams(rows["text"], vocabulary)
-        shard = trigrams % base**2 % _STIR % shard_count
+    for rows in arrays.rebatched(batches, "text"):
+        text, first, previous, word = _trigrams(rows["text"], vocabulary)
+        pair, trigram = _extended(previous, word), _extended(_extended(first, previous), word)
+        ngrams = np.column_stack([word, pair, trigram]).ravel()
+        by_pair = pair % shard_count
+        shard = np.column_stack([word % shard_count, by_pair, by_pair]).ravel()
+        text = np.repeat(text, len(_WORDS))
         order = arrays.sorted_order(shard)
         bounds = arrays.run_bounds(shard[order], text[order])
         opening = order[bounds[:-1]]
         senders = {name: rows[name].take(text[opening]) for name in (*KEY, "slice")}
-        asked = arrays.lists(trigrams[order], bounds)
-        yield pa.record_batch({**senders, "shard": shard[opening], "trigrams": asked})
+        asked = arrays.lists(ngrams[order], bounds)
+        yield pa.record_batch({**senders, "shard": shard[opening], "ngrams": asked})
 
 
-def _answer(requests: pa.Table, shard: pa.Table, words: WordTables) -> pa.Table:
+def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """One shard's part of each document's log probability."""
     packed = [pq.ParquetFile(pa.BufferReader(row.as_buffer())).read() for row in shard["entries"]]
     # The last entry answers for every n-gram that the shard lacks.
-    ngrams, weight, log_left = (
+    keys, terms = (
         np.concatenate([*(entries[name].to_numpy() for entries in packed), [0]])
-        for name in ("ngram", "weight", "log_left")
+        for name in ("ngram", "term")
     )
-    index, base = pd.Index(ngrams[:-1]), len(words.probability)
-
-    def log_probabilities(asked: pa.Array) -> np.ndarray:
-        trigrams, bounds = arrays.flat_values(asked)
-        pairs = trigrams % base**2
-        previous, word = np.divmod(pairs, base)
-        pair = index.get_indexer(~pairs)
-        mass = weight[pair] + words.freed[previous] * words.probability[word]
-        lower = mass / words.total[previous]
-        nats = np.log(weight[index.get_indexer(trigrams)] + lower) + log_left[pair]
-        nats -= (word == _UNKNOWN) * math.log1p(words.unknown_words)
-        return arrays.totals(np.rint(nats * _UNITS_PER_NAT).astype(np.int64), bounds)
-
-    asked = requests["trigrams"].combine_chunks()
-    sums = [log_probabilities(asked[rows]) for rows in arrays.chunks(asked)]
+    index = pd.Index(keys[:-1])
+
+    def summed(asked: pa.Array) -> np.ndarray:
+        ngrams, bounds = arrays.flat_values(asked)
+        return arrays.totals(terms[index.get_indexer(ngrams)], bounds)
+
+    asked = requests["ngrams"].combine_chunks()
+    sums = [summed(asked[rows]) for rows in arrays.chunks(asked)]
     answers = {
-        "trigrams": arrays.sizes(asked).astype(np.int64),
-        "log_probability": pa.chunked_array(sums, pa.int64()),
+        "ngrams": arrays.sizes(asked).astype(np.int64),
+        "terms": pa.chunked_array(sums, pa.int64()),
     }
     return pa.table({name: requests[name] for name in KEY} | answers)

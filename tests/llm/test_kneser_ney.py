@@ -93,6 +93,20 @@ def test_sharded_scores_equal_the_definition(spark, vocabulary_size, min_trigram
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))), rel=1e-6)
 
 
+def scores_of(spark, texts: list[str], model) -> list[float]:
+    docs = table(spark, numbered(texts))
+    scores = keyed(docs, "doc_id").join(perplexities(docs, model), KEY)
+    return [row.perplexity for row in scores.orderBy("doc_id").collect()]
+
+
+def test_the_rarest_words_of_a_large_vocabulary_keep_their_ngrams(spark):
+    training = [" ".join(f"w{100 * i + k:05}" for k in range(100)) for i in range(700)]
+    texts = [training[0], training[-1], " ".join(reversed(training[-1].split())), "w69999 unseen"]
+    model = train_trigram_model(table(spark, numbered(training)), min_trigram_count=1)
+    expected = map(TextbookModel(training, 70_000, 1).perplexity, texts)
+    assert scores_of(spark, texts, model) == pytest.approx(list(expected), rel=1e-6)
+
+
 def test_more_training_text_gives_more_shards_and_no_larger_ones(spark):
     def shard_sizes(training: list[str]) -> list[int]:
         docs = table(spark, numbered(training))
