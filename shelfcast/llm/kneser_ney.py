@@ -39,7 +39,6 @@ from shelfcast.llm.frames import (
 from shelfcast.llm.texts import Units, split_words
 from shelfcast.operators.ranking import group_sum, running_sum, with_rank
 
-MIN_TRIGRAM_COUNT = 2
 KEPT_QUANTILE = 0.9
 
 # One scoring task holds a shard of at most about this many n-grams, and as many n-grams to look up
@@ -78,17 +77,18 @@ def train_trigram_model(
     trusted: DataFrame,
     max_documents: int | None = None,
     vocabulary_size: int | None = None,
-    min_trigram_count: int = MIN_TRIGRAM_COUNT,
+    min_trigram_count: int = 1,
     shard_count: int | None = None,
     ngrams_per_shard: int = NGRAMS_PER_SHARD,
 ) -> TrigramModel:
     """Train on the ``text`` of all rows, unless ``max_documents`` asks for a sample of that size.
 
     Words are the lower-cased runs between white space. All of them make up the vocabulary, unless
-    ``vocabulary_size`` asks for the most frequent ones only. A trigram seen fewer than
-    ``min_trigram_count`` times gives its whole count to the lower orders. Without any text, all
-    words are equally likely. Unless a ``shard_count`` is given, shards are added as the counts
-    grow, so that a task holds no more than about ``ngrams_per_shard`` of any model.
+    ``vocabulary_size`` asks for the most frequent ones only. All trigrams are kept too, unless
+    ``min_trigram_count`` is raised: a rarer one then gives its whole count to the lower orders.
+    Without any text, all words are equally likely. Unless a ``shard_count`` is given, shards are
+    added as the counts grow, so that a task holds no more than about ``ngrams_per_shard`` of any
+    model.
     """
     if max_documents is not None:
         trusted = trusted.where(keyed_uniform(0, "text") < max_documents / max(trusted.count(), 1))

@@ -107,13 +107,23 @@ def test_the_rarest_words_of_a_large_vocabulary_keep_their_ngrams(spark):
     assert scores_of(spark, texts, model) == pytest.approx(list(expected), rel=1e-6)
 
 
+def test_trigrams_seen_once_are_kept(spark):
+    training = ["a b c", "d b e"]
+    texts = ["a b c", "a b e"]
+    model = train_trigram_model(table(spark, numbered(training)))
+    seen, recombined = scores_of(spark, texts, model)
+    expected = map(TextbookModel(training, 1000, 1).perplexity, texts)
+    assert [seen, recombined] == pytest.approx(list(expected), rel=1e-6)
+    assert seen < recombined
+
+
 def test_more_training_text_gives_more_shards_and_no_larger_ones(spark):
     def shard_sizes(training: list[str]) -> list[int]:
         docs = table(spark, numbered(training))
         model = train_trigram_model(docs, ngrams_per_shard=100)
         scores = keyed(docs, "doc_id").join(perplexities(docs, model), KEY)
         found = dict(scores.select("doc_id", "perplexity").collect())
-        expected = map(TextbookModel(training, 1000, 2).perplexity, training[:40])
+        expected = map(TextbookModel(training, 1000, 1).perplexity, training[:40])
         assert [found[doc_id] for doc_id in range(40)] == pytest.approx(list(expected), rel=1e-6)
         shards = model.shards.collect()
         return [pq.read_metadata(io.BytesIO(row.entries)).num_rows for row in shards]
