@@ -4,20 +4,30 @@ A word that any language knows is scored by its log frequency in each. Any other
 the mean over its longest n-grams that some language knows (Jauhiainen et al., 2016).
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import row_function, stored, valid_text, with_fields, word_counts
+from shelfcast.llm.frames import (
+    KEY,
+    document_key,
+    keyed,
+    lookup_by,
+    row_function,
+    spare_name,
+    stored,
+    valid_text,
+    with_fields,
+    word_counts,
+)
 from shelfcast.llm.texts import SPACE, Units, character_table, characters, words_where
 from shelfcast.operators.joins import broadcast_if_small
 
@@ -25,26 +35,38 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 5
 MAX_FEATURES = 2_000_000
 
-# The frequency that a language is taken to have of a feature that it has not shown.
+# The frequency that a language is taken to have of a feature that it has not shown. In a large
+# corpus it is that of half an occurrence instead, so that a feature seen once still counts for it.
 UNSEEN_FREQUENCY = 1e-7
 
+_VERDICT = "lang_pred string, score double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Entries sorted by ``feature``, the hash of a word or an n-gram. An entry's ``gain`` is the
-    feature's log frequency in ``language``, a position in ``languages``, above an unseen one's."""
+    feature's log frequency in ``language``, a position in ``languages``, above an unseen one's.
+
+    If there are too many entries to travel with every task, the arrays hold those of the most
+    frequent words, and ``table`` has them all.
+    """
 
     languages: list[str]
     longest_ngram: int
     feature: np.ndarray
     language: np.ndarray
     gain: np.ndarray
+    table: DataFrame | None = None
 
     @cached_property
     def _index(self) -> tuple[pd.Index, np.ndarray]:
         bounds = arrays.run_bounds(self.feature)
         return pd.Index(self.feature[bounds[:-1]]), bounds
 
+    def holds(self, words: pa.Array) -> np.ndarray:
+        """Whether the arrays have the entries of each word."""
+        return self._index[0].get_indexer(_features(words, None)[1]) >= 0
+
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """A row for each language and a column for each word."""
         index, bounds = self._index
@@ -68,9 +90,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` of every row whose ``lang`` is not null.
 
-    Counting is spread over the cluster. The model keeps only features that are frequent enough for
-    it to have at most ``max_features`` entries, however large the corpus is, so it can travel with
-    every task.
+    Counting is spread over the cluster, and every word and n-gram is kept. At most ``max_features``
+    entries travel with every task. The others are looked up by joins, with the same results.
     """
     split = partial(_letter_words, in_word=_word_characters())
     words = stored(word_counts(labelled, F.col("lang"), split))
@@ -80,50 +101,140 @@ def train_language_model(
     )
     table = ["label", "length"]
     counts = stored(tallies.groupBy(*table, "feature").agg(F.sum("count").alias("count")))
-    tables = stored(counts.groupBy(table).agg(F.sum("count").alias("total")))
+    tables = counts.groupBy(table).agg(F.sum("count").alias("total"))
+    largest = F.max("total").over(Window.partitionBy("length"))
+    tables = stored(tables.withColumn("unseen", F.least(F.lit(UNSEEN_FREQUENCY), 0.5 / largest)))
     by_size = tables.where(F.col("length") == 0).orderBy(F.desc("total"), "label")
     languages = [row.label for row in by_size.collect()]
 
-    least = max(len(languages) * (longest_ngram + 1) / max_features, UNSEEN_FREQUENCY)
-    frequency = F.col("count") / F.col("total")
-    gain = (F.log(frequency) - math.log(UNSEEN_FREQUENCY)).cast("float")
-    frequent = counts.join(broadcast_if_small(tables), table).where(frequency >= least)
-    entries = frequent.select("feature", "label", gain.alias("gain")).toArrow().sort_by("feature")
+    gain = (F.log(F.col("count") / F.col("total")) - F.log("unseen")).cast("float")
+    everything = counts.join(broadcast_if_small(tables), table).withColumn("gain", gain)
+    fits = counts.count() <= max_features
+    held = everything if fits else _frequent_words(everything, max_features)
+    entries = held.select("feature", "label", "gain").toArrow().sort_by("feature")
     language = pc.index_in(entries["label"], pa.array(languages, pa.string()))
     columns = (column.to_numpy() for column in (entries["feature"], language, entries["gain"]))
-    return LanguageModel(languages, longest_ngram, *columns)
+    return LanguageModel(languages, longest_ngram, *columns, None if fits else everything)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, the probability that the model gives it. No shuffle.
+    """Add ``lang_pred`` and its ``score``, the probability that the model gives it.
 
     A null text, a text without a letter and a model without languages give ``und`` and 0. A tie
-    goes to the language that had the most training words.
+    goes to the language that had the most training words. Nothing is shuffled if the whole model
+    travels with the tasks.
     """
-    kernel = partial(
-        _identify, model=model, in_word=_word_characters(), letter=character_table("utf8_is_alpha")
-    )
+    if model.table is not None:
+        return _identify_by_joins(docs, model)
+    return with_fields(docs, _text_function(_identify, _VERDICT, model))
+
+
+def _frequent_words(entries: DataFrame, most: int) -> DataFrame:
+    """At ``most`` so many entries, of the most frequent words. A word keeps all of its own."""
+    words = entries.where(F.col("length") == 0)
+    sizes = words.groupBy("feature").agg(F.sum("count").alias("seen"), F.count("*").alias("size"))
+    levels = sizes.groupBy("seen").agg(F.sum("size")).toArrow().sort_by([("seen", "descending")])
+    seen, size = (column.to_numpy() for column in levels.columns)
+    frequent = sizes.where(F.col("seen") > int(seen[size.cumsum() > most].max(initial=0)))
+    return words.join(frequent.hint("shuffle_hash"), "feature", "left_semi")
+
+
+def _text_function(kernel: Callable, result_type: str, model: LanguageModel) -> Column:
+    tables = {"in_word": _word_characters(), "letter": character_table("utf8_is_alpha")}
+    kernel = partial(kernel, model=replace(model, table=None), **tables)
     # A chunk's scores take a row for each language.
     chunk_size = arrays.LARGE_CHUNK_SIZE // (1 + len(model.languages) // 64)
-    identify = row_function(kernel, "lang_pred string, score double", chunk_size)
-    return with_fields(docs, identify(valid_text()))
+    return row_function(kernel, result_type, chunk_size)(valid_text())
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score the frequent words where the texts lie, and send only the rest to the model's table."""
+    fields = "scores array<double>, letters bigint, rest array<binary>"
+    begun = _text_function(_score_held, fields, model)
+    texts = stored(with_fields(keyed(docs, "text"), begun).drop("text").dropDuplicates(KEY))
+    rest = texts.select(*KEY, F.explode("rest").alias("word")).withColumn("id", F.xxhash64("word"))
+    by_word = _joined_word_scores(rest.select("id", "word").distinct(), model)
+    parts = rest.join(by_word.hint("shuffle_hash"), "id").select(*KEY, "scores", F.lit(0))
+    sums = _by_language(F.sum, model), F.sum("letters").alias("letters")
+    summed = texts.drop("rest").union(parts).groupBy(KEY).agg(*sums)
+
+    languages = model.languages
+
+    def decide(scores: pa.Array, letters: pa.Array) -> pa.Array:
+        by_text = scores.flatten().to_numpy().reshape(-1, len(languages)).T
+        return _verdicts(by_text, letters.to_numpy(), languages)
+
+    # With the key as a column, texts enter the shuffle only if the caller goes on to read them.
+    key, verdict = spare_name(), spare_name()
+    decided = row_function(decide, _VERDICT)("scores", "letters")
+    verdicts = summed.select(F.struct(*KEY).alias(key), decided.alias(verdict))
+    own_key = F.struct(*(part.alias(name) for name, part in document_key().items()))
+    judged = docs.withColumn(key, own_key).join(verdicts.hint("shuffle_hash"), key, "left")
+    return with_fields(judged, F.col(verdict)).drop(key, verdict)
+
+
+def _by_language(aggregate: Callable[[Column], Column], model: LanguageModel) -> Column:
+    scores = (F.col("scores")[position] for position in range(len(model.languages)))
+    return F.array(*map(aggregate, scores)).alias("scores")
+
+
+def _joined_word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``id`` and ``scores`` of each ``word`` of which the model's table knows anything."""
+    own = (F.when(F.col("label") == name, F.col("gain")).otherwise(0.0) for name in model.languages)
+    gains = F.array(*map(F.sum, own))
+    pending, scored = stored(words), []
+    for length in (0, *range(model.longest_ngram, 0, -1)):
+        entries = model.table.where(F.col("length") == length)
+        listed = partial(_list_features, length=length)
+        asked = pending.mapInArrow(listed, "id bigint, feature bigint")
+        found = asked.join(lookup_by(entries, "feature", gains.alias("scores")), "feature")
+        scored.append(stored(found.groupBy("id").agg(_by_language(F.avg, model))))
+        pending = stored(pending.join(scored[-1].hint("shuffle_hash"), "id", "left_anti"))
+        if pending.isEmpty():
+            break
+    return reduce(DataFrame.union, scored)
 
 
 def _identify(
     texts: pa.Array, model: LanguageModel, in_word: np.ndarray, letter: np.ndarray
 ) -> pa.Array:
-    names = pa.array([*model.languages, UNDETERMINED])
-    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    if model.languages:
-        words = _letter_words(texts, in_word)
-        word_ids, distinct = arrays.factorized(words.values)
-        points, bounds = _code_points(distinct)
-        letters = arrays.totals(arrays.totals(letter[points], bounds)[word_ids], words.first)
-        by_word = model.word_scores(distinct)
-        by_text = np.array([arrays.totals(row[word_ids], words.first) for row in by_word])
-        best = np.where(letters, by_text.argmax(axis=0), best)
-        score = np.where(letters, 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0), score)
-    return arrays.structs(lang_pred=names.take(best), score=score)
+    if not model.languages:
+        return _verdicts(np.zeros((1, len(texts))), np.zeros(len(texts)), [])
+    distinct, word_ids, first, letters = _distinct_words(texts, in_word, letter)
+    by_text = np.array([arrays.totals(row[word_ids], first) for row in model.word_scores(distinct)])
+    return _verdicts(by_text, letters, model.languages)
+
+
+def _score_held(
+    texts: pa.Array, model: LanguageModel, in_word: np.ndarray, letter: np.ndarray
+) -> pa.Array:
+    """Each text's ``scores`` from the words that the model holds, and the ``rest`` of its words."""
+    distinct, word_ids, first, letters = _distinct_words(texts, in_word, letter)
+    held = model.holds(distinct)
+    by_word = np.zeros((len(model.languages), len(distinct)))
+    by_word[:, held] = model.word_scores(distinct.filter(held))
+    by_text = np.column_stack([arrays.totals(row[word_ids], first) for row in by_word])
+    scores = arrays.lists(by_text.ravel(), np.arange(len(texts) + 1) * len(model.languages))
+    missing = np.flatnonzero(~held[word_ids])
+    rest = arrays.lists(distinct.take(word_ids[missing]), np.searchsorted(missing, first))
+    return arrays.structs(scores=scores, letters=letters, rest=rest)
+
+
+def _distinct_words(
+    texts: pa.Array, in_word: np.ndarray, letter: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, each word's position among them, and the texts' bounds and letters."""
+    words = _letter_words(texts, in_word)
+    word_ids, distinct = arrays.factorized(words.values)
+    points, bounds = _code_points(distinct)
+    letters = arrays.totals(arrays.totals(letter[points], bounds)[word_ids], words.first)
+    return distinct, word_ids, words.first, letters
+
+
+def _verdicts(by_text: np.ndarray, letters: np.ndarray, languages: list[str]) -> pa.Array:
+    best = np.where(letters, by_text.argmax(axis=0), len(languages))
+    score = np.where(letters, 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0), 0)
+    return arrays.structs(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), score=score)
 
 
 def _word_characters() -> np.ndarray:
@@ -161,6 +272,12 @@ def _features(words: pa.Array, length: int | None) -> tuple[np.ndarray, np.ndarr
     return arrays.owners(arrays.bounds_of(counts)), hashes.view(np.int64)
 
 
+def _list_features(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.rebatched(batches, "word"):
+        owner, features = _features(batch["word"], length or None)
+        yield pa.record_batch({"id": batch["id"].take(owner), "feature": features})
+
+
 def _count_features(
     batches: Iterator[pa.RecordBatch], longest_ngram: int
 ) -> Iterator[pa.RecordBatch]:

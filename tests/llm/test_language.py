@@ -60,6 +60,33 @@ def test_scores_back_off_from_words_to_shorter_ngrams(spark):
         assert (row.lang_pred, row.score) == (best, pytest.approx(certainty, abs=1e-5)), text
 
 
+@pytest.mark.parametrize("max_features", [3, 400])
+def test_no_feature_is_lost_to_the_bound_on_what_travels(spark, max_features):
+    texts = ["THE Katze", "thing", "nichtig 12", "кот", "tam tam", "qa", "ta ät cat und", "saß e"]
+    model = train_language_model(labelled(spark), max_features=max_features)
+    assert 0 < len(model.feature) <= max_features
+    expected = {None: ("und", 0), "12": ("und", 0), "日本語": ("en", pytest.approx(1 / 3))}
+    for text in texts:
+        scores = backoff_scores(text)
+        best = max(scores, key=scores.get)
+        certainty = 1 / sum(math.exp(score - scores[best]) for score in scores.values())
+        expected[text] = best, pytest.approx(certainty, abs=1e-5)
+    docs = table(spark, numbered(list(expected)) * 2)
+    identified = identify_language(docs, model)
+    assert sorted(identified.columns) == sorted({*docs.columns, "lang_pred", "score"})
+    rows = identified.collect()
+    assert len(rows) == 2 * len(expected)
+    for row in rows:
+        assert (row.lang_pred, row.score) == expected[row.text], row.text
+
+
+def test_a_word_seen_once_among_millions_counts_for_its_language(spark):
+    common = spark.range(110).selectExpr("repeat('the ', 100000) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([("katzen", "en"), ("katze", "de")], common.columns)
+    model = train_language_model(common.union(rare))
+    assert identify_language(table(spark, numbered(["katzen"])), model).first().lang_pred == "en"
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_largest_language(spark):
     model = train_language_model(labelled(spark))
     docs = table(spark, numbered([None, "", "12 + 3!", "\u0301", "日本語"]))
