@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm.jobs import repeated_bytes, repeated_passages
 from shelfcast.llm.recompression import recompress, remove_repeated_passages
 from shelfcast.llm.suffix_array import remove_repeated_bytes, suffix_array
 from shelfcast.llm.texts import split_words
 from tests.llm.documents import id_order, numbered, odd_documents, prose, table, words_of
+from tests.usage import usage
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -143,3 +145,22 @@ def test_the_passage_job_matches_a_full_listing(spark, small_dir, corpus):
         digest = hashlib.sha256(" ".join(kept_units(as_words(text), marks)).encode()).hexdigest()
         expected.add((doc_id, len(marks), sum(marks), digest))
     assert set(repeated_passages(spark, small_dir).collect()) == expected
+
+
+def test_shuffled_rows_follow_the_documents_and_not_their_repeats(spark):
+    # Made-up texts of random sentences, each of which recurs in a few other texts.
+    generator = random.Random(0)
+    sentences = [generator.randbytes(60).hex() for _ in range(2000)]
+    docs = table(spark, numbered("".join(generator.choices(sentences, k=60)) for _ in range(100)))
+    used = usage(spark, lambda: remove_repeated_bytes(docs).collect())
+    assert used.shuffled_rows < 20 * 100 + 10 * spark.sparkContext.defaultParallelism**2
+
+
+def test_fragments_that_outweigh_the_texts_are_judged_in_passes(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.repeats.TEXT_BYTES_PER_BUCKET", 1500)
+    check_bytes(spark, patchwork([*"abcd "], 120), 30, keep_first=True, shard_bytes=2000)
+
+
+def test_documents_that_share_a_home_keep_their_own_cuts(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.repeats._home", lambda: F.expr("doc % 2 AS home"))
+    check_bytes(spark, patchwork([*"abcd "], 60), 50, keep_first=False)
