@@ -2,11 +2,12 @@
 
 The tree's upper levels are tables. Spark divides the vectors into cells around sampled centres
 until each cell fits a task, and descends through the pairs of cells, dropping those whose covering
-radii keep them apart. Each pair that is left is one task, which goes on down the two cells' own
-trees. How much is pruned depends on the data: vectors that fill many dimensions evenly leave every
-pair of cells, and the work is then quadratic, though spread evenly.
+radii keep them apart. For each pair that is left, a task goes on down the two cells' own trees. How
+much is pruned depends on the data: vectors that fill many dimensions evenly leave every pair of
+cells. The work is then quadratic, though spread evenly; the space that it takes stays linear.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.statistics import total
 from shelfcast.llm import arrays
 from shelfcast.llm.components import connect, connected_components
 from shelfcast.llm.cover_tree import SLACK, CoverTree, build_tree, distance, similar_nodes
@@ -27,6 +29,8 @@ THRESHOLD = 0.95
 # The most vector components in a cell, and the most cells that one is divided into at a time.
 CELL_VALUES = 2**19
 FAN_OUT = 16
+# The vector components in the block of trees that a task holds while another block streams past.
+BLOCK_VALUES = 2**22
 
 _NODE = "struct<position bigint, content bigint, vec_id bigint>"
 _TREE = (
@@ -138,12 +142,23 @@ def _child_pairs(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
 
 
 def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """For each pair of cells and linked ``node``, its ``links`` and an ``other`` it reaches."""
+    """For each pair of cells and linked ``node``, its ``links`` and an ``other`` it reaches.
+
+    Each tree is stored once, and a task reads two blocks of them. Joining the trees to the pairs
+    would shuffle each tree once for every partner.
+    """
+    (values,) = points.agg(total(F.size("unit"))).first()
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(values / BLOCK_VALUES, math.sqrt(2 * cores)))
     members = points.select("cell", "node", "unit", "weight").groupBy("cell")
-    trees = checkpoint(members.applyInArrow(_plant, f"cell string, tree struct<{_TREE}>"))
-    for side in ("left", "right"):
-        pairs = pairs.join(trees.toDF(side, f"{side}_tree").hint("merge"), side)
-    tasks = pairs.selectExpr("left = right AS same", "left_tree", "right_tree")
+    trees = members.applyInArrow(_plant, f"cell string, tree struct<{_TREE}>")
+    partners = pairs.groupBy("left").agg(F.sort_array(F.collect_list("right")))
+    partners = partners.toDF("cell", "partners").hint("shuffle_hash")
+    trees = checkpoint(trees.join(partners, "cell", "left").repartition(blocks))
+    left = trees.toDF("left", "left_tree", "partners")
+    right = trees.drop("partners").toDF("right", "right_tree").hint("shuffle_replicate_nl")
+    met = left.join(right, F.array_contains("partners", F.col("right")))
+    tasks = met.selectExpr("left = right AS same", "left_tree", "right_tree")
     return tasks.mapInArrow(
         partial(_link_cells, threshold=threshold), f"node {_NODE}, other {_NODE}, links bigint"
     )

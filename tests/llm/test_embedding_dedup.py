@@ -10,6 +10,7 @@ from shelfcast.llm.embedding_dedup import near_duplicate_vectors
 from shelfcast.llm.jobs import similar_embeddings
 from shelfcast.sources.records import records
 from tests.llm.graphs import smallest_reachable
+from tests.usage import usage
 
 COLUMNS = "vec_id bigint, embedding array<double>"
 
@@ -92,3 +93,10 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, medium_dir):
     stored = pq.read_table(f"{medium_dir}/embeddings.parquet").sort_by("vec_id").to_pydict()
     expected = expected_rows(stored["vec_id"], np.array(stored["embedding"]), 0.95)
     assert sorted(similar_embeddings(spark, medium_dir).collect()) == expected
+
+
+def test_trees_are_not_shuffled_for_each_pair_of_cells(spark):
+    vectors = np.random.default_rng(0).normal(size=(1500, 64))
+    rows = records(spark, enumerate(vectors.tolist()), COLUMNS)
+    used = usage(spark, lambda: near_duplicate_vectors(rows, cell_values=64 * 64).collect())
+    assert used.shuffled_bytes < 20 * vectors.nbytes
