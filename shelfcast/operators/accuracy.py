@@ -10,20 +10,26 @@ from shelfcast.operators.hierarchy import LEVELS, by_every_level
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import top_per_group
 from shelfcast.operators.reshape import history_stretches
+from shelfcast.session import partitions_for
 from shelfcast.timeline import HORIZON_DAYS, Span, Timeline
 
 WORST_SERIES = 10
 
+# The forecasts that one task groups and sorts.
+FORECASTS_PER_PARTITION = 250_000
+
 
 def attach_actuals(forecasts: DataFrame, sales: DataFrame, lookback: int = 0) -> DataFrame:
     """Each distinct forecast with its series' hierarchy, ``demand`` and ``error``, where known.
 
     ``earlier_demand`` is that of ``lookback`` days before. Only the day columns that the forecasts
-    reach are read, and the sales stay one row for each series.
+    reach are read, and the sales stay one row for each series. The result is partitioned by ``id``,
+    into more partitions the more forecasts there are, so work by series needs no further shuffle.
     """
     history, day = Timeline.of(sales).history, day_number("date")
     clamped = F.greatest(F.least(day, F.lit(history.last)), F.lit(history.first))
-    first, last = forecasts.agg(F.min(clamped), F.max(clamped)).first()
+    first, last, count = forecasts.agg(F.min(clamped), F.max(clamped), F.count("*")).first()
+    partitions = partitions_for(forecasts.sparkSession, count, FORECASTS_PER_PARTITION)
     days = Span(first or history.last, last or history.last).with_lookback(lookback) & history
     actuals = history_stretches(sales, SERIES, days, max_days=len(days))
 
@@ -31,7 +37,8 @@ def attach_actuals(forecasts: DataFrame, sales: DataFrame, lookback: int = 0) ->
         return F.get("demand", day_no - days.first)
 
     return (
-        forecasts.distinct()
+        forecasts.repartition(partitions, "id")
+        .distinct()
         .join(broadcast_if_small(actuals), "id", "left")
         .withColumns({"demand": demand_on(day), "earlier_demand": demand_on(day - lookback)})
         .withColumn("error", F.col("prediction") - F.col("demand"))

@@ -42,7 +42,6 @@ def blend(forecasts: DataFrame) -> DataFrame:
     )
     return (
         forecasts.where(prediction.isNotNull())
-        .repartition("id")
         .select("id", *RUN, "date", F.inline(roles))
         .withColumn("past_error", F.avg("squared").over(so_far))
         .where(prediction.isNotNull() & F.datediff("date", "origin").between(1, HORIZON_DAYS))
@@ -64,7 +63,6 @@ def intervals(forecasts: DataFrame, lower: int, upper: int) -> DataFrame:
     residual = F.struct((-F.col("error")).alias("size"), _known_from().alias("known_from"))
     runs = (
         forecasts.where(F.col("prediction").isNotNull())
-        .repartition("model", "id")
         .groupBy(*RUN, "id")
         .agg(
             F.collect_list(day).alias("days"),
