@@ -31,14 +31,46 @@ def _grouping_sets(rows: DataFrame, sets: list[list[str]], by: list[str]) -> Gro
     return rows.groupingSets([[*columns, *by] for columns in sets], *columns, *by)
 
 
+def _by_levels(
+    rows: DataFrame, products: Mapping[str, str], by: list[str], *measures: Column
+) -> DataFrame:
+    sets = [product + place for product in _choices(products) for place in _choices(PLACE_LEVELS)]
+    labels = _group_labels("product", products) + _group_labels("place", PLACE_LEVELS)
+    grouped = _grouping_sets(rows, sets, by).agg(*labels, *measures)
+    return grouped.drop(*products.values(), *PLACE_LEVELS.values())
+
+
 def by_every_level(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:
     """Aggregate by ``by`` within each group of each level combination, in one shuffle."""
-    sets = [
-        product + place for product in _choices(PRODUCT_LEVELS) for place in _choices(PLACE_LEVELS)
-    ]
-    labels = _group_labels("product", PRODUCT_LEVELS) + _group_labels("place", PLACE_LEVELS)
-    grouped = _grouping_sets(rows, sets, by).agg(*labels, *measures)
-    return grouped.drop(*PRODUCT_LEVELS.values(), *PLACE_LEVELS.values())
+    return _by_levels(rows, PRODUCT_LEVELS, by, *measures)
+
+
+def by_upper_levels(rows: DataFrame, by: list[str], *sums: Column) -> DataFrame:
+    """The nine combinations of :func:`by_every_level` above the item. Each of ``sums`` has the name
+    of the column that it adds up, since they are taken for each department and store first."""
+    products = {level: column for level, column in PRODUCT_LEVELS.items() if level != "item"}
+    finest = rows.groupBy(*products.values(), *PLACE_LEVELS.values(), *by).agg(*sums)
+    return _by_levels(finest, products, by, *sums)
+
+
+def spread_items(rows: DataFrame, partitions: int) -> DataFrame:
+    """Partition by the item, as ``product``, for :func:`by_item_levels`."""
+    named = rows.withColumn("product", F.coalesce("item_id", F.lit(ALL)))
+    return named.repartition(partitions, "product")
+
+
+def by_item_levels(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:
+    """The other three combinations, which have more groups than there are series. After
+    :func:`spread_items`, neither they nor later work on each group take a shuffle."""
+    members = {ALL: F.lit(ALL)} | {
+        level: F.coalesce(column, F.lit(ALL)) for level, column in PLACE_LEVELS.items()
+    }
+    places = (
+        F.struct(F.lit(level).alias("place_level"), member.alias("place"))
+        for level, member in members.items()
+    )
+    placed = rows.select("*", F.lit("item").alias("product_level"), F.inline(F.array(*places)))
+    return placed.groupBy(*GROUP, *by).agg(*measures)
 
 
 def by_every_place(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:

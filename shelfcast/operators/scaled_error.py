@@ -7,11 +7,19 @@ from shelfcast.columns import HIERARCHY, RUN, SERIES
 from shelfcast.functions.arrays import array_of, constant_array
 from shelfcast.functions.days import day_number
 from shelfcast.functions.statistics import total
-from shelfcast.operators.accuracy import forecast_pairs, hierarchy_cells
+from shelfcast.operators.accuracy import FORECASTS_PER_PARTITION, forecast_pairs
 from shelfcast.operators.calendar import Weeks
-from shelfcast.operators.hierarchy import GROUP, LEVELS, by_every_level
+from shelfcast.operators.hierarchy import (
+    GROUP,
+    LEVELS,
+    by_every_level,
+    by_item_levels,
+    by_upper_levels,
+    spread_items,
+)
 from shelfcast.operators.prices import price_on, priced_history
 from shelfcast.operators.reshape import pack_history
+from shelfcast.session import partitions_for
 from shelfcast.timeline import Span, Timeline
 
 WEIGHT_DAYS = 28
@@ -19,6 +27,9 @@ WEIGHT_DAYS = 28
 # Histories are added up as rows of this many day columns, not as one row for each day.
 BLOCK_DAYS = 32
 
+# The histories that one task adds up by item.
+SERIES_PER_PARTITION = 1000
+
 
 def weighted_scaled_error(
     forecasts: DataFrame, sales: DataFrame, prices: DataFrame, calendar: DataFrame
@@ -27,14 +38,12 @@ def weighted_scaled_error(
 
     Groups whose demand never changed up to the run's origin have no scale and are left out.
     """
-    origin_day = day_number("origin").alias("origin_day")
-    origins = [day for (day,) in forecasts.select(origin_day).distinct().collect()]
-    errors = (
-        hierarchy_cells(forecast_pairs(forecasts, sales))
-        .groupBy(*RUN, *GROUP, origin_day)
-        .agg(F.avg(F.col("error") * F.col("error")).alias("squared_error"))
-    )
-    scales = _group_scales(sales, origins)
+    counts = dict(forecasts.groupBy(day_number("origin")).count().collect())
+    origins = list(counts)
+    errors = _group_errors(forecast_pairs(forecasts, sales), sum(counts.values()))
+    history = Timeline.of(sales).history
+    items, upper = (_group_scales(blocks, history, origins) for blocks in _group_blocks(sales))
+    scales = items.union(upper)
     weights = _group_revenues(sales, prices, calendar, origins)
     error = F.sqrt(F.try_divide("squared_error", "scale"))
     weight = F.when(error.isNotNull(), F.col("revenue"))
@@ -49,37 +58,50 @@ def weighted_scaled_error(
     )
 
 
+def _group_errors(pairs: DataFrame, count: int) -> DataFrame:
+    """Each run's mean squared error over the daily totals of each group."""
+    by, error = [*RUN, "date"], F.sum("error").alias("error")
+    spread = spread_items(pairs, partitions_for(pairs.sparkSession, count, FORECASTS_PER_PARTITION))
+    squared = F.avg(F.col("error") * F.col("error")).alias("squared_error")
+    items, upper = (
+        cells.groupBy(*RUN, *GROUP).agg(squared)
+        for cells in (by_item_levels(spread, by, error), by_upper_levels(pairs, by, error))
+    )
+    return items.union(upper).withColumn("origin_day", day_number("origin"))
+
+
 def _eves(history: Span) -> range:
     """The day before each block."""
     return range(history.first - 1, history.last, BLOCK_DAYS)
 
 
-def _group_blocks(sales: DataFrame) -> DataFrame:
+def _group_blocks(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every group's daily totals in blocks, where ``day_<k>`` is the total of day ``eve + k``.
 
     ``day_0`` repeats the last day of the block before, so a block holds all of its own changes.
+    The items' groups come apart from those above them, so that their blocks are never shuffled.
     """
     history = Timeline.of(sales).history
     eves = constant_array(_eves(history), "int")
     offsets = range(BLOCK_DAYS + 1)
-    blocks = (
-        pack_history(sales, SERIES)
-        .withColumn("eve", F.explode(eves))
-        .selectExpr(
-            *HIERARCHY,
-            "eve",
-            *(f"coalesce(get(demand, eve + {k - history.first}), 0) AS day_{k}" for k in offsets),
-        )
-    )
-    return by_every_level(blocks, ["eve"], *(F.expr(f"sum(day_{k}) AS day_{k}") for k in offsets))
+    days = [f"coalesce(get(demand, eve + {k - history.first}), 0) AS day_{k}" for k in offsets]
+    sums = [F.expr(f"sum(day_{k}) AS day_{k}") for k in offsets]
+
+    def blocks(series: DataFrame) -> DataFrame:
+        return series.withColumn("eve", F.explode(eves)).selectExpr("*", *days)
+
+    series = pack_history(sales, SERIES)
+    partitions = partitions_for(sales.sparkSession, sales.count(), SERIES_PER_PARTITION)
+    items = by_item_levels(blocks(spread_items(series, partitions)), ["eve"], *sums)
+    return items, by_upper_levels(blocks(series), ["eve"], *sums).repartition(*GROUP)
 
 
-def _group_scales(sales: DataFrame, origins: list[int]) -> DataFrame:
+def _group_scales(blocks: DataFrame, history: Span, origins: list[int]) -> DataFrame:
     """Each group's mean squared daily change from its first non-zero day through each origin.
 
     A block carries the totals of those before it, so an origin meets only the block that it is in.
     """
-    history, offsets = Timeline.of(sales).history, range(1, BLOCK_DAYS + 1)
+    offsets = range(1, BLOCK_DAYS + 1)
     origins_by_block = [
         [day for day in origins if eve < min(day, history.last) <= eve + BLOCK_DAYS]
         for eve in _eves(history)
@@ -101,9 +123,8 @@ def _group_scales(sales: DataFrame, origins: list[int]) -> DataFrame:
     squared_changes = F.zeroifnull("earlier") + known_squares - F.pow("opening", 2)
     changes = last_day - F.col("start")
     return (
-        _group_blocks(sales)
-        # Shuffling first keeps the sums below out of the aggregate's method, which is long already.
-        .repartition(*GROUP)
+        # Sorting first keeps the sums below out of the aggregate's method, which is long already.
+        blocks.sortWithinPartitions(*GROUP, "eve")
         .withColumn("days", array_of(f"day_{k}" for k in offsets))
         .withColumn("opening", F.get(F.array_remove("days", 0), 0))
         .withColumn("start", F.col("eve") + F.array_position("days", F.col("opening")))

@@ -103,3 +103,10 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, odd_dir, expla
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, explain):
     for job in (sales.top_items_per_store, forecasts.worst_forecast_series):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", explain(job(spark, odd_dir)))
+
+
+def test_scaled_errors_shuffle_no_daily_totals_of_items(spark, odd_dir, explain):
+    plan = explain(forecasts.weighted_scaled_error(spark, odd_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    daily = [key for key in keys if re.search(r"\b(date|eve)#", key)]
+    assert daily and not re.search(r"\b(item_id|product)#", "".join(daily))
