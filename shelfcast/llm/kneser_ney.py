@@ -9,24 +9,28 @@ shards. With ``left(h)`` for the share that a context ``h`` leaves to the next l
 
 Each factor depends on one n-gram. A text's log probability is therefore a sum with one ``term`` for
 each of its words, pairs and trigrams, and each shard adds up the terms that it holds.
+
+A pair's shard has the pair, its figures as a context, and the trigrams that end in it. N-grams
+travel in packets, and only the figures of words and of repeated contexts are stored on the way.
 """
 
 import io
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import keyed_uniform
-from shelfcast.llm import arrays
+from shelfcast.llm import arrays, packets
 from shelfcast.llm.frames import (
     KEY,
     KEY_COLUMNS,
@@ -46,11 +50,17 @@ KEPT_QUANTILE = 0.9
 NGRAMS_PER_SHARD = 2**20
 MIN_SHARDS = 16
 TEXT_BYTES_PER_TASK = 12 * 2**20
-SCORING_PASSES = 4
+SCORING_PASSES = 6
 # Shards are built in up to so many passes, each of which releases the space of its shuffle.
 PACKING_PASSES = 4
 
-_WORDS = ["first", "previous", "word"]
+# Text has about one distinct n-gram for every so many bytes, or fewer.
+_BYTES_PER_NGRAM = 4
+# A task gathers about so many trigrams before it deals them out.
+_BUNDLE_SIZE = 2**20
+# N-grams are tallied by whether their count is 1, 2, 3, 4 or more.
+_CLASSES = 5
+_SUMMARY = f"{packets.COLUMNS}, figures array<bigint>"
 _UNKNOWN, _BOUNDARY = arrays.scramble(np.array([1, 2], np.uint64)).view(np.int64).tolist()
 # The discounts of counts 1, 2 and more, where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -60,17 +70,43 @@ _TURN = 21
 _UNITS_PER_NAT = 2**24
 
 
+class Turn(NamedTuple):
+    """The shards whose number leaves the remainder ``number`` when it is divided by ``of``."""
+
+    number: int = 0
+    of: int = 1
+
+    def has(self, shards):
+        return shards % self.of == self.number
+
+
+class _Smoothing(NamedTuple):
+    """The discounts of each order, by count from 0 on, and what is known of all words together."""
+
+    trigrams: np.ndarray
+    pairs: np.ndarray
+    words: np.ndarray
+    min_trigram_count: int
+    total: int
+    even_share: float
+    left_out: int
+
+
 @dataclass(frozen=True)
 class TrigramModel:
-    """``shards`` has a row of packed ``entries`` for each ``shard``. ``opening`` is the logarithm
-    of what the start of a text leaves to lower orders, and ``unseen`` that of the probability of a
-    word without an entry. ``vocabulary`` has the keys of the words only if they were restricted."""
-
-    shards: DataFrame
+    """``parts`` gives the rows of a turn's shards, and ``entries`` the keys and terms that one
+    shard's rows stand for. ``opening`` is the logarithm of what the start of a text leaves to lower
+    orders, and ``unseen`` that of the probability of a word without an entry. ``vocabulary`` has
+    the keys of the words only if they were restricted. If the model is stored, ``shards`` has a row
+    of packed ``entries`` for each ``shard``."""
+
+    parts: Callable[[Turn], DataFrame]
+    entries: Callable[[pa.Table], list[np.ndarray]]
     shard_count: int
     opening: float
     unseen: float
     vocabulary: np.ndarray | None
+    shards: DataFrame | None = None
 
 
 def train_trigram_model(
@@ -80,6 +116,7 @@ def train_trigram_model(
     min_trigram_count: int = 1,
     shard_count: int | None = None,
     ngrams_per_shard: int = NGRAMS_PER_SHARD,
+    store: bool = True,
 ) -> TrigramModel:
     """Train on the ``text`` of all rows, unless ``max_documents`` asks for a sample of that size.
 
@@ -87,8 +124,10 @@ def train_trigram_model(
     ``vocabulary_size`` asks for the most frequent ones only. All trigrams are kept too, unless
     ``min_trigram_count`` is raised: a rarer one then gives its whole count to the lower orders.
     Without any text, all words are equally likely. Unless a ``shard_count`` is given, shards are
-    added as the counts grow, so that a task holds no more than about ``ngrams_per_shard`` of any
-    model.
+    added as the text grows, so that a task holds about ``ngrams_per_shard`` of any model.
+
+    Without ``store``, shards are built while they are used and take no space afterwards. That suits
+    a model that scores once. ``trusted`` is read several times, and must stay the same meanwhile.
     """
     if max_documents is not None:
         trusted = trusted.where(keyed_uniform(0, "text") < max_documents / max(trusted.count(), 1))
@@ -97,33 +136,33 @@ def train_trigram_model(
     if vocabulary_size is not None:
         vocabulary, left_out = _most_frequent(texts, vocabulary_size)
 
-    tally = partial(_tally, vocabulary=vocabulary)
-    tallies = texts.mapInArrow(tally, "first bigint, previous bigint, word bigint, count bigint")
-    counted = tallies.groupBy(_WORDS).agg(F.sum("count").alias("count"))
-    trigrams = stored(counted.sortWithinPartitions("previous", "word"))
-    count = F.col("count")
-    discount = F.when(count < min_trigram_count, count).otherwise(_discount(trigrams))
-    trigrams = trigrams.withColumn("discount", discount)
-
-    pairs = stored(_pair_counts(trigrams).sortWithinPartitions("previous", "word"))
-    pairs = pairs.withColumn("discount", _discount(pairs))
-    words, unseen = _word_table(pairs, left_out)
-
-    start = pairs.where((F.col("previous") == _BOUNDARY) & (F.col("word") == _BOUNDARY))
-    opening = start.agg(F.sum(_log_left())).first()[0]
-    kept = trigrams.where(count >= min_trigram_count)
-    needed = math.ceil((words.count() + pairs.count() + kept.count()) / ngrams_per_shard)
-    if shard_count is None:
-        shard_count = max(MIN_SHARDS, needed)
-    passes = max(1, min(PACKING_PASSES, needed))
-    entries = _entries(words, pairs, kept).withColumn("shard", F.pmod("suffix", F.lit(shard_count)))
-
-    def pack(turn: int) -> DataFrame:
-        own = entries.where(F.col("shard") % passes == turn)
-        return stored(own.groupBy("shard").applyInArrow(_pack, "shard bigint, entries binary"))
+    needed = math.ceil(text_bytes(trusted) / _BYTES_PER_NGRAM / ngrams_per_shard)
+    shard_count = shard_count or max(MIN_SHARDS, needed)
 
-    shards = reduce(DataFrame.union, map(pack, range(passes)))
-    return TrigramModel(shards, shard_count, opening or 0.0, unseen, vocabulary)
+    def trigrams(turn: Turn, by_context: bool) -> DataFrame:
+        return texts.mapInArrow(
+            lambda batches: _tally(batches, vocabulary, shard_count, turn, by_context),
+            packets.COLUMNS,
+        )
+
+    contexts = stored(_by_shard(trigrams(Turn(), True), _SUMMARY, _contexts, min_trigram_count))
+    uses = _by_shard(trigrams(Turn(), False), packets.COLUMNS, _word_uses, shard_count)
+    words = stored(_by_shard(uses, _SUMMARY, _word_figures))
+    smoothing, opening = _smoothing(contexts, words, min_trigram_count, left_out)
+    contexts, words = contexts.drop("figures"), words.drop("figures")
+
+    def parts(turn: Turn) -> DataFrame:
+        in_context = trigrams(turn, True).union(contexts)
+        weighed = _by_shard(in_context, packets.COLUMNS, _weigh, smoothing, shard_count)
+        of_words = words.mapInArrow(
+            lambda batches: _word_parts(batches, smoothing, shard_count, turn), packets.COLUMNS
+        )
+        return weighed.union(of_words).union(contexts.where(turn.has(F.col("shard"))))
+
+    unseen = math.log(smoothing.even_share / smoothing.total)
+    entries = partial(_entries, smoothing=smoothing)
+    model = TrigramModel(parts, entries, shard_count, opening, unseen, vocabulary)
+    return _stored_model(model, max(1, min(PACKING_PASSES, needed))) if store else model
 
 
 def perplexities(
@@ -135,30 +174,35 @@ def perplexities(
     """The key and the ``perplexity`` of each document that has a word. Its end counts as a word.
 
     Documents are cut into slices, and a task joins one slice with one shard, so a frequent phrase
-    is spread over all slices. The slices are worked off in ``passes``, which divides the space that
-    the shuffle takes by as much.
+    is spread over all slices. The shards are worked off in ``passes``, which divides the space that
+    the shuffles take by as much. Each pass reads all texts.
     """
     tasks = max(1, math.ceil(text_bytes(docs) / text_bytes_per_task))
-    passes = min(passes, tasks)
-    per_pass = math.ceil(tasks / (model.shard_count * passes))
-    texts = keyed(docs, valid_text())
-    texts = texts.withColumn("slice", F.pmod(F.xxhash64(*KEY), F.lit(passes * per_pass)))
-    request = partial(_requests, vocabulary=model.vocabulary, shard_count=model.shard_count)
-
-    def score(first: int) -> DataFrame:
-        last = first + per_pass - 1
-        requests = texts.where(F.col("slice").between(first, last)).mapInArrow(
-            request, f"{KEY_COLUMNS}, slice bigint, shard bigint, ngrams array<bigint>"
+    passes, slices = min(passes, tasks, model.shard_count), max(1, tasks // model.shard_count)
+    # Answers name a document by its place in a bundle, which a repeated task must fill alike.
+    texts = keyed(docs, valid_text()).sortWithinPartitions(KEY)
+    vocabulary, shard_count, entries = model.vocabulary, model.shard_count, model.entries
+
+    def score(turn: Turn) -> DataFrame:
+        requests = texts.mapInArrow(
+            lambda batches: _requests(batches, vocabulary, shard_count, turn),
+            f"{packets.COLUMNS}, bundle bigint",
         )
-        own_slices = F.sequence(F.lit(first), F.lit(last)).cast("array<bigint>")
-        shards = model.shards.withColumn("slice", F.explode(own_slices))
+        requests = requests.withColumn("slice", F.pmod(F.hash("bundle"), F.lit(slices)))
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+        shards = model.parts(turn).withColumn("slice", every_slice)
         joined = requests.groupBy("slice", "shard").cogroup(shards.groupBy("slice", "shard"))
-        parts = joined.applyInArrow(_answer, f"{KEY_COLUMNS}, ngrams bigint, terms bigint")
-        nats = F.sum("terms") / _UNITS_PER_NAT + model.opening
-        perplexity = F.exp(-model.unseen - nats * len(_WORDS) / F.sum("ngrams"))
-        return stored(parts.groupBy(KEY).agg(perplexity.alias("perplexity")))
+        answers = joined.applyInArrow(
+            lambda asked, shard: _answer(asked, *entries(shard)),
+            "bundle bigint, kind string, data binary",
+        )
+        sums = f"{KEY_COLUMNS}, trigrams bigint, terms bigint"
+        return stored(answers.groupBy("bundle").applyInArrow(_add_answers, sums))
 
-    return reduce(DataFrame.union, map(score, range(0, passes * per_pass, per_pass)))
+    parts = reduce(DataFrame.union, (score(Turn(number, passes)) for number in range(passes)))
+    nats = F.sum("terms") / _UNITS_PER_NAT + model.opening
+    perplexity = F.exp(-model.unseen - nats * passes / F.sum("trigrams"))
+    return parts.groupBy(KEY).agg(perplexity.alias("perplexity"))
 
 
 def classify_by_perplexity(
@@ -193,19 +237,18 @@ def _word_keys(words: pa.Array) -> np.ndarray:
     return arrays.segment_hashes(*arrays.flat_bytes(words)).view(np.int64)
 
 
-def _extended(ngrams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of n-grams with one more word at their end."""
-    bits = ngrams.view(np.uint64)
-    return (bits << _TURN | bits >> (64 - _TURN)).view(np.int64) ^ words
+def _extended(ngrams: np.ndarray, endings: np.ndarray, words: int = 1) -> np.ndarray:
+    """The keys of n-grams with ``endings`` of so many ``words`` after them."""
+    bits, turn = ngrams.view(np.uint64), words * _TURN
+    return (bits << turn | bits >> (64 - turn)).view(np.int64) ^ endings
+
+
+def _shards(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    return keys.astype(np.uint32) % np.uint32(shard_count)
 
 
-def _key(*words: str) -> Column:
-    """The key that :func:`_extended` gives the n-gram of these columns."""
-    key = F.col(words[0])
-    for word in words[1:]:
-        turned = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
-        key = turned.bitwiseXOR(F.col(word))
-    return key
+def _by_shard(rows: DataFrame, schema: str, work: Callable[..., pa.Table], *arguments) -> DataFrame:
+    return rows.groupBy("shard").applyInArrow(lambda shard: work(shard, *arguments), schema)
 
 
 def _most_frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
@@ -230,154 +273,308 @@ def _trigrams(texts: pa.Array, vocabulary: np.ndarray | None) -> tuple[np.ndarra
     return arrays.owners(arrays.bounds_of(counts)), tokens[at], tokens[1:][at], tokens[2:][at]
 
 
+def _bundles(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """Consecutive ``parts`` in lists of a bounded size."""
+    bundle, size = [], 0
+    for part in parts:
+        bundle.append(part)
+        size += max(map(len, part))
+        if size >= _BUNDLE_SIZE:
+            yield bundle
+            bundle, size = [], 0
+    if bundle:
+        yield bundle
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the distinct ``keys``, and one row for each of those."""
+    ids, distinct = pd.factorize(keys)
+    rows = np.empty(len(distinct), np.int64)
+    rows[ids] = np.arange(len(ids))
+    return ids, rows
+
+
+def _sums(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, ids, values)
+    return sums
+
+
+def _classes(ids: np.ndarray | int, counts: np.ndarray, size: int) -> np.ndarray:
+    """A row for each class of ``counts``, with the number of them that each id has."""
+    cells = np.minimum(counts, _CLASSES) * size + ids
+    return np.bincount(cells, minlength=(_CLASSES + 1) * size).reshape(_CLASSES + 1, size)[1:]
+
+
+def _merged(columns: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The three words and the summed count of each distinct trigram."""
+    first, previous, word, count = columns
+    ids, rows = _distinct(_extended(_extended(first, previous), word))
+    return first[rows], previous[rows], word[rows], _sums(ids, count, len(rows))
+
+
+def _pairs(previous: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pair that each distinct trigram ends in, and the words and counts of the pairs. A pair
+    counts the distinct words before it, but one that opens texts keeps its own count."""
+    ids, rows = _distinct(_extended(previous, word))
+    counts = _sums(ids, np.where(previous == _BOUNDARY, count, 1), len(rows))
+    return ids, previous[rows], word[rows], counts
+
+
 def _tally(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: np.ndarray | None,
+    shard_count: int,
+    turn: Turn,
+    by_context: bool,
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = (batch["text"][rows] for rows in arrays.chunks(batch["text"]))
-        found = (pa.table(list(_trigrams(texts, vocabulary)[1:]), _WORDS) for texts in parts)
-        grouped = pa.concat_tables(found).group_by(_WORDS, use_threads=False)
-        counted = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
-        # Rows that share a word compress better side by side.
-        yield from counted.take(np.argsort(counted["previous"].to_numpy())).to_batches()
-
-
-def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
-    """The discounts of counts 0, 1, 2 and more, from the numbers of n-grams with small counts."""
-    having = (once, twice, thrice, four_times)
+    """The counted trigrams of a turn's shards, for these or else for those of their contexts."""
+
+    def own(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        _, first, previous, word = _trigrams(texts, vocabulary)
+        at = np.flatnonzero(turn.has(_shards(_extended(previous, word), shard_count)))
+        return first[at], previous[at], word[at], np.ones_like(at)
+
+    for bundle in _bundles(own(rows["text"]) for rows in arrays.rebatched(batches, "text")):
+        first, previous, word, count = _merged(packets.joined(bundle, 4))
+        pair = _extended(first, previous) if by_context else _extended(previous, word)
+        dealt = packets.dealt(_shards(pair, shard_count), "trigrams", first, previous, word, count)
+        yield from dealt.to_batches()
+
+
+def _summary(shard: pa.Table, kind: str, columns: list[np.ndarray], *figures) -> pa.Table:
+    """A packet that stays in its shard, with ``figures`` to be added up over all shards."""
+    order = np.argsort(columns[0])
+    data = packets.packed(*(column[order] for column in columns))
+    packet = packets.addressed([(shard["shard"][0].as_py(), kind, data)])
+    return packet.append_column("figures", pa.array([np.concatenate(figures, axis=None)]))
+
+
+def _contexts(shard: pa.Table, min_trigram_count: int) -> pa.Table:
+    """For each context that was seen more than once: the total of the counts after it, that of the
+    pruned ones, and the classes of the others."""
+    first, previous, _, count = _merged(packets.gathered(shard, "trigrams", 4))
+    ids, rows = _distinct(_extended(first, previous))
+    first, previous, kept = first[rows], previous[rows], count * (count >= min_trigram_count)
+    totals = (_sums(ids, part, len(rows)) for part in (count, count - kept))
+    figures = np.vstack([*totals, _classes(ids, kept, len(rows))])
+    repeated = figures[0] > 1
+    columns = [_extended(first, previous)[repeated], *figures[:, repeated]]
+    opening = figures[:, previous == _BOUNDARY].sum(axis=1)
+    return _summary(shard, "contexts", columns, _classes(0, count, 1), opening)
+
+
+def _word_uses(shard: pa.Table, shard_count: int) -> pa.Table:
+    """For each word of a shard's pairs: that shard, the number of the pairs that end in the word,
+    and the total and the classes of the counts of those that begin with it."""
+    _, previous, word, count = _pairs(*_merged(packets.gathered(shard, "trigrams", 4))[1:])
+    ids, words = pd.factorize(np.concatenate([previous, word]))
+    (begins, ends), size = np.split(ids, 2), len(words)
+    user = np.full(size, shard["shard"][0].as_py())
+    figures = _sums(ends, 1, size), _sums(begins, count, size), *_classes(begins, count, size)
+    return packets.dealt(_shards(words, shard_count), "uses", words, user, *figures)
+
+
+def _word_figures(shard: pa.Table) -> pa.Table:
+    """The uses of a shard's words, each with the word's figures over all of its uses."""
+    word, user, *figures = packets.gathered(shard, "uses", 4 + _CLASSES)
+    ids, words = pd.factorize(word)
+    figures = np.array([_sums(ids, figure, len(words)) for figure in figures])
+    ordinary = np.count_nonzero(~np.isin(words, [_UNKNOWN, _BOUNDARY]))
+    overall = figures[2:].sum(axis=1), _classes(0, figures[0], 1), ordinary
+    return _summary(shard, "uses", [word, user, *figures[:, ids]], *overall)
+
+
+def _discounts(classes: np.ndarray) -> np.ndarray:
+    """The discount of count 0 and of each class, from the numbers of n-grams in the classes."""
+    having, found = classes[:4].tolist(), _DEFAULT_DISCOUNTS
     if all(having):
-        ratio = once / (once + 2 * twice)
-        found = [k - (k + 1) * ratio * having[k] / having[k - 1] for k in (1, 2, 3)]
-        if min(found) > 0:
-            return (0.0, *found)
-    return (0.0, *_DEFAULT_DISCOUNTS)
-
-
-def _discount(ngrams: DataFrame) -> Column:
-    having = ngrams.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first()
-    return F.lit(list(_discounts(*having)))[F.least("count", F.lit(3)).cast("int")]
-
-
-def _log_left() -> Column:
-    return F.zeroifnull(F.log(F.try_divide("freed", "total")))
-
-
-def _lower_order(ngrams: DataFrame, words: list[str], continuations: Column) -> DataFrame:
-    """For each n-gram that is one word shorter, the ``count`` of ``continuations`` that end in it,
-    and as a context the ``total`` of the counts after it and what discounting ``freed`` of them."""
-    ending = *words[1:], continuations, F.lit(0), F.lit(0)
-    beginning = *words[:-1], F.lit(0), "count", "discount"
-    keys = ", ".join(f"{name} bigint" for name in words[1:])
-    fields = f"struct<{keys}, count bigint, total bigint, freed double>"
-    roles = F.array(*(F.struct(*role).cast(fields) for role in (ending, beginning)))
-    sums = (F.sum(name).alias(name) for name in ("count", "total", "freed"))
-    return ngrams.select(F.inline(roles)).groupBy(words[1:]).agg(*sums)
-
-
-def _pair_counts(trigrams: DataFrame) -> DataFrame:
-    """A pair counts the distinct words before it, but one that opens texts keeps its own count."""
-    opens_text = F.col("previous") == _BOUNDARY
-    return _lower_order(trigrams, _WORDS, F.when(opens_text, F.col("count")).otherwise(1))
-
-
-def _word_table(pairs: DataFrame, left_out: int) -> tuple[DataFrame, float]:
-    """Each word's counts, ``probability`` and ``term``, and the log probability of an unseen word,
-    to which the terms are added. Words ``left_out`` of the vocabulary share one probability."""
-    words = stored(_lower_order(pairs.where(F.col("count") > 0), _WORDS[1:], F.lit(1)))
-    discount, word = _discount(words), F.col("word")
-    ordinary = F.count_if(~word.isin(_UNKNOWN, _BOUNDARY))
-    size, total, freed = words.agg(ordinary, F.sum("count"), F.sum(discount)).first()
-    total, even_share = total or 1, (freed or 1) / (size + 2)
-    mass = F.col("count") - discount + even_share
-    shared = F.when(word == _UNKNOWN, math.log1p(left_out)).otherwise(0)
-    term = F.log(mass / even_share) + _log_left() - shared
-    unseen = math.log(even_share / total)
-    return words.withColumns({"probability": mass / total, "term": term}), unseen
-
-
-def _entries(words: DataFrame, pairs: DataFrame, trigrams: DataFrame) -> DataFrame:
-    """Each ``ngram`` with the ``suffix`` of at most two words that chooses its shard. A trigram has
-    only a ``weight`` so far, and finds the ``probability`` of its suffix in that shard."""
-    rest = F.col("count") - F.col("discount")
-    zero, one = F.lit(0.0), F.lit(1.0)
-    pair = _key("previous", "word")
-
-    contexts = pairs.where(F.col("total") > 0).select(pair.alias("context"), "freed")
-    trigrams = trigrams.withColumn("context", _key("first", "previous"))
-    trigrams = trigrams.join(contexts.hint("shuffle_hash"), "context")
-
-    before = words.select(F.col("word").alias("previous"), "total", "freed")
-    pairs = pairs.where(F.col("count") > 0).withColumn("log_left", _log_left())
-    pairs = pairs.drop("total", "freed").join(before.hint("shuffle_hash"), "previous")
-    pairs = pairs.join(words.select("word", "probability").hint("shuffle_hash"), "word")
-    lower = F.col("freed") * F.col("probability")
-    term = F.log1p(rest / lower) + F.col("log_left")
-    return (
-        words.select("word", "word", zero, one, "term")
-        .union(pairs.select(pair, pair, zero, (rest + lower) / F.col("total"), term))
-        .union(trigrams.select(_key(*_WORDS), pair, rest / F.col("freed"), one, zero))
-        .toDF("ngram", "suffix", "weight", "probability", "term")
-    )
+        ratio = having[0] / (having[0] + 2 * having[1])
+        estimated = [k - (k + 1) * ratio * having[k] / having[k - 1] for k in (1, 2, 3)]
+        if min(estimated) > 0:
+            found = estimated
+    return np.pad([0.0, *found], (0, _CLASSES - len(found)), "edge")
 
 
-def _pack(entries: pa.Table) -> pa.Table:
-    """A shard as one compressed value, which is cheap to hand to each slice."""
-    order = np.argsort(entries["ngram"].to_numpy())
-    ngram, suffix, weight, probability, term = (
-        entries[name].to_numpy()[order]
-        for name in ("ngram", "suffix", "weight", "probability", "term")
-    )
-    nats = term + np.log1p(weight / probability[np.searchsorted(ngram, suffix)])
+def _smoothing(
+    contexts: DataFrame, words: DataFrame, min_trigram_count: int, left_out: int
+) -> tuple[_Smoothing, float]:
+    """What all shards share, and the logarithm of what the start of a text leaves."""
+
+    def summed(summaries: DataFrame, size: int) -> list[np.ndarray]:
+        sums = summaries.agg(*(F.zeroifnull(F.sum(F.col("figures")[at])) for at in range(size)))
+        return np.split(np.array(sums.first()), [_CLASSES])
+
+    of_trigrams, (texts, pruned, *opening) = summed(contexts, 2 * _CLASSES + 2)
+    of_pairs, (*of_words, size) = summed(words, 2 * _CLASSES + 1)
+    discounts = [_discounts(np.array(classes)) for classes in (of_trigrams, of_pairs, of_words)]
+    total, even_share = int(of_pairs.sum()) or 1, (discounts[2][1:] @ of_words or 1) / (size + 2)
+    left = math.log((pruned + discounts[0][1:] @ opening) / texts) if texts else 0.0
+    return _Smoothing(*discounts, min_trigram_count, total, even_share, left_out), left
+
+
+def _rest(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts - discounts[np.minimum(counts, _CLASSES)]
+
+
+def _freed(classes: list[np.ndarray], discounts: np.ndarray) -> np.ndarray:
+    return sum(discount * number for discount, number in zip(discounts[1:], classes))
+
+
+def _after(contexts: np.ndarray, shard: pa.Table, smoothing: _Smoothing) -> tuple[np.ndarray, ...]:
+    """The total of the counts after each of ``contexts``, and what discounting freed of them."""
+    keys, total, pruned, *classes = packets.gathered(shard, "contexts", 3 + _CLASSES)
+    at = pd.Index(keys).get_indexer(contexts)
+    of_one = 1.0 if smoothing.min_trigram_count > 1 else smoothing.trigrams[1]
+    freed = pruned + _freed(classes, smoothing.trigrams)
+    return np.append(total, 1)[at], np.append(freed, of_one)[at]
+
+
+def _weigh(shard: pa.Table, smoothing: _Smoothing, shard_count: int) -> pa.Table:
+    """Give the trigrams of a shard's contexts their weights, and send them to their own shards."""
+    first, previous, word, count = _merged(packets.gathered(shard, "trigrams", 4))
+    _, freed = _after(_extended(first, previous), shard, smoothing)
+    weight = (_rest(count, smoothing.trigrams) / freed).view(np.int64)
+    shards = _shards(_extended(previous, word), shard_count)
+    return packets.dealt(shards, "trigrams", first, previous, word, count, weight)
+
+
+def _word_parts(
+    batches: Iterator[pa.RecordBatch], smoothing: _Smoothing, shard_count: int, turn: Turn
+) -> Iterator[pa.RecordBatch]:
+    """For a turn's shards, the terms of their own words and the figures of the words that they use.
+    Words that were left out of the vocabulary share one probability."""
+    shards = (columns for batch in batches for columns in packets.opened(batch, "uses"))
+    for word, user, count, total, *classes in shards:
+        freed = _freed(classes, smoothing.pairs)
+        at = np.flatnonzero(turn.has(user))
+        figures = word[at], count[at], total[at], freed[at].view(np.int64)
+        yield from packets.dealt(user[at], "words", *figures).to_batches()
+
+        at = np.flatnonzero(arrays.changes(word) & turn.has(_shards(word, shard_count)))
+        word, total = word[at], total[at]
+        left = np.divide(freed[at], total, out=np.ones(len(at)), where=total > 0)
+        nats = np.log1p(_rest(count[at], smoothing.words) / smoothing.even_share) + np.log(left)
+        nats -= (word == _UNKNOWN) * math.log1p(smoothing.left_out)
+        terms = packets.dealt(_shards(word, shard_count), "terms", word, _units(nats))
+        yield from terms.to_batches()
+
+
+def _units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats * _UNITS_PER_NAT).astype(np.int64)
+
+
+def _entries(shard: pa.Table, smoothing: _Smoothing) -> list[np.ndarray]:
+    """The sorted keys and the terms of a shard's words, pairs and trigrams."""
+    first, previous, word, count, weight = packets.gathered(shard, "trigrams", 5)
+    suffix, previous, word, pair_count = _pairs(previous, word, count)
+    pair = _extended(previous, word)
+
+    words, word_count, total, freed = packets.gathered(shard, "words", 4)
+    before, own = map(pd.Index(words).get_indexer, (previous, word))
+    alone = (_rest(word_count, smoothing.words) + smoothing.even_share) / smoothing.total
+    rest, lower = _rest(pair_count, smoothing.pairs), freed.view(float)[before] * alone[own]
+    pair_total, pair_freed = _after(pair, shard, smoothing)
+    of_pairs = np.log1p(rest / lower) + (word != _BOUNDARY) * np.log(pair_freed / pair_total)
+
+    kept = count >= smoothing.min_trigram_count
+    suffix, probability = suffix[kept], (rest + lower) / total[before]
+    of_trigrams = np.log1p(weight.view(float)[kept] / probability[suffix])
+    trigrams = _extended(first[kept], pair[suffix], 2), _units(of_trigrams)
+    found = *packets.opened(shard, "terms"), (pair, _units(of_pairs)), trigrams
+    keys, terms = packets.joined(found, 2)
+    order = np.argsort(keys)
     # Keys must be unique for the lookup, even if two hashes collide.
-    bounds = arrays.run_bounds(ngram)
-    terms = arrays.totals(np.rint(nats * _UNITS_PER_NAT).astype(np.int64), bounds)
+    bounds = arrays.run_bounds(keys := keys[order])
+    return [keys[bounds[:-1]], arrays.totals(terms[order], bounds)]
+
+
+def _stored_model(model: TrigramModel, passes: int) -> TrigramModel:
+    def pack(number: int) -> DataFrame:
+        parts = model.parts(Turn(number, passes))
+        return stored(_by_shard(parts, "shard bigint, entries binary", _pack, model.entries))
+
+    def parts(turn: Turn) -> DataFrame:
+        return shards.where(turn.has(F.col("shard")))
+
+    shards = reduce(DataFrame.union, map(pack, range(passes)))
+    return replace(model, parts=parts, entries=_unpack, shards=shards)
+
+
+def _pack(shard: pa.Table, entries: Callable[[pa.Table], list[np.ndarray]]) -> pa.Table:
+    """A shard as one compressed value, which is cheap to hand to each slice."""
     packed = io.BytesIO()
     pq.write_table(
-        pa.table({"ngram": ngram[bounds[:-1]], "term": terms}),
+        pa.table(entries(shard), ["ngram", "term"]),
         packed,
         compression="zstd",
         use_dictionary=False,
         column_encoding={"ngram": "DELTA_BINARY_PACKED"},
     )
-    return pa.table({"shard": entries["shard"][:1], "entries": [packed.getvalue()]})
+    return pa.table({"shard": shard["shard"][:1], "entries": [packed.getvalue()]})
+
+
+def _unpack(shard: pa.Table) -> list[np.ndarray]:
+    packed = (pq.ParquetFile(pa.BufferReader(row.as_buffer())).read() for row in shard["entries"])
+    return packets.joined(([column.to_numpy() for column in rows.columns] for rows in packed), 2)
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None, shard_count: int
+    batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None, shard_count: int, turn: Turn
 ) -> Iterator[pa.RecordBatch]:
-    for rows in arrays.rebatched(batches, "text"):
+    """For each ``bundle`` of documents, a list of them and what they ask of a turn's shards."""
+
+    def own(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         text, first, previous, word = _trigrams(rows["text"], vocabulary)
-        pair, trigram = _extended(previous, word), _extended(_extended(first, previous), word)
-        ngrams = np.column_stack([word, pair, trigram]).ravel()
-        by_pair = pair % shard_count
-        shard = np.column_stack([word % shard_count, by_pair, by_pair]).ravel()
-        text = np.repeat(text, len(_WORDS))
-        order = arrays.sorted_order(shard)
-        bounds = arrays.run_bounds(shard[order], text[order])
-        opening = order[bounds[:-1]]
-        senders = {name: rows[name].take(text[opening]) for name in (*KEY, "slice")}
-        asked = arrays.lists(ngrams[order], bounds)
-        yield pa.record_batch({**senders, "shard": shard[opening], "ngrams": asked})
-
-
-def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """One shard's part of each document's log probability."""
-    packed = [pq.ParquetFile(pa.BufferReader(row.as_buffer())).read() for row in shard["entries"]]
-    # The last entry answers for every n-gram that the shard lacks.
-    keys, terms = (
-        np.concatenate([*(entries[name].to_numpy() for entries in packed), [0]])
-        for name in ("ngram", "term")
-    )
-    index = pd.Index(keys[:-1])
-
-    def summed(asked: pa.Array) -> np.ndarray:
-        ngrams, bounds = arrays.flat_values(asked)
-        return arrays.totals(terms[index.get_indexer(ngrams)], bounds)
-
-    asked = requests["ngrams"].combine_chunks()
-    sums = [summed(asked[rows]) for rows in arrays.chunks(asked)]
-    answers = {
-        "ngrams": arrays.sizes(asked).astype(np.int64),
-        "terms": pa.chunked_array(sums, pa.int64()),
-    }
-    return pa.table({name: requests[name] for name in KEY} | answers)
+        pair = _extended(previous, word)
+        words, pairs = (np.flatnonzero(turn.has(_shards(of, shard_count))) for of in (word, pair))
+        counts = (np.bincount(of, minlength=len(rows)) for of in (text[words], text[pairs], text))
+        return word[words], pair[pairs], first[pairs], *counts, *(rows[n].to_numpy() for n in KEY)
+
+    shards = range(turn.number, shard_count, turn.of)
+    for bundle in _bundles(map(own, arrays.rebatched(batches, "text"))):
+        word, pair, first, words, pairs, trigrams, doc, content = packets.joined(bundle, 8)
+        places = np.arange(len(doc))
+        mixed = arrays.scramble(arrays.scramble(doc.view(np.uint64)) + places.view(np.uint64))
+        name = int(arrays.scramble(mixed ^ content.view(np.uint64)).view(np.int64).sum())
+        listed = shards[name % len(shards)], "documents", packets.packed(doc, content, trigrams)
+        asked = [
+            packets.addressed([listed]),
+            packets.dealt(_shards(word, shard_count), "words", word, places.repeat(words)),
+            packets.dealt(_shards(pair, shard_count), "pairs", pair, places.repeat(pairs), first),
+        ]
+        for rows in asked:
+            yield from rows.append_column("bundle", pa.repeat(name, len(rows))).to_batches()
+
+
+def _answer(requests: pa.Table, keys: np.ndarray, terms: np.ndarray) -> pa.Table:
+    """One shard's part of each document's log probability. Lists of documents are passed on."""
+    # The last term answers for every n-gram that the shard lacks.
+    index, terms = pd.Index(keys), np.append(terms, 0)
+
+    def summed(asked: np.ndarray, places: np.ndarray, first: np.ndarray | None = None) -> bytes:
+        at = index.get_indexer(asked)
+        found = terms[at]
+        if first is not None:
+            seen = np.flatnonzero(at >= 0)
+            found[seen] += terms[index.get_indexer(_extended(first[seen], asked[seen], 2))]
+        sums = _sums(places, found, places.max() + 1)
+        return packets.packed(np.flatnonzero(sums), sums[sums != 0])
+
+    listed = pc.equal(requests["kind"], "documents")
+    data = [
+        row.as_py() if passed_on else summed(*packets.unpacked(row.as_py()))
+        for row, passed_on in zip(requests["data"], listed.to_pylist())
+    ]
+    answers = {"kind": pc.if_else(listed, "documents", "sums"), "data": pa.array(data, pa.binary())}
+    return pa.table({"bundle": requests["bundle"]} | answers)
+
+
+def _add_answers(bundle: pa.Table) -> pa.Table:
+    """The number of ``trigrams`` and the sum of the ``terms`` of each document that has a word."""
+    (doc, content, trigrams), *copies = packets.opened(bundle, "documents")
+    terms = np.zeros_like(doc)
+    for places, sums in packets.opened(bundle, "sums"):
+        terms[places] += sums
+    columns = [doc, content, trigrams * (1 + len(copies)), terms]
+    return pa.table(columns, [*KEY, "trigrams", "terms"]).filter(trigrams > 0)

@@ -11,6 +11,7 @@ from shelfcast.llm.frames import KEY, keyed
 from shelfcast.llm.jobs import document_perplexities
 from shelfcast.llm.kneser_ney import classify_by_perplexity, perplexities, train_trigram_model
 from tests.llm.documents import document, numbered, odd_documents, table, words_of
+from tests.usage import usage
 
 EDGE, UNKNOWN = "<edge>", "<unknown>"
 
@@ -165,3 +166,19 @@ def test_junk_is_more_perplexing_than_unlabelled_text(spark, medium_dir):
     junk, unlabelled = (median(row.perplexity for row in by_label[label]) for label in (0, None))
     assert junk > 2 * unlabelled
     assert sum(row.kept for row in by_label[1]) >= 0.98 * len(by_label[1])
+
+
+def test_training_shuffles_no_row_for_each_ngram(spark):
+    docs = table(spark, numbered(zipf_texts(4, 600))).coalesce(2)
+    assert usage(spark, lambda: train_trigram_model(docs, shard_count=4)).shuffled_rows < 200
+
+
+def test_a_model_that_is_not_stored_scores_alike(spark):
+    training, texts = zipf_texts(0, 120), zipf_texts(1, 60)
+    model = train_trigram_model(table(spark, numbered(training)), shard_count=5, store=False)
+    assert model.shards is None
+    docs = table(spark, numbered(texts))
+    scores = perplexities(docs, model, passes=3, text_bytes_per_task=500)
+    found = dict(keyed(docs, "doc_id").join(scores, KEY).select("doc_id", "perplexity").collect())
+    expected = map(TextbookModel(training, 1000, 1).perplexity, texts)
+    assert found == pytest.approx(dict(enumerate(expected)), rel=1e-6)
