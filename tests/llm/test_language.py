@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -9,6 +10,7 @@ import regex
 from shelfcast.llm.jobs import document_languages
 from shelfcast.llm.language import UNSEEN_FREQUENCY, identify_language, train_language_model
 from tests.llm.documents import document, numbered, odd_documents, table
+from tests.usage import usage
 
 TRAINING = {
     "en": "The cat sat on the mat, thinking of nothing and everything there.",
@@ -114,3 +116,29 @@ def test_held_out_documents_are_identified(spark, small_dir, corpus):
     assert {doc["doc_id"] for doc in held_out} == {i for i, row in found.items() if row.held_out}
     assert fmean(found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out) >= 0.95
     assert len(found) == len(corpus) and all(0 <= row.score <= 1 for row in found.values())
+
+
+def test_rare_words_take_one_trip_while_the_ngrams_travel(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.language.ENTRIES_PER_SHARD", 5000, raising=False)
+    monkeypatch.setattr("shelfcast.llm.language.WORDS_PER_TASK", 8000, raising=False)
+    generator = random.Random(0)
+    rows = []
+    for doc_id in range(60):
+        lang, letters = [("xx", "abcd"), ("yy", "bcde")][doc_id % 2]
+        words = ("".join(generator.choices(letters, k=2 + i % 8)) for i in range(300))
+        rows.append(document(doc_id, " ".join(words), lang=lang))
+    training = table(spark, rows[:50])
+    short = [document(100 + i, " ".join(row["text"].split()[4:8])) for i, row in enumerate(rows)]
+    odd = [*short[:5], document(200, None), document(201, "bcdbcdbcdb")]
+    docs = table(spark, [*rows, *short, *odd])
+
+    def verdicts(model) -> list:
+        identified = identify_language(docs, model)
+        return sorted(identified.select("doc_id", "lang_pred", "score").collect())
+
+    model, found = train_language_model(training, 3, max_features=1500), []
+    shuffled = usage(spark, lambda: found.extend(verdicts(model))).shuffled_rows
+    whole = train_language_model(training, 3)
+    assert len(model.feature) <= 1500 < len(whole.feature) / 4
+    assert found == [(*row[:2], pytest.approx(row.score, abs=1e-9)) for row in verdicts(whole)]
+    assert shuffled < 2 * len(whole.feature)
