@@ -7,7 +7,7 @@ from statistics import median
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.llm.frames import KEY, keyed
+from shelfcast.llm.frames import KEY, keyed, stored
 from shelfcast.llm.jobs import document_perplexities
 from shelfcast.llm.kneser_ney import classify_by_perplexity, perplexities, train_trigram_model
 from tests.llm.documents import document, numbered, odd_documents, table, words_of
@@ -169,7 +169,7 @@ def test_junk_is_more_perplexing_than_unlabelled_text(spark, medium_dir):
 
 
 def test_training_shuffles_no_row_for_each_ngram(spark):
-    docs = table(spark, numbered(zipf_texts(4, 600))).coalesce(2)
+    docs = stored(table(spark, numbered(zipf_texts(4, 600))).select("text")).coalesce(2)
     assert usage(spark, lambda: train_trigram_model(docs, shard_count=4)).shuffled_rows < 200
 
 
