@@ -61,12 +61,14 @@ class Follower:
     """Keeps ``table`` current by calling ``apply(batch, version)`` for each batch of ``updates``.
 
     ``apply`` writes to its tables under that version, which they take only once. Version 0 is left
-    for what they hold before the first batch.
+    for what they hold before the first batch. The batches of a ``stateful`` stream are cached, so
+    that its state is updated once for each.
     """
 
     updates: DataFrame
     apply: Callable[[DataFrame, int], object]
     table: VersionedTable
+    stateful: bool = True
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
@@ -84,6 +86,9 @@ class Follower:
         return self.table.read()
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.stateful:
+            self.apply(batch, batch_id + 1)
+            return
         # A batch can claim a sort order by columns of the stream's own plan, and Spark 4.1 then
         # fails to cache it. Coalescing to as many partitions as it has drops the claim.
         batch = batch.coalesce(batch.rdd.getNumPartitions()).persist()

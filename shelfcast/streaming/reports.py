@@ -44,20 +44,46 @@ def _first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["report_id"])
 
 
+def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
+    """Each report of the batch once, unless its id is in ``seen``."""
+    reports = _first_deliveries(batch)
+    if not seen.exists():
+        return reports
+    number, earlier = F.col("report_id"), seen.read()
+    low, high, unnumbered = batch.agg(F.min(number), F.max(number), F.max(number.isNull())).first()
+    if unnumbered and not earlier.where(number.isNull()).isEmpty():
+        reports = reports.where(number.isNotNull())
+    # The range lets the scan skip the row groups of older reports.
+    earlier = earlier.where(number.between(low, high))
+    return reports.join(earlier.hint("merge"), "report_id", "left_anti").select(batch.columns)
+
+
 def _follow_valid(
     feed: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], object]
 ) -> Follower:
-    """Pass each valid report to ``apply`` once, and each invalid one to a quarantine table."""
-    quarantine = VersionedTable(table.spark, f"{table.path}_quarantine")
-
-    def sort_out(reports: DataFrame, version: int) -> None:
-        run_jobs(
-            table.spark,
-            lambda: quarantine.write(reports.where(~is_valid()), version),
-            lambda: apply(reports.where(is_valid()), version),
-        )
+    """Pass each valid report to ``apply`` once, and each invalid one to a quarantine table.
 
-    return Follower(_first_deliveries(feed), sort_out, table)
+    The ids seen so far are kept in a table. As stream state they would all lie on the executors'
+    heap, and Spark would run the batches without adaptive execution.
+    """
+    quarantine = VersionedTable(table.spark, f"{table.path}_quarantine")
+    seen = VersionedTable(table.spark, f"{table.path}_seen")
+
+    def sort_out(batch: DataFrame, version: int) -> None:
+        reports = _unseen(batch, seen).persist()
+        try:
+            reports.count()
+            run_jobs(
+                table.spark,
+                lambda: quarantine.write(reports.where(~is_valid()).hint("rebalance"), version),
+                lambda: apply(reports.where(is_valid()), version),
+            )
+            # Written last, so that a replay finds either the same reports unseen or all work done.
+            seen.write(reports.select("report_id").hint("rebalance"), version)
+        finally:
+            reports.unpersist()
+
+    return Follower(feed, sort_out, table, stateful=False)
 
 
 def current_demand(feed: DataFrame, workspace: Workspace) -> Follower:

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,3 +59,22 @@ def test_totals_stay_right_while_their_tables_are_folded(odd, odd_dir, workspace
     feed = replay(odd.path("store_reports"), schemas.REPORTS, workspace, batches=6)
     errors = reports.baseline_error(feed, odd.sales(), workspace).catch_up().drop("squared_error")
     assert_same_rows(errors, expected_rows("stream_baseline_error", odd_dir))
+
+
+def test_current_demand_keeps_no_state_and_one_file_a_month(spark, odd_dir, workspace, monkeypatch):
+    write, follow = VersionedTable.write, jobs()["stream_current_demand"]
+
+    def stop_after_all_writes(table, changes, version=None):
+        write(table, changes, version)
+        if version == 2 and table.path.endswith("_seen"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(VersionedTable, "write", stop_after_all_writes)
+        follow(spark, odd_dir, workspace.folder)
+    current = follow(spark, odd_dir, workspace.folder)
+    assert_same_rows(current, expected_rows("stream_current_demand", odd_dir))
+    folder = Path(workspace.folder)
+    assert not list(folder.glob("*_checkpoint/state/*"))
+    files = Counter(file.parent for file in folder.glob("current_demand/_version=*/**/*.parquet"))
+    assert set(files.values()) == {1}
