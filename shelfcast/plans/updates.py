merge_store_reports: store the history without sorting it

Symptom: Storing the long history held all of a task's daily rows in memory, so tasks with larger input splits spill.
Evidence: Spark sorted the rows by month before writing them; on 20,000 series that sort took 218 MB in a task of 2,500 series, and no other step took over 67 MB.
Fix: Keep a file open for each month and stream the rows into them, as the yearly tables do. A task reads at most 480 days, so it opens at most 17 files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1320 s, shuffle 1.52 -> 1.50 GB, spill 2.03 -> 0.00 GB, read 1.14 -> 1.05 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 6778 -> 5906 s, shuffle 10.61 -> 10.47 GB, spill 21.52 -> 0.00 GB, read 8.74 -> 8.24 GB, longest task 48 -> 38 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 1434 -> 1333 s, shuffle 1.36 -> 1.34 GB, spill 2.03 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -12,7 +12,7 @@ from shelfcast.concurrency import run_jobs
 from shelfcast.operators import encoding, price_updates, refresh, reports
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.tables import Tables
-from shelfcast.sources.workspace import Workspace, checkpoint
+from shelfcast.sources.workspace import Workspace, checkpoint, create_by_month
 from shelfcast.timeline import Span, Timeline
 
 
@@ -88,7 +88,7 @@ def merge_store_reports(
     ledger = workspace.table("demand", ["id", "date"], date_column="date")
     _, matched = run_jobs(
         spark,
-        lambda: ledger.create(reports.demand_ledger(sales)),
+        lambda: create_by_month(ledger, reports.demand_ledger(sales)),
         lambda: checkpoint(reports.reports_by_series(tables.reports().distinct(), sales)),
     )
     reported = ledger.lookup(reports.applying_reports(matched))

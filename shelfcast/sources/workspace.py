@@ -83,6 +83,13 @@ def write_by_year(rows: DataFrame, path: str) -> None:
         rows.write.options(**_YEARLY_OPTIONS).partitionBy("year").parquet(path)
 
 
+def create_by_month(table: VersionedTable, rows: DataFrame) -> None:
+    """Create a table that has a ``date_column``, without the sort that :func:`write_by_year` also
+    avoids. A task that has opened :data:`OPEN_YEARS` files does sort the rest of its rows."""
+    with _side_by_side(rows.sparkSession):
+        table.create(rows)
+
+
 class Workspace:
     """The output folder of one run: the given one, or a new one inside the shared folder."""
 
